@@ -1,5 +1 @@
-SELECT *
-FROM ${price_report}
-WHERE (category IN ('FOOTWEAR', 'APPAREL') OR category IS NULL)
-    AND gender IN ('WOMEN', 'UNISEX', 'KIDS')
-QUALIFY date_day = max(date_day) OVER ()
+SELECT * FROM ${facet_filter} QUALIFY date_day = max(date_day) OVER ()

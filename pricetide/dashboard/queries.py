@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.dashboard import charts, cube, filters
+from pricetide.dashboard import charts, cube, figures, filters
 from pricetide.dashboard.page import DASHBOARD_SCHEMA, serve_dashboard
 from pricetide.dashboard.totals import PAGE_GRAIN, product_totals, totals_by
 from pricetide.models import marts
@@ -26,6 +26,41 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.publish_all(DASHBOARD_SCHEMA, serve_dashboard(warehouse))["dashboard_summary"]
 
 
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of records, their mean dollar price and the number of categories."""
+    return figures.kpi_summary(_product_totals(spark, data_dir))
+
+
+def category_leader(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category with the highest mean dollar price."""
+    return figures.category_leader(_product_totals(spark, data_dir))
+
+
+def top_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender with the most records."""
+    return figures.top_gender(_product_totals(spark, data_dir))
+
+
+def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard deviation of the dollar price."""
+    return figures.price_volatility(checkpoint(_market_totals(spark, data_dir)))
+
+
+def market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of countries monitored."""
+    return figures.market_reach(_market_totals(spark, data_dir, "country_code"))
+
+
+def avg_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean dollar discount per record."""
+    return figures.avg_discount(_market_totals(spark, data_dir))
+
+
+def latest_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest date and the mean dollar price on it."""
+    return figures.latest_avg_price(_market_totals(spark, data_dir, "date_day"))
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures per date, market, category and gender with all subtotals, as stored."""
     rows = cube.dashboard_cube(price_report(spark, data_dir))
@@ -38,6 +73,21 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.facet_values(products)
 
 
+def facet_filter(
+    spark: SparkSession,
+    data_dir: str,
+    categories: filters.Selection = INVENTORY_CATEGORIES,
+    genders: filters.Selection = INVENTORY_GENDERS,
+) -> DataFrame:
+    """A selection's records on all dates."""
+    return filters.facet_filter(price_report(spark, data_dir), categories, genders)
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole current inventory: all records on the latest date."""
+    return filtered_latest_snapshot(spark, data_dir, categories=None, genders=None)
+
+
 def filtered_latest_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -45,8 +95,7 @@ def filtered_latest_snapshot(
     genders: filters.Selection = INVENTORY_GENDERS,
 ) -> DataFrame:
     """The current inventory: a selection's records on its latest date."""
-    selected = filters.facet_filter(price_report(spark, data_dir), categories, genders)
-    return joins.latest_snapshot(selected, "date_day")
+    return joins.latest_snapshot(facet_filter(spark, data_dir, categories, genders), "date_day")
 
 
 def answer_filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:

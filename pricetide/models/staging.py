@@ -86,9 +86,14 @@ def screen_feed(feed: DataFrame, price_cap: int | None = PRICE_CAP) -> DataFrame
     return typed.withColumn("drop_reason", reason)
 
 
+def is_malformed() -> Column:
+    """Whether a screened row's date or one of its prices cannot be read; never null."""
+    return F.coalesce(F.col("drop_reason").isin(*MALFORMED), F.lit(False))
+
+
 def malformed_rows(feed: DataFrame) -> DataFrame:
-    """The rows whose date or prices cannot be read, as written, with their ``drop_reason``."""
-    screened = screen_feed(feed).where(F.col("drop_reason").isin(*MALFORMED))
+    """The malformed rows as written, with their ``drop_reason``."""
+    screened = screen_feed(feed).where(is_malformed())
     return screened.drop("typed_date", "typed_price", "typed_sale_price")
 
 
@@ -127,7 +132,7 @@ def source_priority(tie_breaks: Sequence[str] = ()) -> list[Column]:
 def update_rank() -> Column:
     """Greater for the better message: by source, then the later. It beats a bulk-loaded row."""
     has_no_source = F.isnull("record_source").alias("has_no_source")
-    return F.struct(has_no_source, "record_source", *UPDATE_COLUMNS)
+    return F.struct(has_no_source, "record_source", "delivered_at", "update_id")
 
 
 def with_derived_columns(clean: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def check_accepted_values(rows: DataFrame, column: str, values: Sequence) -> Dat
 
 def check_relationship(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The rows whose ``column`` is no ``key`` of ``parent``."""
-    known = parent.select(F.col(key).alias(column))
-    return rows.where(F.col(column).isNotNull()).join(known, column, "left_anti")
+    value, known = F.col(column), parent.select(F.col(key).alias("_parent_key"))
+    return rows.where(value.isNotNull()).join(known, value == F.col("_parent_key"), "left_anti")
 
 
 def require_unique(rows: DataFrame, column: str) -> None:

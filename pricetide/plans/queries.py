@@ -5,7 +5,8 @@ Each runs its job on a fresh warehouse in the shared scratch folder and reports
 
 from __future__ import annotations
 
-from contextlib import nullcontext, suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,17 @@ from pricetide.schemas import FEED_COLUMNS
 from pricetide.sources import csv_records, inputs, landing
 from pricetide.sources.files import escape_glob
 from pricetide.sources.jdbc import Database, embedded_database
-from pricetide.sources.scratch import checkpoint, scratch_path
+from pricetide.sources.scratch import checkpoint, scratch_folder, scratch_path
 from pricetide.sources.warehouse import Warehouse
 
 
-def land_market_files(spark: SparkSession, data_dir: str) -> str:
-    """Lay the stored extracts out as files in a new landing folder, and return its path."""
-    folder = scratch_path(spark, "landing")
+@contextmanager
+def landed_market_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A landing folder that holds the stored extracts as files for the length of the block."""
     records = inputs.market_file_records(spark, data_dir)
-    landing.land_files(inputs.market_files(spark, data_dir), records, folder)
-    return folder
+    with scratch_folder(spark, "landing") as folder:
+        landing.land_files(inputs.market_files(spark, data_dir), records, folder)
+        yield folder
 
 
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,28 +44,31 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed CSV file, and whether it was loaded into its own raw table or rejected."""
-    return ingest.ingest_csv_folder(Warehouse.scratch(spark), land_market_files(spark, data_dir))
+    with landed_market_files(spark, data_dir) as folder:
+        return ingest.ingest_csv_folder(Warehouse.scratch(spark), folder)
 
 
 def load_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the one typed table that all landed CSV files are loaded into."""
-    pattern = _landed_csv_pattern(spark, data_dir)
-    table = ingest.load_csv_glob(Warehouse.scratch(spark), pattern, refresh.COMBINED_TABLE)
+    with landed_market_files(spark, data_dir) as folder:
+        pattern = f"{escape_glob(folder)}/*.csv"
+        table = ingest.load_csv_glob(Warehouse.scratch(spark), pattern, refresh.COMBINED_TABLE)
     return ingest.describe_columns(table)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation of a full refresh from the landed feed, extracts and rate responses."""
-    folder = land_market_files(spark, data_dir)
-    landing.land_table(inputs.raw_prices(spark, data_dir), f"{folder}/{refresh.FEED_FILE}")
     payloads = inputs.fx_payloads(spark, data_dir)
-    return refresh.refresh_warehouse(Warehouse.scratch(spark), folder, payloads)
+    with landed_market_files(spark, data_dir) as folder:
+        landing.land_table(inputs.raw_prices(spark, data_dir), f"{folder}/{refresh.FEED_FILE}")
+        return refresh.refresh_warehouse(Warehouse.scratch(spark), folder, payloads)
 
 
 def refresh_from_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date and market of a star schema that is built from the extracts alone."""
-    warehouse, pattern = Warehouse.scratch(spark), _landed_csv_pattern(spark, data_dir)
-    refresh.refresh_from_market_files(warehouse, pattern, inputs.fx_rates(spark, data_dir))
+    warehouse, rates = Warehouse.scratch(spark), inputs.fx_rates(spark, data_dir)
+    with landed_market_files(spark, data_dir) as folder:
+        refresh.refresh_from_market_files(warehouse, f"{escape_glob(folder)}/*.csv", rates)
     return (
         publishing.read_report(warehouse)
         .groupBy("date_day", "country_code")
@@ -171,7 +176,3 @@ def export_marts_to_database(
                 F.max(F.length("product_name")).alias("longest_name"),
             )
         )
-
-
-def _landed_csv_pattern(spark: SparkSession, data_dir: str) -> str:
-    return f"{escape_glob(land_market_files(spark, data_dir))}/*.csv"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.models import marts, publishing
+from pricetide.models.staging import PRICE_CAP
 from pricetide.operators.frames import union_all
 from pricetide.plans import refresh
 from pricetide.sources.warehouse import Warehouse
@@ -34,6 +35,7 @@ def resume_refresh(
     payloads: DataFrame,
     run_id: str,
     after_write: Callable[[str], None] | None = None,
+    price_cap: int | None = PRICE_CAP,
 ) -> None:
     """Do the tasks of run ``run_id`` that are not finished. The same call starts and restarts it.
 
@@ -52,7 +54,7 @@ def resume_refresh(
         @cache
         def staged() -> DataFrame:
             stored = map(warehouse.read, (refresh.FEED_TABLE, publishing.RATES))
-            return cleanup.enter_context(refresh.staged_feed(warehouse, *stored))
+            return cleanup.enter_context(refresh.staged_feed(warehouse, *stored, price_cap))
 
         def mart(name: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
             return publishing.publish_mart(warehouse, name, model(staged()))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import distributions, sampling
 from pricetide.plans import ingest
-from pricetide.plans.queries import land_market_files
+from pricetide.plans.queries import landed_market_files
 from pricetide.profiling import feed, numbers, studies, tables
+from pricetide.profiling.studies import PROFILE_SCHEMA
 from pricetide.sources.inputs import raw_prices
 from pricetide.sources.warehouse import Warehouse
 
-PROFILE_SCHEMA = "profile"
 MARKET_TABLES = "market_*"
 GIFT_CARD_SKU = "GC0000000-000"
 
@@ -46,8 +46,22 @@ def segment_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subcategory_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most and the twenty least frequent subcategories."""
-    counts = feed.label_counts(raw_prices(spark, data_dir), "subcategory")
-    return feed.label_extremes(counts, "subcategory")
+    return feed.label_extremes(_subcategory_counts(spark, data_dir), "subcategory")
+
+
+def top_subcategories(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The most frequent subcategories."""
+    return feed.most_frequent(_subcategory_counts(spark, data_dir), "subcategory", k)
+
+
+def rare_subcategories(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The least frequent subcategories."""
+    return feed.least_frequent(_subcategory_counts(spark, data_dir), "subcategory", k)
+
+
+def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentiles of the raw local list price at which charts cut their axis."""
+    return numbers.axis_percentiles(_list_prices(spark, data_dir)).drop("column_name")
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +94,21 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.null_profile(raw_prices(spark, data_dir))
 
 
+def sale_above_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows have a sale price above their list price."""
+    return feed.implausible_prices(raw_prices(spark, data_dir)).select("sale_above_list")
+
+
+def zero_or_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows have a list price that is 0 or no number."""
+    return feed.implausible_prices(raw_prices(spark, data_dir)).select("zero_or_missing_price")
+
+
+def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of raw rows, of distinct keys and of rows that repeat one."""
+    return feed.duplicate_summary(raw_prices(spark, data_dir)).drop("first_repeated_sku")
+
+
 def duplicate_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw rows of one SKU that repeats a key, to see how its duplicates differ."""
     rows = raw_prices(spark, data_dir)
@@ -91,6 +120,11 @@ def lookup_sku(spark: SparkSession, data_dir: str, sku: str = GIFT_CARD_SKU) ->
     return feed.lookup_sku(raw_prices(spark, data_dir), sku)
 
 
+def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tables that loading the extracts leaves, with their sizes."""
+    return tables.table_inventory(_loaded_extracts(spark, data_dir), ingest.RAW)
+
+
 def schema_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which per-market raw table has which column, of what type and how well filled."""
     return tables.schema_matrix(_loaded_extracts(spark, data_dir), ingest.RAW, MARKET_TABLES)
@@ -101,6 +135,10 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.schema_drift(_loaded_extracts(spark, data_dir), ingest.RAW, MARKET_TABLES)
 
 
+def _subcategory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.label_counts(raw_prices(spark, data_dir), "subcategory")
+
+
 def _list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = numbers.count_spellings(raw_prices(spark, data_dir), ["price_local"])
     return numbers.numbers_of(spellings, "price_local")
@@ -108,5 +146,6 @@ def _list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_extracts(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest_csv_folder(warehouse, land_market_files(spark, data_dir))
+    with landed_market_files(spark, data_dir) as folder:
+        ingest.ingest_csv_folder(warehouse, folder)
     return warehouse

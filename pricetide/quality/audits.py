@@ -45,7 +45,7 @@ def cleaning_funnel(feed: DataFrame, dropped: DataFrame) -> DataFrame:
     raw_rows = F.count_if(reason.isNull())
     return rows.groupBy("country_code").agg(
         raw_rows.alias("raw_rows"),
-        F.count_if(reason.isin(*staging.MALFORMED)).alias("malformed_rows"),
+        F.count_if(staging.is_malformed()).alias("malformed_rows"),
         F.count_if(reason == staging.NO_LIST_PRICE).alias("sentinel_rows"),
         F.count_if(reason == staging.OVER_CAP).alias("capped_rows"),
         F.count_if(reason == staging.DUPLICATE).alias("duplicate_rows"),

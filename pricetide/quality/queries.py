@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.functions.keys import product_key
+from pricetide.functions.labels import GENDERS, normalize_currency
 from pricetide.models import marts, staging
 from pricetide.models.queries import load_observations, load_staged
+from pricetide.models.rates import normalized_rates
 from pricetide.models.staging import Detail
+from pricetide.operators import checks
 from pricetide.profiling.numbers import coerce_numeric
 from pricetide.quality import audits, suite
 from pricetide.schemas import OBSERVATION_KEY, REQUIRED_COLUMNS
@@ -44,6 +47,39 @@ def failing_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact keys that repeat, as they do where two rate codes collide."""
+    fact = marts.fct_daily_prices(load_staged(spark, data_dir, Detail.PRICES))
+    return checks.check_unique(fact, "fact_key")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows without a list price."""
+    return checks.check_not_null(load_staged(spark, data_dir, Detail.FULL), "price_local")
+
+
+def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows with a negative effective price."""
+    staged = load_staged(spark, data_dir, Detail.FULL)
+    return checks.check_non_negative(staged, "effective_price_local")
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender labels of incoming messages that are not among the accepted five."""
+    updates = inputs.price_updates(spark, data_dir)
+    return checks.check_accepted_values(updates, "gender_segment", GENDERS)
+
+
+def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations whose currency is missing from the rate lookup."""
+    observations = load_observations(spark, data_dir, Detail.PRICES)
+    coded = observations.select(
+        *OBSERVATION_KEY, normalize_currency("currency").alias("currency_code")
+    )
+    lookup = normalized_rates(inputs.fx_rates(spark, data_dir))
+    return checks.check_relationship(coded, "currency_code", lookup, "currency_code")
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated row keys before deduplication: harmless copies or conflicting prices."""
     return audits.duplicate_keys(staging.clean_observations(inputs.raw_prices(spark, data_dir)))

@@ -12,6 +12,8 @@ NULL_SPELLING = "\ufdd0null\ufdd0"
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # By default this is NUL, which would then be dropped from quoted fields.
+    "charToEscapeQuoteEscaping": "\ufdd1",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -23,6 +25,7 @@ READ_OPTIONS = {
     "nullValue": NULL_SPELLING,
     "columnPruning": "false",
 }
+STRICT_READ_OPTIONS = {**READ_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Possessive quantifiers keep matching linear and off the stack for fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'

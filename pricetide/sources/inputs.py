@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
+from pricetide.sources.csv_format import STRICT_READ_OPTIONS
 
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,11 @@ def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RATE_SCHEMA).parquet(f"{data_dir}/fx_rates.parquet")
 
 
+def fx_seed(spark: SparkSession, path: str) -> DataFrame:
+    """A rate lookup kept by hand, as a CSV file headed ``currency_code,to_usd_rate``."""
+    return spark.read.schema(schemas.RATE_SCHEMA).options(**STRICT_READ_OPTIONS).csv(path)
+
+
 def fx_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored responses of the exchange-rate service."""
     return spark.read.schema(schemas.PAYLOAD_SCHEMA).parquet(f"{data_dir}/fx_payloads.parquet")

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,6 +35,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pricetide-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed again at the end of the block."""
+    files, folder = Files(spark), scratch_path(spark, purpose)
+    files.claim(folder)
+    files.make_folder(folder)
+    try:
+        yield folder
+    finally:
+        files.remove_if_claimed(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)

@@ -50,7 +50,7 @@ class Layout:
 
     @property
     def read_options(self) -> dict[str, str]:
-        return {**csv_format.READ_OPTIONS, "mode": "FAILFAST"} if self.file_format == "csv" else {}
+        return csv_format.STRICT_READ_OPTIONS if self.file_format == "csv" else {}
 
 
 @dataclass(frozen=True)

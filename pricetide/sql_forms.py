@@ -18,7 +18,11 @@ def has_sql_form(name: str) -> bool:
 
 def sql_form(name: str) -> str:
     """One self-contained statement over the input tables."""
-    statement = _files()[name].read_text(encoding="utf-8")
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(statement: str) -> str:
+    """The statement with each ``${name}`` replaced by that form as a subquery."""
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{sql_form(used[1])})", statement)
 
 

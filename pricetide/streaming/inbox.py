@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pricetide.schemas import UPDATE_SCHEMA
 from pricetide.sources.files import Files, escape_glob
-from pricetide.sources.scratch import scratch_path
+from pricetide.sources.scratch import scratch_folder
 
 
 def read_updates(spark: SparkSession, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -36,15 +36,16 @@ def replay(
     The job is stopped before the last batch is delivered, and restarted from its saved progress.
     """
     spark = updates.sparkSession
-    storage, folder = Files(spark), scratch_path(spark, "replay")
-    outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
-    rows_per_file = max(1, math.ceil(updates.count() / batches))
-    updates.write.option("maxRecordsPerFile", rows_per_file).parquet(outbox)
-
-    files = [entry for entry in storage.list_folder(outbox) if entry.name.endswith(".parquet")]
-    files_per_batch = math.ceil(len(files) / batches)
-    last_batch = (len(files) - 1) // files_per_batch * files_per_batch
-    for delivery in filter(None, (files[:last_batch], files[last_batch:])):
-        for file in delivery:
-            storage.move(file.path, f"{inbox}/{file.name}")
-        catch_up(job(read_updates(spark, inbox, files_per_batch)))
+    storage = Files(spark)
+    with scratch_folder(spark, "replay") as folder:
+        outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
+        rows_per_file = max(1, math.ceil(updates.count() / batches))
+        updates.write.option("maxRecordsPerFile", rows_per_file).parquet(outbox)
+
+        files = [entry for entry in storage.list_folder(outbox) if entry.name.endswith(".parquet")]
+        files_per_batch = math.ceil(len(files) / batches)
+        last_batch = (len(files) - 1) // files_per_batch * files_per_batch
+        for delivery in filter(None, (files[:last_batch], files[last_batch:])):
+            for file in delivery:
+                storage.move(file.path, f"{inbox}/{file.name}")
+            catch_up(job(read_updates(spark, inbox, files_per_batch)))

@@ -204,7 +204,7 @@ def _trend_in_usd(totals: DataFrame, rates: DataFrame) -> DataFrame:
 def _receipts(batch: DataFrame) -> DataFrame:
     """One row per message of a batch, with its number of ``copies`` and what is wrong with it."""
     day = utc_day("delivered_at")
-    is_malformed = F.coalesce(F.col("drop_reason").isin(*staging.MALFORMED), F.lit(False))
+    is_malformed = staging.is_malformed()
     is_stale = ~is_malformed & (F.datediff(day, "typed_date") > STALE_AFTER_DAYS)
     return (
         staging.screen_feed(batch)

@@ -23,24 +23,28 @@ class LiveTable:
         self._warehouse, self._name = warehouse, name
         self._written: deque[Version] = deque()
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._written.append(self._warehouse.draft(self._name, rows, batch_id=batch_id))
-        self._warehouse.commit(self._written[-1])
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Publish the table's state after a batch, and return it as stored."""
+        version = self._warehouse.draft(self._name, rows, batch_id=batch_id)
+        self._warehouse.commit(version)
+        self._written.append(version)
         if len(self._written) > KEPT_VERSIONS:
             self._warehouse.discard(self._written.popleft())
+        return self._warehouse.read_version(version)
 
     def add(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Add a batch's ``changes`` to the sums per key, exactly once, and return the sums.
 
         The batch's number is published with the sums, so a repeated batch is recognised.
         """
-        self._warehouse.create_if_missing(self._name, changes.schema)
-        current = self._warehouse.current(self._name)
-        if current.batch_id < batch_id:
-            sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
-            rows = self._warehouse.read_version(current).unionByName(changes)
-            self.replace(rows.groupBy(*keys).agg(*sums), batch_id)
-        return self._warehouse.read(self._name)
+        warehouse, name = self._warehouse, self._name
+        if warehouse.exists(name):
+            current = warehouse.current(name)
+            if current.batch_id >= batch_id:
+                return warehouse.read_version(current)
+            changes = warehouse.read_version(current).unionByName(changes)
+        sums = [F.sum(column).alias(column) for column in changes.columns if column not in keys]
+        return self.replace(changes.groupBy(*keys).agg(*sums), batch_id)
 
 
 class Journal:

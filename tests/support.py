@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.operators.frames import small_frame
-from pricetide.sql_forms import sql_form
+from pricetide.sources.warehouse import Warehouse
+from pricetide.sql_forms import expand, sql_form
 
 TABLES = (
     "raw_prices",
@@ -90,6 +91,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The sorted rows of a statement that may select from SQL forms as ``${name}``."""
+    return _sorted(_tuples(run_sql(expand(statement), data_dir)))
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns and rows that the SQL form of ``name`` gives."""
     expected = run_sql(sql_form(name), data_dir)
@@ -97,6 +103,11 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(_tuples(result.toArrow()), _tuples(expected))
 
 
+def data_files(warehouse: Warehouse, table: str) -> set[Path]:
+    """The Parquet files of a table's current version."""
+    return set(Path(warehouse.current(table).path.removeprefix("file:")).rglob("*.parquet"))
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, in its final form if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()
