@@ -50,6 +50,11 @@ OPTIONS = {
         "default": staging.PRICE_CAP,
         "help": "drop list prices from this amount up, or 'none' (default: %(default)s)",
     },
+    "--single-line": {
+        "dest": "multiline",
+        "action": "store_false",
+        "help": "no field holds a line break, so large plain files can be split",
+    },
     "--strict": {"action": "store_true", "help": f"exit with {CHECKS_FAILED} if a check fails"},
     "--category": {"action": "append", "help": "select a category (default: all)"},
     "--gender": {"action": "append", "help": "select a gender (default: all)"},
@@ -77,13 +82,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Load each landed CSV file into its own raw table."""
-    _show(ingest.ingest_csv_folder(warehouse, options.landing))
+    _show(ingest.ingest_csv_folder(warehouse, options.landing, options.multiline))
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> int:
     """Refresh the rates, load the landing folder, and rebuild and test the marts."""
     payloads = warehouse.spark.read.parquet(options.payloads)
-    _show(refresh.refresh_warehouse(warehouse, options.landing, payloads, options.price_cap))
+    settings = options.price_cap, options.multiline
+    _show(refresh.refresh_warehouse(warehouse, options.landing, payloads, *settings))
     return _report_checks(warehouse, options.strict)
 
 
@@ -91,7 +97,8 @@ def _refresh_files(warehouse: Warehouse, options: Namespace) -> int:
     """Rebuild and test the marts from all files that match a pattern."""
     publishing.write_fx_seed(warehouse, inputs.fx_seed(warehouse.spark, options.rates))
     rates = publishing.load_fx_seed(warehouse)
-    refresh.refresh_from_market_files(warehouse, options.pattern, rates, options.price_cap)
+    settings = options.price_cap, options.multiline
+    refresh.refresh_from_market_files(warehouse, options.pattern, rates, *settings)
     return _report_checks(warehouse, options.strict)
 
 
@@ -183,9 +190,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
 
     rebuilding = ("--warehouse", "--price-cap", "--strict")
-    add("ingest", _ingest, "--warehouse", "--landing")
-    add("refresh", _refresh, *rebuilding, "--landing", "--payloads")
-    add("refresh-files", _refresh_files, *rebuilding, "--pattern", "--rates")
+    add("ingest", _ingest, "--warehouse", "--landing", "--single-line")
+    add("refresh", _refresh, *rebuilding, "--landing", "--payloads", "--single-line")
+    add("refresh-files", _refresh_files, *rebuilding, "--pattern", "--rates", "--single-line")
     add("resume", _resume, *rebuilding, "--feed", "--payloads", "--run-id")
     add("merge", _merge, "--warehouse", "--updates", "--price-cap")
     add("backfill", _backfill, "--warehouse", "--updates", "--price-cap")

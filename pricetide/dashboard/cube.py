@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetide.dashboard.totals import PAGE_GRAIN, mean_discount, mean_price, measures, row_count
@@ -20,22 +20,20 @@ def dashboard_cube(report: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("sku").orderBy("date_day", "country_code")
     by_country = Window.partitionBy("sku").orderBy("country_code")
 
-    def is_first(window: Window, *columns: str) -> Column:
-        group = F.struct("sku", *columns)
-        return F.col("sku").isNotNull() & ~group.eqNullSafe(F.lag(group).over(window))
+    def leads_its_ties(window: WindowSpec) -> Column:
+        return F.row_number().over(window) == F.rank().over(window)
 
+    is_first = F.row_number().over(by_date) == 1
     # In the order of ``rolled_up`` divided by 4.
     marks = {
-        "first_on_date_in_country": is_first(by_date, "date_day", "country_code"),
-        "first_on_date": is_first(by_date, "date_day"),
-        "first_in_country": is_first(by_country, "country_code"),
-        "first_of_all": is_first(by_country),
+        "first_on_date_in_country": leads_its_ties(by_date),
+        "first_on_date": is_first | ~F.lag("date_day").over(by_date).eqNullSafe(F.col("date_day")),
+        "first_in_country": leads_its_ties(by_country),
+        "first_of_all": is_first,
     }
-    totals = (
-        report.withColumns(marks)
-        .groupBy(*PAGE_GRAIN)
-        .agg(*measures(), *[F.count_if(mark).alias(mark) for mark in marks])
-    )
+    marked_skus = [F.count(F.when(F.col(mark), F.col("sku"))).alias(mark) for mark in marks]
+    totals = report.withColumns(marks).groupBy(*PAGE_GRAIN).agg(*measures(), *marked_skus)
+
     rolled_up = F.grouping_id().cast("int")
     sku_count = F.get(F.array(*map(F.sum, marks)), F.shiftright(rolled_up, 2))
     results = {

@@ -4,5 +4,7 @@ WITH markets AS (
     WHERE country_code IS NOT NULL
     GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY avg_price_usd DESC NULLS LAST, country_code)::INT AS price_rank, *
+SELECT
+    row_number() OVER (ORDER BY avg_price_usd DESC NULLS LAST, country_code)::INT AS price_rank,
+    *
 FROM markets

@@ -4,6 +4,8 @@ WITH names AS (
     WHERE product_name IS NOT NULL
     GROUP BY ALL
 )
-SELECT row_number() OVER (ORDER BY max_price_usd DESC NULLS LAST, product_name)::INT AS price_rank, *
+SELECT
+    row_number() OVER (ORDER BY max_price_usd DESC NULLS LAST, product_name)::INT AS price_rank,
+    *
 FROM names
 QUALIFY price_rank <= 10

@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.models import marts
+from pricetide.session import built_once
 
 PRICE = "effective_price_usd"
 PAGE_GRAIN = ("date_day", "country_code", "category", "gender")
 
 
+@built_once
 def measures() -> list[Column]:
     """The aggregates that make up a row of totals. Spark prunes those that a figure doesn't use."""
     return [
@@ -39,16 +41,19 @@ def product_totals(staged: DataFrame) -> DataFrame:
     return marts.dim_product(marts.with_discounts(staged), *measures())
 
 
+@built_once
 def row_count() -> Column:
     """The number of report rows behind some totals."""
     return F.coalesce(F.sum("row_count"), F.lit(0))
 
 
+@built_once
 def mean_price(prefix: str = "") -> Column:
     """The mean price behind some totals. ``prefix`` reaches totals that are nested in a struct."""
     return F.try_divide(F.sum(f"{prefix}price_sum"), F.sum(f"{prefix}price_count"))
 
 
+@built_once
 def mean_discount() -> Column:
     """The mean dollar discount behind some totals."""
     return F.try_divide(F.sum("discount_sum"), F.sum("discount_count"))

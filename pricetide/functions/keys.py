@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricetide.session import built_once
+
 # The separator and null placeholder of the key format. Stored keys depend on both.
 KEY_SEPARATOR = "-"
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
+@built_once
 def surrogate_key(*columns: str) -> Column:
     """The hexadecimal MD5 of the named columns; never null.
 

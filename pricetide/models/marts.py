@@ -9,6 +9,7 @@ from pricetide.functions.keys import geography_key, product_key, surrogate_key
 from pricetide.functions.prices import discount_ratio
 from pricetide.models.rates import USD_COLUMNS
 from pricetide.schemas import OBSERVATION_KEY, PRODUCT_ATTRIBUTES
+from pricetide.session import built_once
 
 DISCOUNT_COLUMNS = ("discount_amount", "discount_amount_usd", "discount_percentage_local")
 REPORT_COLUMNS = (
@@ -46,14 +47,7 @@ def dim_geography(observations: DataFrame) -> DataFrame:
 
 def with_discounts(rows: DataFrame) -> DataFrame:
     """Add the discount as a local amount, a dollar amount and a fraction of the list price."""
-    price, paid = F.col("price_local"), F.col("effective_price_local")
-    return rows.withColumns(
-        {
-            "discount_amount": price - paid,
-            "discount_amount_usd": F.col("price_usd") - F.col("effective_price_usd"),
-            "discount_percentage_local": discount_ratio(price, paid),
-        }
-    )
+    return rows.withColumns(_discounts())
 
 
 def fct_daily_prices(staged: DataFrame) -> DataFrame:
@@ -92,3 +86,13 @@ def price_report(staged: DataFrame) -> DataFrame:
     product = Window.partitionBy("sku")
     attributes = {name: value.over(product) for name, value in product_attributes().items()}
     return market_facts(staged.withColumns(attributes)).select(*REPORT_COLUMNS)
+
+
+@built_once
+def _discounts() -> dict[str, Column]:
+    price, paid = F.col("price_local"), F.col("effective_price_local")
+    return {
+        "discount_amount": price - paid,
+        "discount_amount_usd": F.col("price_usd") - F.col("effective_price_usd"),
+        "discount_percentage_local": discount_ratio(price, paid),
+    }

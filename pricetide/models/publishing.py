@@ -70,7 +70,7 @@ def publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def publish_star(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Replace all three marts. ``staged`` is read once for each, so pass it cached."""
+    """Replace all three marts. ``staged`` is read once for each, so pass it materialized."""
     publish_tables(
         warehouse,
         {

@@ -8,7 +8,7 @@ from pricetide.models import marts, publishing, staging
 from pricetide.models.staging import Detail
 from pricetide.sources import inputs, rate_payloads
 from pricetide.sources.catalog import publish_view
-from pricetide.sources.scratch import cached
+from pricetide.sources.scratch import materialized
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -25,7 +25,7 @@ def load_staged(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame
 
 def build_marts(warehouse: Warehouse, data_dir: str) -> Warehouse:
     """Publish the star schema of the folder's feed, for jobs that start from stored marts."""
-    with cached(load_staged(warehouse.spark, data_dir, Detail.PRODUCTS)) as staged:
+    with materialized(load_staged(warehouse.spark, data_dir, Detail.PRODUCTS)) as staged:
         publishing.publish_star(warehouse, staged)
     return warehouse
 

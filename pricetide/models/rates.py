@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.labels import normalize_currency
 from pricetide.functions.prices import invert_fx_quote
+from pricetide.session import built_once
 
 BASE_CURRENCY = "USD"
 
@@ -40,6 +41,7 @@ def join_fx_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     return rows.join(normalized_rates(rates), matches, "left").drop("currency_code")
 
 
+@built_once
 def usd_rate() -> Column:
     """The rate that applies after ``join_fx_rates``. Without one, only dollars convert."""
     return F.coalesce("to_usd_rate", F.when(normalize_currency("currency") == BASE_CURRENCY, 1.0))
@@ -47,6 +49,10 @@ def usd_rate() -> Column:
 
 def convert_to_usd(rows: DataFrame) -> DataFrame:
     """Replace ``to_usd_rate`` by the list, sale and effective prices in dollars, unrounded."""
+    return rows.withColumns(_usd_amounts()).drop("to_usd_rate")
+
+
+@built_once
+def _usd_amounts() -> dict[str, Column]:
     # Adding zero turns the -0.0 of a negative price at rate 0 into 0.
-    amounts = {usd: F.col(local) * usd_rate() + 0.0 for local, usd in USD_COLUMNS.items()}
-    return rows.withColumns(amounts).drop("to_usd_rate")
+    return {usd: F.col(local) * usd_rate() + 0.0 for local, usd in USD_COLUMNS.items()}

@@ -16,6 +16,7 @@ from pricetide.models.rates import convert_to_usd, join_fx_rates
 from pricetide.operators.frames import require_columns, with_evaluated
 from pricetide.operators.ranking import dedup_by_priority
 from pricetide.schemas import OBSERVATION_KEY, REQUIRED_COLUMNS
+from pricetide.session import built_once
 
 # List prices from here up are taken for errors, whatever their currency.
 PRICE_CAP = 100_000
@@ -68,22 +69,8 @@ def screen_feed(feed: DataFrame, price_cap: int | None = PRICE_CAP) -> DataFrame
     Nulls are valid. A null list price is kept, but the text 'None' there drops the row.
     """
     require_columns(feed, REQUIRED_COLUMNS)
-    date, price, sale = F.col("snapshot_date"), F.col("price_local"), F.col("sale_price_local")
-    typed = with_evaluated(
-        feed,
-        typed_date=parse_day(date),
-        typed_price=parse_price(price),
-        typed_sale_price=parse_price(sale),
-    )
-    reason = (
-        F.when(date.isNotNull() & F.isnull("typed_date"), BAD_DATE)
-        .when((price != NO_PRICE) & F.isnull("typed_price"), BAD_PRICE)
-        .when((sale != NO_PRICE) & F.isnull("typed_sale_price"), BAD_SALE_PRICE)
-        .when(price == NO_PRICE, NO_LIST_PRICE)
-    )
-    if price_cap is not None:
-        reason = reason.when(F.col("typed_price") >= price_cap, OVER_CAP)
-    return typed.withColumn("drop_reason", reason)
+    typed = with_evaluated(feed, **_typed_values())
+    return typed.withColumn("drop_reason", _drop_reason(price_cap))
 
 
 def is_malformed() -> Column:
@@ -99,17 +86,7 @@ def malformed_rows(feed: DataFrame) -> DataFrame:
 
 def project_typed(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Screened rows as ``observation_id`` and the typed source columns, followed by ``keep``."""
-    typed = {
-        "snapshot_date": F.col("typed_date"),
-        "gender_segment": F.trim("gender_segment"),
-        "price_local": F.col("typed_price"),
-        "sale_price_local": F.col("typed_sale_price"),
-    }
-    return screened.select(
-        surrogate_key(*OBSERVATION_KEY).alias("observation_id"),
-        *[typed[name].alias(name) if name in typed else name for name in REQUIRED_COLUMNS],
-        *keep,
-    )
+    return screened.select(*_typed_columns(), *keep)
 
 
 def clean_observations(
@@ -129,6 +106,7 @@ def source_priority(tie_breaks: Sequence[str] = ()) -> list[Column]:
     return [F.desc_nulls_first("record_source"), *map(F.asc_nulls_last, tie_breaks)]
 
 
+@built_once
 def update_rank() -> Column:
     """Greater for the better message: by source, then the later. It beats a bulk-loaded row."""
     has_no_source = F.isnull("record_source").alias("has_no_source")
@@ -171,6 +149,41 @@ def stage_prices(
     return _in_staged_order(convert_to_usd(join_fx_rates(observations, rates)))
 
 
+@built_once
+def _typed_values() -> dict[str, Column]:
+    return {
+        "typed_date": parse_day(F.col("snapshot_date")),
+        "typed_price": parse_price(F.col("price_local")),
+        "typed_sale_price": parse_price(F.col("sale_price_local")),
+    }
+
+
+@built_once
+def _drop_reason(price_cap: int | None) -> Column:
+    date, price, sale = F.col("snapshot_date"), F.col("price_local"), F.col("sale_price_local")
+    reason = (
+        F.when(date.isNotNull() & F.isnull("typed_date"), BAD_DATE)
+        .when((price != NO_PRICE) & F.isnull("typed_price"), BAD_PRICE)
+        .when((sale != NO_PRICE) & F.isnull("typed_sale_price"), BAD_SALE_PRICE)
+        .when(price == NO_PRICE, NO_LIST_PRICE)
+    )
+    return reason if price_cap is None else reason.when(F.col("typed_price") >= price_cap, OVER_CAP)
+
+
+@built_once
+def _typed_columns() -> list[Column]:
+    typed = {
+        "snapshot_date": F.col("typed_date"),
+        "gender_segment": F.trim("gender_segment"),
+        "price_local": F.col("typed_price"),
+        "sale_price_local": F.col("typed_sale_price"),
+    }
+    return [
+        surrogate_key(*OBSERVATION_KEY).alias("observation_id"),
+        *[typed[name].alias(name) if name in typed else F.col(name) for name in REQUIRED_COLUMNS],
+    ]
+
+
 def _in_staged_order(rows: DataFrame) -> DataFrame:
     names = rows.columns
     known = [name for name in _STAGED_ORDER if name in names]

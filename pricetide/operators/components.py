@@ -45,7 +45,7 @@ def one_edit_links(texts: DataFrame, text: str) -> DataFrame:
     whole = F.col(text)
     # The input is small beside its variants, so its own partitions would be too few.
     variants = (
-        texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text)
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
         .select(text, F.explode(F.sequence(F.lit(1), F.length(whole))).alias("_position"))
         .select(text, "_position", *fingerprint(F.overlay(whole, F.lit(""), "_position", 1)))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.frames import small_frame
+from pricetide.operators.joins import broadcast_if_small, join_null_safe
 from pricetide.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -33,16 +34,20 @@ def dedup_by_priority(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
 def losing_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Every row that ``dedup_by_priority`` drops, copies included.
 
-    Losers cannot be thinned out before the shuffle, so a key is salted: its rows first compete
-    within their input partition, and only the winners of those heats meet in one task.
+    Few keys repeat, so their hashes are counted first and only their rows are ranked. Losers cannot
+    be thinned out before the shuffle, so a key is salted: its rows first compete within their input
+    partition, and only the winners of those heats meet in one task.
     """
 
     def is_first(salt: Column) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, salt).orderBy(*order)) == 1
 
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")
     heat, won_heat = F.col("_heat"), F.col("_won_heat")
     return (
-        rows.withColumn("_heat", F.spark_partition_id())
+        join_null_safe(hashed, broadcast_if_small(repeated), ["_key_hash"], "left_semi")
+        .withColumn("_heat", F.spark_partition_id())
         .withColumn("_won_heat", is_first(heat))
         .withColumn("_won", won_heat & is_first(F.when(~won_heat, heat)))
         .where(~F.col("_won"))

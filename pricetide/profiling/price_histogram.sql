@@ -11,7 +11,9 @@ shape AS (
     HAVING n > 0
 ),
 binned AS (
-    SELECT least(floor((price - lowest) / nullif(span / bins, 0)), bins - 1)::INT AS bin_index, price
+    SELECT
+        least(floor((price - lowest) / nullif(span / bins, 0)), bins - 1)::INT AS bin_index,
+        price
     FROM prices, shape
 )
 SELECT

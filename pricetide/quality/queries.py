@@ -15,7 +15,7 @@ from pricetide.profiling.numbers import coerce_numeric
 from pricetide.quality import audits, suite
 from pricetide.schemas import OBSERVATION_KEY, REQUIRED_COLUMNS
 from pricetide.sources import csv_records, inputs
-from pricetide.sources.scratch import cached, checkpoint
+from pricetide.sources.scratch import checkpoint, materialized
 from pricetide.sources.warehouse import Warehouse
 
 DROPPED_ROWS = "quarantine.dropped_rows"
@@ -23,7 +23,7 @@ DROPPED_ROWS = "quarantine.dropped_rows"
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's twenty data tests with their failures, without publishing anything."""
-    with cached(load_staged(spark, data_dir, Detail.FULL)) as staged:
+    with materialized(load_staged(spark, data_dir, Detail.FULL)) as staged:
         relations = {
             "stage_prices": staged,
             "dim_product": checkpoint(marts.dim_product(staged).select("product_key")),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -48,6 +49,21 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in running]
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the column expressions that a function builds, per Spark context and arguments.
+
+    Staging's expressions take some two thousand calls into the JVM to build, which every job and
+    every stream batch would otherwise repeat. They hold no data.
+    """
+    remembered = cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments: Hashable) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall
+
+
 def runs_on_executors(function: Callable[..., T]) -> Callable[..., T]:
     """Send a task function's code along with the job, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.sources.files import Files
+from pricetide.sources.files import Files, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,14 +54,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for several actions and release them afterwards.
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a table in the shared folder, for the length of the block.
 
-    The lineage stays, so partitions on a lost executor are simply computed again.
+    Unlike a cache, the table outlives any executor; unlike a checkpoint, it lets each of its
+    readers skip the columns that it doesn't need.
     """
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+    with scratch_folder(rows.sparkSession, "table") as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each takes the stream of messages and returns a writer to trigger and start."""
+"""The streaming jobs. Each takes the stream of messages and returns a writer, ready to start."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from pricetide.operators.ranking import dedup_by_priority
 from pricetide.plans.incremental import quarantine_updates
 from pricetide.schemas import FEED_COLUMNS, LISTING_KEY, OBSERVATION_KEY
 from pricetide.session import run_together
-from pricetide.sources.scratch import cached
+from pricetide.sources.scratch import materialized
 from pricetide.sources.warehouse import Layout, Warehouse
 from pricetide.streaming.state import Journal, LiveTable, upsert_batch
 
@@ -63,22 +63,14 @@ def price_trend(updates: DataFrame, warehouse: Warehouse, rates: DataFrame) -> D
     journal = Journal(warehouse, "state.trend_candidates", "snapshot_date")
     totals, trend = LiveTable(warehouse, "state.trend_totals"), LiveTable(warehouse, PRICE_TREND)
 
-    def best(rows: DataFrame) -> DataFrame:
-        return dedup_by_priority(rows, OBSERVATION_KEY, [staging.update_rank().desc()])
-
-    def contribution(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.groupBy("snapshot_date", "currency").agg(
-            (sign * F.count("*")).alias("row_count"),
-            (sign * F.count("price")).alias("price_count"),
-            F.sum(sign * F.col("price")).alias("price_sum"),
-        )
-
     def revise(batch: DataFrame, batch_id: int) -> None:
         dated = staging.clean_updates(batch).where(all_present("snapshot_date"))
         price = effective_price().alias("price")
-        with cached(best(dated.select(*OBSERVATION_KEY, *_RANK_COLUMNS, "currency", price))) as new:
-            old = best(journal.earlier(new, OBSERVATION_KEY, batch_id))
-            changes = contribution(best(old.unionByName(new)), 1).unionByName(contribution(old, -1))
+        offered = dated.select(*OBSERVATION_KEY, *_RANK_COLUMNS, "currency", price)
+        with materialized(_best_messages(offered)) as new:
+            before = _best_messages(journal.earlier(new, OBSERVATION_KEY, batch_id))
+            after = _best_messages(before.unionByName(new))
+            changes = _local_totals(after, sign=1).unionByName(_local_totals(before, sign=-1))
             sums, *_ = run_together(
                 warehouse.spark,
                 [
@@ -144,7 +136,7 @@ def price_drop_alerts(
             .select(*priced.columns, "baseline_date", "baseline_price")
         )
         warehouse.create_if_missing(PRICE_DROP_ALERTS, drops.schema, Layout("snapshot_date"))
-        with cached(drops) as alerts:
+        with materialized(drops) as alerts:
             warehouse.append_new(PRICE_DROP_ALERTS, alerts, "update_id")
 
     return _for_each_batch(updates, warehouse, PRICE_DROP_ALERTS, alert)
@@ -156,7 +148,7 @@ def feed_health(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     health = LiveTable(warehouse, FEED_HEALTH)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        with cached(_receipts(batch)) as receipts:
+        with materialized(_receipts(batch)) as receipts:
             ids = receipts.select("update_id", "delivery_date")
             seen = journal.earlier(ids, ["update_id"], batch_id).select("update_id").distinct()
             is_new = F.isnull("was_seen")
@@ -184,11 +176,23 @@ def feed_health(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _for_each_batch(
     updates: DataFrame, warehouse: Warehouse, table: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """The progress is saved in the warehouse, because it and the tables only make sense together."""
+    """Progress is saved in the warehouse, because it and the tables only make sense together."""
     progress = f"{warehouse.root}/_progress/{table}"
     return updates.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
+def _best_messages(rows: DataFrame) -> DataFrame:
+    return dedup_by_priority(rows, OBSERVATION_KEY, [staging.update_rank().desc()])
+
+
+def _local_totals(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.groupBy("snapshot_date", "currency").agg(
+        (sign * F.count("*")).alias("row_count"),
+        (sign * F.count("price")).alias("price_count"),
+        F.sum(sign * F.col("price")).alias("price_sum"),
+    )
+
+
 def _trend_in_usd(totals: DataFrame, rates: DataFrame) -> DataFrame:
     converted = F.sum(F.when(usd_rate().isNotNull(), F.col("price_count")))
     return (

@@ -1,4 +1,4 @@
-"""Input tables that are dense in ties, nulls and broken text. All of it is made up for the tests."""
+"""Input tables dense in ties, nulls and broken text. All of it is made up for the tests."""
 
 from __future__ import annotations
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # Half an hour off UTC, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
         # The inputs are too small for the JVM's optimising compiler to pay off.

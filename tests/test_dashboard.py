@@ -49,7 +49,9 @@ def test_every_table_of_a_study_equals_its_own_query(spark, awkward_data, study)
         assert_matches_sql(table, name, awkward_data)
 
 
-@pytest.mark.parametrize(("sku", "is_known"), [("it's 100%", True), ("S%", False), ("' OR '1", False)])
+@pytest.mark.parametrize(
+    ("sku", "is_known"), [("it's 100%", True), ("S%", False), ("' OR '1", False)]
+)
 def test_a_sku_is_looked_up_as_plain_data(spark, awkward_data, sku, is_known):
     found = set(rows_of(lookup_sku(spark, awkward_data, sku), "sku"))
     assert found == ({(sku,)} if is_known else set())

@@ -41,7 +41,9 @@ def test_assortment_sizes_are_within_three_percent(spark, data_dir):
         """SELECT
             ['country_month', 'country', 'month', 'total'][grouping(country_code, month) + 1],
             country_code, month, count(*), count(DISTINCT sku)
-        FROM (SELECT *, date_trunc('month', snapshot_date)::DATE AS month FROM ${clean_observations})
+        FROM (
+            SELECT *, date_trunc('month', snapshot_date)::DATE AS month FROM ${clean_observations}
+        )
         WHERE country_code IS NOT NULL AND month IS NOT NULL AND sku IS NOT NULL
         GROUP BY CUBE (country_code, month)""",
         data_dir,

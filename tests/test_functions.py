@@ -61,8 +61,9 @@ def test_number_parsers_agree_with_python(spark, texts):
 
 
 def test_hash_keys_keep_their_stored_format(spark):
-    row = small_frame(spark, [(date(2024, 1, 1), "US", "A1", None)], "d date, c string, s string, n string")
-    hashed = row.select(keys.surrogate_key("d", "c", "s"), keys.surrogate_key("c", "n"))
+    schema = "day date, country_code string, sku string, currency string"
+    row = small_frame(spark, [(date(2024, 1, 1), "US", "A1", None)], schema)
+    hashed = row.select(keys.surrogate_key("day", "country_code", "sku"), keys.geography_key())
     assert tuple(hashed.first()) == (
         "841ef508f5386a6694c6f6c65d54d2f9",
         "8e632af1e74a9c196c90de49d0cee095",

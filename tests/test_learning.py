@@ -32,7 +32,8 @@ def test_families_equal_brute_force(spark, data_dir):
     for sku, name in named:
         if sku is not None:
             skus_by_name[fold(name or "")].append(sku)
-    links = [link for name, skus in skus_by_name.items() if name for link in itertools.pairwise(skus)]
+    shared = [skus for name, skus in skus_by_name.items() if name]
+    links = [link for skus in shared for link in itertools.pairwise(skus)]
     families = connected_groups(itertools.chain(*skus_by_name.values()), links)
     expected = [(sku, min(family), len(family)) for family in families for sku in family]
     assert_same_rows(rows_of(queries.product_families(spark, data_dir)), expected)
@@ -67,7 +68,7 @@ def test_price_levels_equal_the_full_regression(spark, data_dir):
     effect = dict(zip(levels, np.linalg.lstsq(design, [cell[2] for cell in cells], rcond=1e-9)[0]))
     groups = connected_groups(levels, [((0, sku), (1, country)) for sku, country, _ in cells])
     (linked,) = [group for group in groups if (1, "US") in group]
-    level = {country: math.exp(effect[at, country] - effect[1, "US"]) for at, country in linked if at}
+    level = {name: math.exp(effect[at, name] - effect[1, "US"]) for at, name in linked if at == 1}
     counts = Counter(country for _, country, _ in cells)
     expected = [(country, count, level.get(country)) for country, count in counts.items()]
     assert_same_rows(rows_of(queries.market_price_levels(spark, data_dir)), expected)
@@ -79,7 +80,8 @@ def test_price_levels_follow_chains_and_are_null_without_one(spark):
     staged = small_frame(spark, prices, "sku string, country_code string, price_usd double")
 
     def levels(base):
-        return dict(rows_of(pricing.market_price_levels(staged, base), "country_code", "price_level"))
+        found = pricing.market_price_levels(staged, base)
+        return dict(rows_of(found, "country_code", "price_level"))
 
     unknown = dict.fromkeys(["US", "DE", "JP", "NZ", "AU", "EG"])
     assert levels("US") == pytest.approx(unknown | {"US": 1, "DE": 2, "JP": 6})
@@ -106,7 +108,8 @@ def test_expected_prices_equal_the_full_regression(spark, data_dir):
 @on_both_tables
 def test_tiers_are_optimal_and_every_sku_is_nearest_to_its_own(spark, data_dir):
     typical = sql_rows(
-        """SELECT sku, category, list_sort(list(price_usd))[(count(*) + 1) // 2] FROM ${price_report}
+        """SELECT sku, category, list_sort(list(price_usd))[(count(*) + 1) // 2]
+        FROM ${price_report}
         WHERE sku IS NOT NULL AND category IS NOT NULL AND price_usd > 0 GROUP BY ALL""",
         data_dir,
     )
@@ -209,7 +212,8 @@ def test_the_taxonomy_unites_languages_and_places_misspelled_labels(spark):
 
 
 def test_learnt_types_agree_with_the_product_names_that_they_never_saw(spark, medium_data):
-    types = dict(rows_of(queries.subcategory_taxonomy(spark, medium_data), "subcategory", "product_type"))
+    found = queries.subcategory_taxonomy(spark, medium_data)
+    types = dict(rows_of(found, "subcategory", "product_type"))
     assert len(set(types.values())) <= 25
     nouns = {"shoes", "boots", "sandals", "shirt", "shorts", "trousers", "jacket", "hoodie", "bag"}
     pairs = sql_rows(

@@ -1,7 +1,5 @@
 """Staging and the star schema on rows whose results were worked out by hand."""
 
-from decimal import Decimal
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,7 +72,8 @@ def test_malformed_rows_are_quarantined_as_written(spark, warehouse):
         feed_row(sku="sale", price_local="None", sale_price_local="sold out"),
         feed_row(sku="fine", snapshot_date=None, price_local=None),
     )
-    assert rows_of(publishing.quarantine_feed(warehouse, feed), "sku", "price_local", "drop_reason") == [
+    quarantined = publishing.quarantine_feed(warehouse, feed)
+    assert rows_of(quarantined, "sku", "price_local", "drop_reason") == [
         ("date", "100", staging.BAD_DATE),
         ("price", "59,99", staging.BAD_PRICE),
         ("sale", "None", staging.BAD_SALE_PRICE),
@@ -119,15 +118,18 @@ def test_product_attributes_are_separate_maxima(spark):
 
 
 def test_colliding_rate_codes_repeat_an_observation(spark):
-    staged = staging.stage_prices(feed_of(spark, feed_row(currency="NZD")), rates_of(spark, NZD=0.5, nzd=0.25))
-    assert rows_of(staged, "price_local", "price_usd") == [(Decimal(100), 25.0), (Decimal(100), 50.0)]
+    feed = feed_of(spark, feed_row(currency="NZD"))
+    staged = staging.stage_prices(feed, rates_of(spark, NZD=0.5, nzd=0.25))
+    assert rows_of(staged, "price_local", "price_usd") == [(100, 25), (100, 50)]
 
 
 def test_a_repeated_dimension_key_keeps_all_old_marts(spark, warehouse, feed, rates):
     publishing.publish_star(warehouse, staging.stage_prices(feed, rates))
     before = rows_of(publishing.read_report(warehouse))
     colliding = feed_of(
-        spark, feed_row(country_code="A-B", currency="C"), feed_row(country_code="A", currency="B-C")
+        spark,
+        feed_row(country_code="A-B", currency="C"),
+        feed_row(country_code="A", currency="B-C"),
     )
     with pytest.raises(RepeatedKeyError, match="geography_key"):
         publishing.publish_star(warehouse, staging.stage_prices(colliding, rates))

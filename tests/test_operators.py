@@ -48,7 +48,9 @@ def test_quantiles_equal_numpys(spark, rule, method):
 
 
 def test_whiskers_stop_at_the_last_value_within_the_fences(spark):
-    counts = counts_of(spark, skewed=[1, 2, 3, 4, 5, 100], flat=[2, 2, 2], on_fence=[0.1, 0.1, 0.2, 0.3, 0.6])
+    counts = counts_of(
+        spark, skewed=[1, 2, 3, 4, 5, 100], flat=[2, 2, 2], on_fence=[0.1, 0.1, 0.2, 0.3, 0.6]
+    )
     assert_same_rows(
         rows_of(distributions.box_stats(counts, ["name"])),
         [
@@ -103,8 +105,9 @@ def test_winners_and_losers_together_are_the_input(spark):
 
 def test_an_as_of_join_never_looks_ahead(spark):
     days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
-    rows = small_frame(spark, [("a", day) for day in days] + [("b", days[3])], "key string, day date")
-    history = small_frame(spark, [("a", days[1], 1), ("a", days[3], 2)], "key string, day date, rate int")
+    schema = "key string, day date"
+    rows = small_frame(spark, [("a", day) for day in days] + [("b", days[3])], schema)
+    history = small_frame(spark, [("a", days[1], 1), ("a", days[3], 2)], f"{schema}, rate int")
     joined = rows_of(joins.join_as_of(rows, history, "key", "day", "rate"))
     assert [rate for _, _, rate in joined] == [None, 1, 1, 2, None]
 
@@ -138,7 +141,7 @@ def test_components_follow_chains_of_any_length(spark, chunk_links):
     groups = defaultdict(set)
     for name, component in rows_of(labelled):
         groups[component].add(name)
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, connected_groups(nodes, links)))
+    assert set(map(frozenset, groups.values())) == connected_groups(nodes, links)
 
 
 def test_pairwise_gaps_equal_a_loop_over_all_pairs(spark, configure):
@@ -155,7 +158,8 @@ def test_pairwise_gaps_equal_a_loop_over_all_pairs(spark, configure):
     expected = []
     for pair, found in shared.items():
         items, gaps, weights = zip(*found)
-        expected.append((*pair, len(items), len(set(items)), sum(gaps), sum(weights), np.dot(gaps, weights)))
+        sums = sum(gaps), sum(weights), np.dot(gaps, weights)
+        expected.append((*pair, len(items), len(set(items)), *sums))
 
     rows = [(*cell, value) for cell, value in values.items()]
     frame = small_frame(spark, rows, "item string, occasion int, member string, value double")
@@ -187,7 +191,8 @@ def test_clusters_are_the_best_possible(spark):
     ranges = rows_of(cluster_on_log_scale(counts_of(spark, **groups), "name", 3))
     for name, values in groups.items():
         values = np.array(values)
-        parts = [values[(values >= low) & (values <= high)] for own, _, low, high, _ in ranges if own == name]
+        bounds = [(low, high) for own, _, low, high, _ in ranges if own == name]
+        parts = [values[(values >= low) & (values <= high)] for low, high in bounds]
         assert len(parts) == min(3, len(set(values))) and sum(map(len, parts)) == len(values)
         distance = sum(np.log(part).var() * len(part) for part in parts)
         assert distance == pytest.approx(least_squared_distance(np.log(values)), rel=1e-3)

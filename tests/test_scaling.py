@@ -41,7 +41,7 @@ def test_staging_thins_out_hot_keys_before_its_only_shuffle(spark, small_data):
         ("coerce_numeric", 0),
     ],
 )
-def test_the_feed_is_scanned_once_and_shuffled_no_more_than_needed(spark, small_data, name, shuffles):
+def test_the_feed_is_scanned_once_and_seldom_shuffled(spark, small_data, name, shuffles):
     plan = plan_of(QUERIES[name](spark, small_data))
     assert plan.count("raw_prices.parquet") == 1
     assert plan.count("Exchange hashpartitioning") == shuffles
@@ -52,7 +52,8 @@ def test_price_queries_do_not_read_product_texts(spark, small_data):
 
 
 def test_a_sku_lookup_reaches_the_scan(spark, small_data):
-    assert re.search(r"PushedFilters: .*EqualTo\(sku,", plan_of(QUERIES["lookup_sku"](spark, small_data)))
+    plan = plan_of(QUERIES["lookup_sku"](spark, small_data))
+    assert re.search(r"PushedFilters: .*EqualTo\(sku,", plan)
 
 
 def test_filters_on_the_stored_report_prune_partitions_and_products(spark, awkward_data):

@@ -1,5 +1,7 @@
 """Every named query against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pricetide.registry import named_queries
@@ -13,14 +15,34 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_sql_states(spark, name, data_dir):
+def compare(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, name, data_dir)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan_of(result)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected comparisons together; one at a time, they leave most cores idle."""
+    selected = [
+        item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(
+                compare, spark, case["name"], request.getfixturevalue(f"{case['tables']}_data")
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_returns_what_its_sql_states(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", UNSTATED)
 def test_samples_estimates_and_models_of_empty_tables_are_empty(spark, name, empty_data):
     assert QUERIES[name](spark, empty_data).collect() == []

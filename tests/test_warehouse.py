@@ -37,8 +37,9 @@ def test_publishing_leaves_no_stale_partition(warehouse, days):
 def test_a_failed_or_uncommitted_write_keeps_the_old_table(warehouse, days):
     warehouse.publish(TABLE, days((MONDAY, "a")))
     warehouse.draft(TABLE, days((TUESDAY, "draft")))
-    with pytest.raises(Exception, match="disk on fire"):
-        warehouse.publish(TABLE, warehouse.read(TABLE).where(F.raise_error("disk on fire").isNull()))
+    failing = warehouse.read(TABLE).where(F.raise_error("planted failure").isNull())
+    with pytest.raises(Exception, match="planted failure"):
+        warehouse.publish(TABLE, failing)
     assert rows_of(warehouse.read(TABLE)) == [(MONDAY, "a")]
     assert rows_of(warehouse.publish(TABLE, days((MONDAY, "b")))) == [(MONDAY, "b")]
 
@@ -92,19 +93,22 @@ def test_a_hot_partition_is_clustered_into_several_disjoint_files(warehouse, day
 def test_sql_sees_the_current_version(warehouse, days):
     for key in ("old", "new"):
         warehouse.publish(TABLE, days((MONDAY, key)))
-        assert rows_of(query_warehouse(warehouse, "SELECT key FROM mart_days", ["mart"])) == [(key,)]
+        answer = query_warehouse(warehouse, "SELECT key FROM mart_days", ["mart"])
+        assert rows_of(answer) == [(key,)]
 
 
 def test_a_database_table_is_replaced_and_read_in_parallel(spark):
     texts = ["trailing ", "", None, "\N{ATHLETIC SHOE}", "x" * 40_000]
-    rows = small_frame(spark, zip(["0", "4000", "7fff", "c1", "ffff"], texts), "id string, note string")
+    keys = ["0", "4000", "7fff", "c1", "ffff"]
+    rows = small_frame(spark, zip(keys, texts), "id string, note string")
     with embedded_database(spark) as database:
         for _ in range(2):
             database.replace_table("notes", rows, {"id": "VARCHAR(32)"})
         stored = database.read_table(spark, "notes", hash_key="id")
         assert rows_of(stored) == rows_of(rows)
         assert stored.select(F.spark_partition_id()).distinct().count() > 1
-        assert rows_of(database.read_query(spark, 'SELECT max("id") AS top FROM notes')) == [("ffff",)]
+        greatest = database.read_query(spark, 'SELECT max("id") AS top FROM notes')
+        assert rows_of(greatest) == [("ffff",)]
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
