@@ -15,7 +15,7 @@ from pricetide.schemas import OBSERVATION_KEY
 
 PERCENT_POINTS = (25, 50, 75, 95, 98)
 # A percentile's rank is off by about one part in this many at most.
-RANK_ACCURACY = 5_000
+RANK_ACCURACY = 2_500
 # 2^14 HyperLogLog registers: 16 KB and a standard error of 0.8%.
 HLL_LOG_SIZE = 14
 # 2^12 retained hashes: 32 KB and a standard error below 0.008 on a share.

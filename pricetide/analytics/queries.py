@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.analytics import discounts, estimates, history, markets
-from pricetide.models.queries import load_observations, load_staged, parse_fx_payloads, price_report
+from pricetide.models.loading import load_observations, load_quotes, load_report, load_staged
 from pricetide.models.staging import Detail, clean_observations
 from pricetide.profiling.numbers import coerce_numeric
 from pricetide.sources.inputs import raw_prices
@@ -48,7 +48,7 @@ def price_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how deeply each market discounts each category, month by month."""
-    return discounts.discount_performance(price_report(spark, data_dir))
+    return discounts.discount_performance(load_report(spark, data_dir))
 
 
 def discount_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +74,13 @@ def market_pair_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def premium_skus_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dearest SKUs per category in each market's current inventory."""
-    return markets.premium_skus_per_market(price_report(spark, data_dir))
+    return markets.premium_skus_per_market(load_report(spark, data_dir))
 
 
 def trend_at_historical_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price trend at each day's exchange rates, beside that at today's."""
     observations = load_observations(spark, data_dir, Detail.PRICES)
-    return markets.trend_at_historical_rates(observations, parse_fx_payloads(spark, data_dir))
+    return markets.trend_at_historical_rates(observations, load_quotes(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

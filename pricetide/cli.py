@@ -27,14 +27,7 @@ from pricetide.streaming import inbox, jobs
 CHECKS_FAILED = 3
 SHOWN_ROWS = 40
 SCHEMAS = ("raw", "seed", "core", "mart", "audit", "quarantine", "profile", "dashboard", "live")
-
-STREAM_JOBS = {
-    "land": jobs.land_updates,
-    "trend": lambda updates, to: jobs.price_trend(updates, to, to.read(publishing.RATES)),
-    "current": jobs.current_prices,
-    "alerts": jobs.price_drop_alerts,
-    "health": jobs.feed_health,
-}
+STREAM_JOBS = ("land", "trend", "current", "alerts", "health")
 
 OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
@@ -50,11 +43,6 @@ OPTIONS = {
         "default": staging.PRICE_CAP,
         "help": "drop list prices from this amount up, or 'none' (default: %(default)s)",
     },
-    "--single-line": {
-        "dest": "multiline",
-        "action": "store_false",
-        "help": "no field holds a line break, so large plain files can be split",
-    },
     "--strict": {"action": "store_true", "help": f"exit with {CHECKS_FAILED} if a check fails"},
     "--category": {"action": "append", "help": "select a category (default: all)"},
     "--gender": {"action": "append", "help": "select a gender (default: all)"},
@@ -82,14 +70,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     """Load each landed CSV file into its own raw table."""
-    _show(ingest.ingest_csv_folder(warehouse, options.landing, options.multiline))
+    _show(ingest.ingest_csv_folder(warehouse, options.landing))
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> int:
     """Refresh the rates, load the landing folder, and rebuild and test the marts."""
     payloads = warehouse.spark.read.parquet(options.payloads)
-    settings = options.price_cap, options.multiline
-    _show(refresh.refresh_warehouse(warehouse, options.landing, payloads, *settings))
+    _show(refresh.refresh_warehouse(warehouse, options.landing, payloads, options.price_cap))
     return _report_checks(warehouse, options.strict)
 
 
@@ -97,8 +84,7 @@ def _refresh_files(warehouse: Warehouse, options: Namespace) -> int:
     """Rebuild and test the marts from all files that match a pattern."""
     publishing.write_fx_seed(warehouse, inputs.fx_seed(warehouse.spark, options.rates))
     rates = publishing.load_fx_seed(warehouse)
-    settings = options.price_cap, options.multiline
-    refresh.refresh_from_market_files(warehouse, options.pattern, rates, *settings)
+    refresh.refresh_from_market_files(warehouse, options.pattern, rates, options.price_cap)
     return _report_checks(warehouse, options.strict)
 
 
@@ -161,7 +147,18 @@ def _baselines(warehouse: Warehouse, options: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
     """Run a streaming job on the messages that arrived since its last run."""
-    job = STREAM_JOBS[options.job](inbox.read_updates(warehouse.spark, options.inbox), warehouse)
+    updates, cap = inbox.read_updates(warehouse.spark, options.inbox), options.price_cap
+    match options.job:
+        case "land":
+            job = jobs.land_updates(updates, warehouse)
+        case "trend":
+            job = jobs.price_trend(updates, warehouse, warehouse.read(publishing.RATES), cap)
+        case "current":
+            job = jobs.current_prices(updates, warehouse, cap)
+        case "alerts":
+            job = jobs.price_drop_alerts(updates, warehouse, cap)
+        case _:
+            job = jobs.feed_health(updates, warehouse)
     if options.every:
         job.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
     else:
@@ -190,9 +187,9 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
 
     rebuilding = ("--warehouse", "--price-cap", "--strict")
-    add("ingest", _ingest, "--warehouse", "--landing", "--single-line")
-    add("refresh", _refresh, *rebuilding, "--landing", "--payloads", "--single-line")
-    add("refresh-files", _refresh_files, *rebuilding, "--pattern", "--rates", "--single-line")
+    add("ingest", _ingest, "--warehouse", "--landing")
+    add("refresh", _refresh, *rebuilding, "--landing", "--payloads")
+    add("refresh-files", _refresh_files, *rebuilding, "--pattern", "--rates")
     add("resume", _resume, *rebuilding, "--feed", "--payloads", "--run-id")
     add("merge", _merge, "--warehouse", "--updates", "--price-cap")
     add("backfill", _backfill, "--warehouse", "--updates", "--price-cap")
@@ -201,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile, "--warehouse")
     add("export", _export, "--warehouse", "--url", "--login")
     add("baselines", _baselines, "--warehouse", "--price-cap")
-    add("stream", _stream, "job", "--warehouse", "--inbox", "--every")
+    add("stream", _stream, "job", "--warehouse", "--inbox", "--every", "--price-cap")
     add("sql", _sql, "statement", "--warehouse", "--output")
     add("query", _query, "name", "--data", "--output")
     return parser

@@ -8,7 +8,7 @@ from pricetide.dashboard import charts, cube, figures, filters
 from pricetide.dashboard.page import DASHBOARD_SCHEMA, serve_dashboard
 from pricetide.dashboard.totals import PAGE_GRAIN, product_totals, totals_by
 from pricetide.models import marts
-from pricetide.models.queries import build_marts, load_observations, load_staged, price_report
+from pricetide.models.loading import build_marts, load_observations, load_report, load_staged
 from pricetide.models.staging import Detail
 from pricetide.operators import joins
 from pricetide.sources import inputs
@@ -22,7 +22,7 @@ INVENTORY_GENDERS = ("WOMEN", "UNISEX", "KIDS")
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures and insights from the marts; the chart tables are stored beside them."""
-    warehouse = build_marts(Warehouse.scratch(spark), data_dir)
+    warehouse = build_marts(spark, data_dir)
     return warehouse.publish_all(DASHBOARD_SCHEMA, serve_dashboard(warehouse))["dashboard_summary"]
 
 
@@ -63,7 +63,7 @@ def latest_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures per date, market, category and gender with all subtotals, as stored."""
-    rows = cube.dashboard_cube(price_report(spark, data_dir))
+    rows = cube.dashboard_cube(load_report(spark, data_dir))
     return Warehouse.scratch(spark).publish(f"{DASHBOARD_SCHEMA}.cube", rows)
 
 
@@ -80,7 +80,7 @@ def facet_filter(
     genders: filters.Selection = INVENTORY_GENDERS,
 ) -> DataFrame:
     """A selection's records on all dates."""
-    return filters.facet_filter(price_report(spark, data_dir), categories, genders)
+    return filters.facet_filter(load_report(spark, data_dir), categories, genders)
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def filtered_latest_snapshot(
 
 def answer_filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every selection that users made."""
-    totals = totals_by(price_report(spark, data_dir), *PAGE_GRAIN)
+    totals = totals_by(load_report(spark, data_dir), *PAGE_GRAIN)
     return filters.answer_filter_requests(totals, inputs.filter_requests(spark, data_dir))
 
 
@@ -131,12 +131,12 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and whiskers of the dollar price per category and gender."""
-    return charts.price_box_stats(price_report(spark, data_dir))
+    return charts.price_box_stats(load_report(spark, data_dir))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records beyond the whiskers of their category and gender."""
-    report = price_report(spark, data_dir).select(*charts.OUTLIER_COLUMNS)
+    report = load_report(spark, data_dir).select(*charts.OUTLIER_COLUMNS)
     return charts.price_outliers(checkpoint(report))
 
 

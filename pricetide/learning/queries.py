@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.learning import classifiers, matching, pricing, taxonomy
 from pricetide.models.marts import dim_product
-from pricetide.models.queries import load_observations, load_staged, price_report
+from pricetide.models.loading import load_observations, load_report, load_staged
 from pricetide.models.staging import Detail
 from pricetide.sources.inputs import raw_prices
 
@@ -44,14 +44,14 @@ def market_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which segments are priced above or below what category, gender and market predict."""
-    return pricing.expected_list_prices(price_report(spark, data_dir))
+    return pricing.expected_list_prices(load_report(spark, data_dir))
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's products in entry, middle and premium tiers."""
-    return pricing.price_tiers(price_report(spark, data_dir))
+    return pricing.price_tiers(load_report(spark, data_dir))
 
 
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's mean dollar price per category, four weeks ahead."""
-    return pricing.price_forecast(price_report(spark, data_dir))
+    return pricing.price_forecast(load_report(spark, data_dir))

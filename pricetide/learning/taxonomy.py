@@ -24,6 +24,8 @@ from pricetide.sources.scratch import checkpoint
 # that is no accident: 20 on the G-test is a chance below one in a thousand with five categories.
 MIN_DIVERGENCE = 0.3
 MIN_G_STATISTIC = 20
+# Within a label, a telling word must also reach this share of the most telling one's divergence.
+MIN_SHARE_OF_BEST = 0.6
 
 # Two phrases mean the same if they meet on at least this share of the rarer one's SKUs.
 MIN_SHARED_SKUS = 0.3
@@ -64,6 +66,7 @@ def subcategory_taxonomy(feed: DataFrame) -> DataFrame:
 
 
 def _telling_words(usage: DataFrame) -> DataFrame:
+    """Each telling ``word`` with the Kullback-Leibler ``divergence`` of its categories."""
     counts = checkpoint(
         usage.where(all_present("category"))
         .select("sku", "category", F.explode("words").alias("word"))
@@ -78,21 +81,23 @@ def _telling_words(usage: DataFrame) -> DataFrame:
     return (
         join_null_safe(counts, mix, ["category"])
         .groupBy("word")
-        .agg(is_telling.alias("is_telling"))
+        .agg(divergence.alias("divergence"), is_telling.alias("is_telling"))
         .where("is_telling")
-        .select("word")
+        .drop("is_telling")
     )
 
 
 def _phrases_per_sku(usage: DataFrame) -> DataFrame:
     """The distinct (``sku``, ``phrase``) pairs."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word", "divergence")))
+    bar = MIN_SHARE_OF_BEST * F.max("divergence")
+    phrase = F.array_join(F.filter(in_order, lambda word: word["divergence"] >= bar)["word"], " ")
     label_words = usage.select("words").distinct()
     label_words = label_words.select("words", F.posexplode("words").alias("place", "word"))
     phrases = (
-        join_null_safe(label_words, _telling_words(usage), ["word"], "left_semi")
+        join_null_safe(label_words, _telling_words(usage), ["word"])
         .groupBy("words")
-        .agg(F.array_join(in_order, " ").alias("phrase"))
+        .agg(phrase.alias("phrase"))
     )
     return join_null_safe(usage, phrases, ["words"]).select("sku", "phrase").distinct()
 

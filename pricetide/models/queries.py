@@ -5,34 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.models import marts, publishing, staging
+from pricetide.models.loading import load_observations, load_quotes, load_report, load_staged
 from pricetide.models.staging import Detail
-from pricetide.sources import inputs, rate_payloads
+from pricetide.sources import inputs
 from pricetide.sources.catalog import publish_view
-from pricetide.sources.scratch import materialized
 from pricetide.sources.warehouse import Warehouse
 
 
-def load_observations(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
-    """The folder's feed, cleaned and deduplicated."""
-    return staging.dedup_observations(inputs.raw_prices(spark, data_dir), detail)
-
-
-def load_staged(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
-    """The folder's feed, staged at the folder's rates."""
-    feed, rates = inputs.raw_prices(spark, data_dir), inputs.fx_rates(spark, data_dir)
-    return staging.stage_prices(feed, rates, detail)
-
-
-def build_marts(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    """Publish the star schema of the folder's feed, for jobs that start from stored marts."""
-    with materialized(load_staged(warehouse.spark, data_dir, Detail.PRODUCTS)) as staged:
-        publishing.publish_star(warehouse, staged)
-    return warehouse
-
-
 def parse_fx_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of quotes in all stored rate responses."""
-    return rate_payloads.parse_fx_payloads(inputs.fx_payloads(spark, data_dir))
+    return load_quotes(spark, data_dir)
 
 
 def refresh_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +59,4 @@ def fct_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with its product's attributes and its country: what the dashboard reads."""
-    return marts.price_report(load_staged(spark, data_dir, Detail.PRODUCTS))
+    return load_report(spark, data_dir)

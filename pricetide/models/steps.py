@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from pricetide.functions import keys, labels, parsing, prices
 from pricetide.models import marts, publishing, rates, staging
-from pricetide.models.queries import build_marts, load_observations, load_staged, parse_fx_payloads
+from pricetide.models.loading import build_marts, load_observations, load_quotes, load_staged
 from pricetide.models.staging import Detail
 from pricetide.schemas import OBSERVATION_KEY
 from pricetide.sources import inputs
 from pricetide.sources.catalog import query_warehouse
-from pricetide.sources.warehouse import Warehouse
 
 FACTS_PER_CURRENCY = """
     SELECT country_code, currency, count(*) AS row_count, min(date_day) AS first_date,
@@ -65,7 +64,7 @@ def effective_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def invert_fx_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored quote with the dollars per unit that it stands for."""
     rate = prices.invert_fx_quote(F.col("units_per_usd"))
-    return parse_fx_payloads(spark, data_dir).withColumn("to_usd_rate", rate)
+    return load_quotes(spark, data_dir).withColumn("to_usd_rate", rate)
 
 
 def join_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +96,11 @@ def discount_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report table by way of the published marts."""
-    return publishing.read_report(build_marts(Warehouse.scratch(spark), data_dir))
+    return publishing.read_report(build_marts(spark, data_dir))
 
 
 def read_source(
     spark: SparkSession, data_dir: str, statement: str = FACTS_PER_CURRENCY
 ) -> DataFrame:
     """The result of SQL over the published marts; by default, when each market used a currency."""
-    return query_warehouse(build_marts(Warehouse.scratch(spark), data_dir), statement, ["mart"])
+    return query_warehouse(build_marts(spark, data_dir), statement, ["mart"])

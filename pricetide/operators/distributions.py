@@ -117,7 +117,7 @@ def density(counts: DataFrame, points: int = 200) -> DataFrame:
         F.sum(weight), F.sum(weight * value), F.min(value), F.max(value)
     ).first()
     if lowest == highest:
-        return small_frame(spark, [], "point_index int, price_point double, density double")
+        return small_frame(spark, [], "point_index int, point double, density double")
 
     step = (highest - lowest) / (points - 1)
     # Deviations are measured in steps, whose squares can neither overflow nor vanish.
@@ -143,7 +143,7 @@ def density(counts: DataFrame, points: int = 200) -> DataFrame:
         .join(masses, "id", "left")
         .select(
             index.cast("int").alias("point_index"),
-            point.alias("price_point"),
+            point.alias("point"),
             F.when(height >= NEGLIGIBLE_DENSITY, height).otherwise(0.0).alias("density"),
         )
     )

@@ -5,15 +5,14 @@ Each runs its job on a fresh warehouse in the shared scratch folder and reports
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext, suppress
+from contextlib import nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.labels import normalize_currency
 from pricetide.models import marts, publishing
-from pricetide.models.queries import build_marts, load_observations
+from pricetide.models.loading import build_marts, load_observations
 from pricetide.models.staging import Detail
 from pricetide.operators.frames import all_present, union_all
 from pricetide.plans import export, incremental, ingest, refresh, resume
@@ -21,19 +20,10 @@ from pricetide.schemas import FEED_COLUMNS
 from pricetide.sources import csv_records, inputs, landing
 from pricetide.sources.files import escape_glob
 from pricetide.sources.jdbc import Database, embedded_database
-from pricetide.sources.scratch import checkpoint, scratch_folder, scratch_path
+from pricetide.sources.scratch import checkpoint, scratch_path
 from pricetide.sources.warehouse import Warehouse
 
 
-@contextmanager
-def landed_market_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A landing folder that holds the stored extracts as files for the length of the block."""
-    records = inputs.market_file_records(spark, data_dir)
-    with scratch_folder(spark, "landing") as folder:
-        landing.land_files(inputs.market_files(spark, data_dir), records, folder)
-        yield folder
-
-
 def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed columns of all CSV extracts as written; malformed records go to quarantine."""
     files = inputs.market_files(spark, data_dir)
@@ -44,13 +34,13 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed CSV file, and whether it was loaded into its own raw table or rejected."""
-    with landed_market_files(spark, data_dir) as folder:
+    with inputs.landed_market_files(spark, data_dir) as folder:
         return ingest.ingest_csv_folder(Warehouse.scratch(spark), folder)
 
 
 def load_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the one typed table that all landed CSV files are loaded into."""
-    with landed_market_files(spark, data_dir) as folder:
+    with inputs.landed_market_files(spark, data_dir) as folder:
         pattern = f"{escape_glob(folder)}/*.csv"
         table = ingest.load_csv_glob(Warehouse.scratch(spark), pattern, refresh.COMBINED_TABLE)
     return ingest.describe_columns(table)
@@ -59,7 +49,7 @@ def load_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation of a full refresh from the landed feed, extracts and rate responses."""
     payloads = inputs.fx_payloads(spark, data_dir)
-    with landed_market_files(spark, data_dir) as folder:
+    with inputs.landed_market_files(spark, data_dir) as folder:
         landing.land_table(inputs.raw_prices(spark, data_dir), f"{folder}/{refresh.FEED_FILE}")
         return refresh.refresh_warehouse(Warehouse.scratch(spark), folder, payloads)
 
@@ -67,7 +57,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date and market of a star schema that is built from the extracts alone."""
     warehouse, rates = Warehouse.scratch(spark), inputs.fx_rates(spark, data_dir)
-    with landed_market_files(spark, data_dir) as folder:
+    with inputs.landed_market_files(spark, data_dir) as folder:
         refresh.refresh_from_market_files(warehouse, f"{escape_glob(folder)}/*.csv", rates)
     return (
         publishing.read_report(warehouse)
@@ -114,7 +104,7 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date and market of the fact after late and new snapshots are added, and its origin."""
-    warehouse = build_marts(Warehouse.scratch(spark), data_dir)
+    warehouse = build_marts(spark, data_dir)
     added = incremental.backfill_missing_snapshots(
         warehouse, inputs.price_updates(spark, data_dir), inputs.fx_rates(spark, data_dir)
     )
@@ -131,7 +121,7 @@ def backfill_missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprice_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dollar totals per market and currency, before and after the fact is restated at new rates."""
-    warehouse = build_marts(Warehouse.scratch(spark), data_dir)
+    warehouse = build_marts(spark, data_dir)
     before = warehouse.read(publishing.FACT)
     rates = publishing.publish_rates(warehouse, inputs.fx_payloads(spark, data_dir))
     after = incremental.reprice_fact(warehouse, rates)
@@ -162,7 +152,7 @@ def export_marts_to_database(
 
     Without a JDBC ``url`` an embedded database is used, which only a ``local`` session can reach.
     """
-    warehouse = build_marts(Warehouse.scratch(spark), data_dir)
+    warehouse = build_marts(spark, data_dir)
     with nullcontext(Database(url)) if url else embedded_database(spark) as database:
         export.export_marts(warehouse, database)
         return checkpoint(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.parsing import parse_number
-from pricetide.operators.distributions import box_stats
+from pricetide.operators.distributions import box_stats, density
 from pricetide.operators.frames import all_present, small_frame, with_evaluated
 from pricetide.operators.quantiles import exact_quantiles
 from pricetide.schemas import NUMERIC_COLUMNS
@@ -75,6 +75,11 @@ def numeric_profile(spellings: DataFrame, columns: Sequence[str] = NUMERIC_COLUM
     )
 
 
+def price_density(prices: DataFrame) -> DataFrame:
+    """The kernel density curve of one price column's value counts."""
+    return density(prices).withColumnRenamed("point", "price_point")
+
+
 def segment_box_stats(feed: DataFrame) -> DataFrame:
     """Quartiles and whiskers of the local list price per gender label as delivered."""
     by = ["gender_segment"]

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import distributions, sampling
 from pricetide.plans import ingest
-from pricetide.plans.queries import landed_market_files
 from pricetide.profiling import feed, numbers, studies, tables
 from pricetide.profiling.studies import PROFILE_SCHEMA
-from pricetide.sources.inputs import raw_prices
+from pricetide.sources.inputs import landed_market_files, raw_prices
 from pricetide.sources.warehouse import Warehouse
 
 MARKET_TABLES = "market_*"
@@ -71,7 +70,7 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kernel density curve of the raw local list price."""
-    return distributions.density(_list_prices(spark, data_dir))
+    return numbers.price_density(_list_prices(spark, data_dir))
 
 
 def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

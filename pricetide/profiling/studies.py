@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.distributions import density, histogram
+from pricetide.operators.distributions import histogram
 from pricetide.operators.frames import side_by_side
 from pricetide.profiling import feed as profiles
 from pricetide.profiling import numbers
@@ -25,7 +25,7 @@ def explore(feed: DataFrame) -> dict[str, DataFrame]:
         "exploration_profile": partial(numbers.numeric_profile, spellings),
         "category_counts": partial(profiles.category_counts, feed),
         "price_histogram": partial(histogram, list_prices),
-        "price_density": partial(density, list_prices),
+        "price_density": partial(numbers.price_density, list_prices),
         "segment_box_stats": partial(numbers.segment_box_stats, feed),
     }
     return dict(zip(builders, run_together(feed.sparkSession, builders.values())))

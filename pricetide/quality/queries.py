@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.functions.keys import product_key
 from pricetide.functions.labels import GENDERS, normalize_currency
 from pricetide.models import marts, staging
-from pricetide.models.queries import load_observations, load_staged
+from pricetide.models.loading import load_observations, load_staged
 from pricetide.models.rates import normalized_rates
 from pricetide.models.staging import Detail
 from pricetide.operators import checks

@@ -24,20 +24,10 @@ QUERY_MODULES = (
 
 
 def named_queries() -> dict[str, Query]:
-    """The query modules' public functions that need only ``spark`` and ``data_dir``."""
+    """The public functions that the query modules define, by name."""
     return {
         name: member
         for module in QUERY_MODULES
         for name, member in vars(importlib.import_module(module)).items()
-        if inspect.isfunction(member) and member.__module__ == module and _is_query(member)
+        if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }
-
-
-def _is_query(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
-    return (
-        not function.__name__.startswith("_")
-        and required == ["spark", "data_dir"]
-        and signature.return_annotation == "DataFrame"
-    )

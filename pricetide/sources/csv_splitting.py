@@ -1,0 +1,77 @@
+"""Cutting a large plain CSV file into parts, so that many tasks can parse it.
+
+Spark gives a whole file to one task if its fields may hold line breaks, because a task that starts
+in the middle cannot tell whether it stands inside quotes. But that follows from the number of
+quotes before it, and counting those is easy to do in parallel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
+
+from pricetide.operators.frames import small_frame
+from pricetide.sources.csv_files import CsvFile, find_csv_files
+from pricetide.sources.files import escape_glob
+from pricetide.sources.scratch import scratch_folder
+
+LARGE_FILE_BYTES = 256 * 1024 * 1024
+
+
+@contextmanager
+def in_parts(
+    spark: SparkSession, files: Sequence[CsvFile], limit_bytes: int = LARGE_FILE_BYTES
+) -> Iterator[list[CsvFile]]:
+    """The same files for the length of the block, with large plain ones replaced by parts."""
+    with scratch_folder(spark, "parts") as folder:
+        yield [
+            _split(spark, file.parts[0], f"{folder}/{file.name}")
+            if len(file.parts) == 1 and file.size > limit_bytes
+            else file
+            for file in files
+        ]
+
+
+def _split(spark: SparkSession, path: str, target: str) -> CsvFile:
+    """Write one part per input block, moving each cut forward to the end of its record."""
+    line, block, place = F.col("value"), F.col("block"), F.col("place")
+    lines = spark.read.text(escape_glob(path), lineSep="\n").select(
+        line,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    toggles_quoting = F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1
+    blocks = lines.groupBy(block).agg(
+        F.count_if(toggles_quoting), F.min(F.when(toggles_quoting, place))
+    )
+    cuts = _cuts(sorted(blocks.collect()))
+    part_count = cuts[-1][-1] + 1
+
+    header = F.lit(lines.first().value).alias("value")
+    headers = spark.range(1, part_count).select(F.col("id").cast("int").alias("part"), header)
+    plan = small_frame(spark, cuts, "block bigint, closing_place bigint, part int")
+    part = F.when(place <= F.col("closing_place"), F.col("part") - 1).otherwise(F.col("part"))
+    (
+        lines.join(plan, "block")
+        .withColumn("part", part)
+        .unionByName(headers, allowMissingColumns=True)
+        .repartitionById(part_count, "part")
+        .sortWithinPartitions(block.asc_nulls_first(), place)
+        .select(line)
+        .write.text(target, lineSep="\n")
+    )
+    return find_csv_files(spark, escape_glob(target))[0]
+
+
+def _cuts(blocks: Sequence[Row]) -> list[tuple[int, int | None, int]]:
+    """Per block: the line that closes a record of the part before, if any, and the block's part."""
+    cuts, part, in_quotes = [], -1, False
+    for block, toggles, first_toggle in blocks:
+        if toggles or not in_quotes:
+            part += 1
+        cuts.append((block, first_toggle if in_quotes else None, part))
+        in_quotes ^= toggles % 2 == 1
+    return cuts

@@ -18,6 +18,7 @@ class Entry:
     name: str
     path: str
     is_folder: bool
+    size: int
 
 
 def escape_glob(path: str) -> str:
@@ -41,11 +42,11 @@ class Files:
     def list_folder(self, folder: str) -> list[Entry]:
         """The folder's direct children by name; none if it doesn't exist."""
         system, location = self._locate(folder)
-        return _entries(system.listStatus(location)) if system.exists(location) else []
+        return sorted(map(_entry, system.listStatus(location))) if system.exists(location) else []
 
     def glob(self, pattern: str) -> list[Entry]:
         system, location = self._locate(pattern)
-        return _entries(system.globStatus(location) or ())
+        return sorted(map(_entry, system.globStatus(location) or ()))
 
     def make_folder(self, folder: str) -> None:
         system, location = self._locate(folder)
@@ -103,6 +104,6 @@ class Files:
         return location.getFileSystem(self._settings), location
 
 
-def _entries(statuses: Any) -> list[Entry]:
-    found = [(status.getPath().toString(), status.isDirectory()) for status in statuses]
-    return sorted(Entry(path.rpartition("/")[2], path, is_folder) for path, is_folder in found)
+def _entry(status: Any) -> Entry:
+    path = status.getPath().toString()
+    return Entry(path.rpartition("/")[2], path, status.isDirectory(), status.getLen())

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide import schemas
 from pricetide.sources.csv_format import STRICT_READ_OPTIONS
+from pricetide.sources.landing import land_files
+from pricetide.sources.scratch import scratch_folder
 
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +49,14 @@ def market_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.RECORD_SCHEMA).parquet(path)
 
 
+@contextmanager
+def landed_market_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A landing folder that holds the per-market extracts as files, for the length of the block."""
+    with scratch_folder(spark, "landing") as folder:
+        land_files(market_files(spark, data_dir), market_file_records(spark, data_dir), folder)
+        yield folder
+
+
 def filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selections that users made in the dashboard's filters."""
     return spark.read.schema(schemas.REQUEST_SCHEMA).parquet(f"{data_dir}/filter_requests.parquet")

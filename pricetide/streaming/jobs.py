@@ -15,6 +15,7 @@ from pricetide.functions.labels import normalize_currency
 from pricetide.functions.prices import effective_price
 from pricetide.models import staging
 from pricetide.models.rates import join_fx_rates, usd_rate
+from pricetide.models.staging import PRICE_CAP
 from pricetide.operators.frames import all_present
 from pricetide.operators.ranking import dedup_by_priority
 from pricetide.plans.incremental import quarantine_updates
@@ -54,7 +55,9 @@ def land_updates(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return _for_each_batch(updates, warehouse, LANDED_UPDATES, land)
 
 
-def price_trend(updates: DataFrame, warehouse: Warehouse, rates: DataFrame) -> DataStreamWriter:
+def price_trend(
+    updates: DataFrame, warehouse: Warehouse, rates: DataFrame, price_cap: int | None = PRICE_CAP
+) -> DataStreamWriter:
     """Keep the mean dollar price per snapshot date up to date.
 
     A better message takes back what its predecessor added. The sums are exact decimals in local
@@ -64,7 +67,7 @@ def price_trend(updates: DataFrame, warehouse: Warehouse, rates: DataFrame) -> D
     totals, trend = LiveTable(warehouse, "state.trend_totals"), LiveTable(warehouse, PRICE_TREND)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        dated = staging.clean_updates(batch).where(all_present("snapshot_date"))
+        dated = staging.clean_updates(batch, price_cap).where(all_present("snapshot_date"))
         price = effective_price().alias("price")
         offered = dated.select(*OBSERVATION_KEY, *_RANK_COLUMNS, "currency", price)
         with materialized(_best_messages(offered)) as new:
@@ -84,13 +87,15 @@ def price_trend(updates: DataFrame, warehouse: Warehouse, rates: DataFrame) -> D
     return _for_each_batch(updates, warehouse, PRICE_TREND, revise)
 
 
-def current_prices(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def current_prices(
+    updates: DataFrame, warehouse: Warehouse, price_cap: int | None = PRICE_CAP
+) -> DataStreamWriter:
     """Keep each listing's newest observation. A late correction never displaces a newer one."""
     order = [F.desc("snapshot_date"), staging.update_rank().desc()]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = (
-            staging.clean_updates(batch)
+            staging.clean_updates(batch, price_cap)
             .where(all_present(*OBSERVATION_KEY))
             .select(
                 *LISTING_KEY,
@@ -116,13 +121,16 @@ def publish_baselines(warehouse: Warehouse, observations: DataFrame) -> None:
 
 
 def price_drop_alerts(
-    updates: DataFrame, warehouse: Warehouse, ratio: Decimal = ALERT_RATIO
+    updates: DataFrame,
+    warehouse: Warehouse,
+    price_cap: int | None = PRICE_CAP,
+    ratio: Decimal = ALERT_RATIO,
 ) -> DataStreamWriter:
     """Append one alert per message that prices a series at ``ratio`` of its baseline or less."""
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         price = F.col("new_price")
-        priced = staging.clean_updates(batch).select(
+        priced = staging.clean_updates(batch, price_cap).select(
             "update_id",
             *LISTING_KEY,
             normalize_currency("currency").alias("currency_code"),

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricetide.models.queries import load_observations
+from pricetide.models.loading import load_observations
 from pricetide.models.staging import Detail
 from pricetide.sources import inputs
 from pricetide.sources.warehouse import Warehouse

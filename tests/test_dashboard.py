@@ -4,18 +4,17 @@ import pytest
 
 from pricetide.dashboard.filters import facet_filter
 from pricetide.dashboard.page import serve_dashboard
-from pricetide.models.queries import build_marts
+from pricetide.models.loading import build_marts
 from pricetide.operators.frames import small_frame
 from pricetide.profiling import studies
 from pricetide.profiling.queries import lookup_sku
 from pricetide.sources import inputs
-from pricetide.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture(scope="module")
 def marts(spark, awkward_data):
-    return build_marts(Warehouse.scratch(spark), awkward_data)
+    return build_marts(spark, awkward_data)
 
 
 def test_every_table_of_the_page_equals_its_own_query(marts, awkward_data):

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetide.models import publishing
-from pricetide.models.queries import build_marts
+from pricetide.models.loading import build_marts
 from pricetide.operators.components import shared_key_links
 from pricetide.registry import named_queries
-from pricetide.sources.warehouse import Warehouse
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -57,7 +56,7 @@ def test_a_sku_lookup_reaches_the_scan(spark, small_data):
 
 
 def test_filters_on_the_stored_report_prune_partitions_and_products(spark, awkward_data):
-    report = publishing.read_report(build_marts(Warehouse.scratch(spark), awkward_data))
+    report = publishing.read_report(build_marts(spark, awkward_data))
     plan = plan_of(report.where("date_day = '2024-01-08' AND gender = 'KIDS'"))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2024-01-08", plan)
     assert "EqualTo(gender,KIDS)" in plan

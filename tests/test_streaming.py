@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricetide.models.queries import load_observations
+from pricetide.models.loading import load_observations
 from pricetide.models.staging import Detail
 from pricetide.plans.incremental import MALFORMED_UPDATES
 from pricetide.sources import inputs
