@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetide.dashboard.page import DASHBOARD_SCHEMA, serve_dashboard
 from pricetide.models import publishing, staging
+from pricetide.operators.checks import RepeatedKeyError
 from pricetide.plans import export, incremental, ingest, refresh, resume
 from pricetide.profiling import studies
 from pricetide.registry import named_queries
@@ -21,11 +22,15 @@ from pricetide.session import build_session
 from pricetide.sources import inputs
 from pricetide.sources.catalog import query_warehouse
 from pricetide.sources.jdbc import Database
-from pricetide.sources.warehouse import Warehouse
+from pricetide.sources.warehouse import TableNotFound, Warehouse
 from pricetide.streaming import inbox, jobs
 
+log = logging.getLogger("pricetide")
+
+REFUSED = 1
 CHECKS_FAILED = 3
-SHOWN_ROWS = 40
+SHOWN_ROWS = 60
+SHOWN_CHARACTERS = 40
 SCHEMAS = ("raw", "seed", "core", "mart", "audit", "quarantine", "profile", "dashboard", "live")
 STREAM_JOBS = ("land", "trend", "current", "alerts", "health")
 
@@ -62,10 +67,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("pricetide").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     target = Warehouse(spark, options.warehouse) if "warehouse" in options else spark
-    return options.run(target, options) or 0
+    try:
+        return options.run(target, options) or 0
+    except (FileNotFoundError, RepeatedKeyError, TableNotFound) as error:
+        log.error("%s: %s", type(error).__name__, error)
+        return REFUSED
 
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
@@ -216,11 +225,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        _show(rows)
+        rows.show(SHOWN_ROWS, truncate=SHOWN_CHARACTERS)
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=40)
+    _deliver(rows.orderBy(rows.columns), output=None)
 
 
 def _show_all(tables: Mapping[str, DataFrame]) -> None:

@@ -33,15 +33,14 @@ def spelling_groups(feed: DataFrame, label: str) -> DataFrame:
 
     Spellings belong together if a chain of single edits connects them, case and spacing aside.
     """
-    spellings = checkpoint(
-        feed.groupBy(label)
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", fold_text(label))
-    ).where(F.col("folded") != "")
-    links = one_edit_links(spellings.select("folded").distinct(), "folded")
-    members = with_components(spellings, "folded", links)
+    counts = feed.groupBy(label).agg(F.count("*").alias("row_count"))
+    folded = checkpoint(counts.withColumn("folded", fold_text(label))).where(F.col("folded") != "")
+    # Labels may be long, so a digest stands for them in the graph.
+    forms = folded.select("folded").distinct().withColumn("form", F.md5("folded"))
+    spellings = folded.select(label, "row_count", F.md5("folded").alias("form"))
+    members = with_components(spellings, "form", one_edit_links(forms, "form", "folded"))
     groups = members.groupBy("component").agg(
         F.min(F.struct(-F.col("row_count"), label))[label].alias("preferred_label"),
         F.count("*").alias("group_size"),
     )
-    return join_null_safe(members, groups, ["component"]).drop("folded", "component")
+    return join_null_safe(members, groups, ["component"]).drop("form", "component")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.keys import geography_key, product_key, surrogate_key
 from pricetide.functions.prices import discount_ratio
 from pricetide.models.rates import USD_COLUMNS
+from pricetide.operators.joins import as_lookup
 from pricetide.schemas import OBSERVATION_KEY, PRODUCT_ATTRIBUTES
 from pricetide.session import built_once
 
@@ -66,9 +67,9 @@ def fct_daily_prices(staged: DataFrame) -> DataFrame:
 def star_join(fact: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
     """The report table from stored marts: each fact with its product and country.
 
-    Spark broadcasts a dimension while its files are small, and otherwise splits hot keys.
+    The product dimension grows with the feed, so how to join it is left to Spark.
     """
-    joined = fact.join(products, "product_key").join(geography, "geography_key")
+    joined = fact.join(as_lookup(geography), "geography_key").join(products, "product_key")
     return joined.select(*REPORT_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.labels import normalize_currency
 from pricetide.functions.prices import invert_fx_quote
+from pricetide.operators.joins import as_lookup
 from pricetide.session import built_once
 
 BASE_CURRENCY = "USD"
@@ -35,10 +36,9 @@ def join_fx_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``to_usd_rate`` by normalised ``currency``, or null if the lookup lacks it.
 
     Codes that collide after normalising repeat a row, which the uniqueness checks then report.
-    Spark sees from the lookup's file size that it can broadcast it.
     """
     matches = normalize_currency("currency") == F.col("currency_code")
-    return rows.join(normalized_rates(rates), matches, "left").drop("currency_code")
+    return rows.join(as_lookup(normalized_rates(rates)), matches, "left").drop("currency_code")
 
 
 @built_once

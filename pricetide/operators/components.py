@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.joins import join_null_safe
@@ -31,28 +31,42 @@ def shared_key_links(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFra
     return links.where(F.col("left") != F.col("right"))
 
 
-def one_edit_links(texts: DataFrame, text: str) -> DataFrame:
-    """Link distinct non-empty texts that are one inserted, deleted or replaced character apart.
+def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
+    """Link nodes whose texts are one inserted, deleted or replaced character apart.
 
-    No texts are compared. Each is listed once per character with that character removed: texts
-    that then agree at the same position differ by a replacement, and one that equals a whole
-    other text differs by an insertion. Variants travel as 128-bit fingerprints.
-    """
-
-    def fingerprint(value: Column) -> list[Column]:
-        return [F.xxhash64(F.lit(half), value).alias(half) for half in ("_high", "_low")]
+    ``texts`` has one row per node; texts are distinct and not empty. No two are compared. Each is
+    listed once per character with that character removed: texts that then agree at the same
+    position differ by a replacement, and one that equals a whole other text by an insertion.
 
-    whole = F.col(text)
-    # The input is small beside its variants, so its own partitions would be too few.
-    variants = (
-        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        .select(text, F.explode(F.sequence(F.lit(1), F.length(whole))).alias("_position"))
-        .select(text, "_position", *fingerprint(F.overlay(whole, F.lit(""), "_position", 1)))
+    The variants are never spelled out either. A text's 128-bit fingerprint is the XOR of a hash of
+    each character with its position, so those of all its variants follow from running totals, in
+    time proportional to its length.
+    """
+    position = F.col("_position")
+    so_far = Window.partitionBy(node).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    halves = ["_high", "_low"]
+    fingerprints = {}
+    for half in halves:
+        own, moved_up = (F.xxhash64(F.lit(half), at, "_char") for at in (position, position - 1))
+        fingerprints[f"_whole{half}"] = F.bit_xor(own).over(overall)
+        fingerprints[half] = (
+            F.bit_xor(own.bitwiseXOR(moved_up))
+            .over(so_far)
+            .bitwiseXOR(F.bit_xor(moved_up).over(overall))
+            .bitwiseXOR(own)
+        )
+    variants = checkpoint(
+        # The texts are few beside their characters, so their own partitions would be too few.
+        texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, node)
+        .select(node, F.posexplode(F.split(text, "")).alias("_position", "_char"))
+        .withColumns(fingerprints)
+        .drop("_char")
     )
-    replaced = shared_key_links(variants, text, ["_high", "_low", "_position"])
-    wholes = texts.select(whole.alias("left"), *fingerprint(whole))
-    inserted = variants.join(wholes, ["_high", "_low"]).select("left", whole.alias("right"))
-    return replaced.unionByName(inserted)
+    wholes = variants.where(position == 0).select(node, "_whole_high", "_whole_low")
+    inserted = join_null_safe(variants, wholes.toDF("left", *halves), halves)
+    replaced = shared_key_links(variants, node, [*halves, "_position"])
+    return replaced.unionByName(inserted.select("left", F.col(node).alias("right")))
 
 
 def with_components(

@@ -12,6 +12,16 @@ from pricetide.sources.scratch import checkpoint
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
+def as_lookup(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if the size of its files is within the limit.
+
+    A small lookup has few keys, so shuffling the large side by them would be badly skewed. Beyond
+    the limit the join is an ordinary shuffled one.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= limit_bytes else table
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a join side now, measure it, and mark it for broadcast only if it fits the limit.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.operators.frames import small_frame
-from pricetide.operators.joins import broadcast_if_small, join_null_safe
+from pricetide.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from pricetide.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
@@ -97,6 +97,6 @@ def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     for partition, first_slot, size in sorted(spans):
         shifts.append((partition, next_rank - first_slot))
         next_rank += size
-    offsets = small_frame(rows.sparkSession, shifts, "_partition int, _shift bigint")
+    offsets = as_lookup(small_frame(rows.sparkSession, shifts, "_partition int, _shift bigint"))
     position = (F.col("_slot") + F.col("_shift")).cast("int")
     return ordered.join(offsets, "_partition", "left").select(position.alias(rank), *rows.columns)

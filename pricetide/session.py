@@ -25,6 +25,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feed compresses to about ten bytes a row, so a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
+    # Jobs and stream batches repeat the same stages; let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

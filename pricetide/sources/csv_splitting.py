@@ -14,6 +14,7 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.frames import small_frame
+from pricetide.operators.joins import as_lookup
 from pricetide.sources.csv_files import CsvFile, find_csv_files
 from pricetide.sources.files import escape_glob
 from pricetide.sources.scratch import scratch_folder
@@ -55,7 +56,7 @@ def _split(spark: SparkSession, path: str, target: str) -> CsvFile:
     plan = small_frame(spark, cuts, "block bigint, closing_place bigint, part int")
     part = F.when(place <= F.col("closing_place"), F.col("part") - 1).otherwise(F.col("part"))
     (
-        lines.join(plan, "block")
+        lines.join(as_lookup(plan), "block")
         .withColumn("part", part)
         .unionByName(headers, allowMissingColumns=True)
         .repartitionById(part_count, "part")

@@ -70,6 +70,11 @@ def test_files_and_a_seed_become_marts_in_a_database(spark, run, warehouse, land
     assert_same_rows(exported, rows_of(warehouse.read(FACT), "date_day", "price_usd"))
 
 
+def test_a_missing_table_is_reported_without_a_traceback(run, caplog):
+    assert run("dashboard") == cli.REFUSED
+    assert "is not published" in caplog.text
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_named_query_is_shown(small_data, capsys):
     assert cli.main(["query", "category_counts", "--data", small_data]) == 0

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.learning import classifiers, pricing, queries, taxonomy
+from pricetide.learning import classifiers, matching, pricing, queries, taxonomy
 from pricetide.models import marts, staging
 from pricetide.operators.frames import small_frame
 from pricetide.sources.inputs import raw_prices
@@ -57,6 +57,16 @@ def test_spelling_groups_equal_comparing_all_labels(spark, data_dir):
     assert_same_rows(rows_of(queries.subcategory_spelling_groups(spark, data_dir)), expected)
 
 
+def test_spellings_of_any_length_are_compared_whole(spark):
+    text = "".join(random.Random(9).choices("abcdef", k=50_000))
+    labels = [text, text, text[:-1] + "x", text[:40_000] + text[40_001:], text[:-3] + "yyy"]
+    groups = matching.spelling_groups(small_frame(spark, zip(labels), "label string"), "label")
+    assert Counter(rows_of(groups, "preferred_label", "group_size")) == {
+        (text, 3): 3,
+        (labels[-1], 1): 1,
+    }
+
+
 @on_both_tables
 def test_price_levels_equal_the_full_regression(spark, data_dir):
     cells = sql_rows(

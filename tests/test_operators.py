@@ -112,13 +112,11 @@ def test_an_as_of_join_never_looks_ahead(spark):
     assert [rate for _, _, rate in joined] == [None, 1, 1, 2, None]
 
 
-def test_a_side_is_broadcast_only_within_the_limit(spark, configure):
+@pytest.mark.parametrize("mark", [joins.as_lookup, joins.broadcast_if_small])
+def test_a_side_is_broadcast_only_within_the_limit(spark, configure, mark):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    plans = [
-        plan_of(spark.range(10).join(joins.broadcast_if_small(spark.range(100), limit), "id"))
-        for limit in (10_000, 100)
-    ]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
+    joined = [spark.range(10).join(mark(spark.range(100), limit), "id") for limit in (10_000, 100)]
+    assert ["Broadcast" in plan_of(rows) for rows in joined] == [True, False]
 
 
 def test_figures_stand_side_by_side_even_if_one_is_missing(spark):
