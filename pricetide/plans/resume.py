@@ -54,14 +54,17 @@ def resume_refresh(
         @cache
         def staged() -> DataFrame:
             stored = map(warehouse.read, (refresh.FEED_TABLE, publishing.RATES))
-            return cleanup.enter_context(refresh.staged_feed(warehouse, *stored, price_cap))
+            return cleanup.enter_context(refresh.staged_feed(*stored, price_cap))
+
+        def ingest() -> None:
+            publishing.quarantine_feed(warehouse, warehouse.publish(refresh.FEED_TABLE, feed))
 
         def mart(name: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
             return publishing.publish_mart(warehouse, name, model(staged()))
 
         actions = {
             "rates": lambda: publishing.publish_rates(warehouse, payloads),
-            "ingest": lambda: warehouse.publish(refresh.FEED_TABLE, feed),
+            "ingest": ingest,
             "dim_product": lambda: mart(publishing.DIM_PRODUCT, marts.dim_product),
             "dim_geography": lambda: mart(publishing.DIM_GEOGRAPHY, marts.dim_geography),
             "fct_daily_prices": lambda: mart(publishing.FACT, marts.fct_daily_prices),
