@@ -58,6 +58,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "job": {"choices": STREAM_JOBS},
+    "table": {"help": "the table, as schema.table"},
     "statement": {"help": "Spark SQL; the table mart.dim_product is called mart_dim_product"},
     "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -174,6 +175,12 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
         inbox.catch_up(job)
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Rewrite a table in few files, and list the folders that it no longer needs."""
+    warehouse.compact(options.table)
+    print(*warehouse.superseded(options.table), sep="\n")
+
+
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run SQL over the warehouse's tables."""
     _deliver(query_warehouse(warehouse, options.statement, SCHEMAS), options.output)
@@ -208,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "--warehouse", "--url", "--login")
     add("baselines", _baselines, "--warehouse", "--price-cap")
     add("stream", _stream, "job", "--warehouse", "--inbox", "--every", "--price-cap")
+    add("compact", _compact, "table", "--warehouse")
     add("sql", _sql, "statement", "--warehouse", "--output")
     add("query", _query, "name", "--data", "--output")
     return parser

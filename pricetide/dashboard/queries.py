@@ -20,10 +20,16 @@ INVENTORY_CATEGORIES = ("FOOTWEAR", "APPAREL", None)
 INVENTORY_GENDERS = ("WOMEN", "UNISEX", "KIDS")
 
 
-def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_summary(
+    spark: SparkSession,
+    data_dir: str,
+    categories: filters.Selection = None,
+    genders: filters.Selection = None,
+) -> DataFrame:
     """The headline figures and insights from the marts; the chart tables are stored beside them."""
     warehouse = build_marts(spark, data_dir)
-    return warehouse.publish_all(DASHBOARD_SCHEMA, serve_dashboard(warehouse))["dashboard_summary"]
+    page = serve_dashboard(warehouse, categories, genders)
+    return warehouse.publish_all(DASHBOARD_SCHEMA, page)["dashboard_summary"]
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from pricetide.sources.scratch import checkpoint
 # that is no accident: 20 on the G-test is a chance below one in a thousand with five categories.
 MIN_DIVERGENCE = 0.3
 MIN_G_STATISTIC = 20
+# With enough data even typos are no accident, so a word must also make up this share of all words.
+MIN_WORD_SHARE = 1e-4
 # Within a label, a telling word must also reach this share of the most telling one's divergence.
 MIN_SHARE_OF_BEST = 0.6
 
@@ -73,13 +75,17 @@ def _telling_words(usage: DataFrame) -> DataFrame:
         .groupBy("word", "category")
         .agg(F.count_distinct("sku").alias("skus"))
     )
-    skus = F.col("skus")
-    mix = counts.groupBy("category").agg(F.sum(skus).alias("usual"))
-    mix = mix.withColumn("usual", F.col("usual") / counts.agg(F.sum(skus)).scalar())
+    skus, share = F.col("skus"), F.col("share")
+    shares = counts.withColumn("share", skus / counts.agg(F.sum(skus)).scalar())
+    mix = shares.groupBy("category").agg(F.sum(share).alias("usual"))
     divergence = F.sum(skus * F.log(skus / F.col("usual"))) / F.sum(skus) - F.log(F.sum(skus))
-    is_telling = (divergence >= MIN_DIVERGENCE) & (2 * F.sum(skus) * divergence >= MIN_G_STATISTIC)
+    is_telling = (
+        (divergence >= MIN_DIVERGENCE)
+        & (2 * F.sum(skus) * divergence >= MIN_G_STATISTIC)
+        & (F.sum(share) >= MIN_WORD_SHARE)
+    )
     return (
-        join_null_safe(counts, mix, ["category"])
+        join_null_safe(shares, mix, ["category"])
         .groupBy("word")
         .agg(divergence.alias("divergence"), is_telling.alias("is_telling"))
         .where("is_telling")

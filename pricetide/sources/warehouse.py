@@ -102,6 +102,7 @@ class Warehouse:
         return [path for path in self._version_paths(self._folder(name)) if path < current]
 
     def read(self, name: str) -> DataFrame:
+        """A table's current version. The frame stays on it if the table is replaced later."""
         return self.read_version(self.current(name))
 
     def read_version(self, version: Version) -> DataFrame:
@@ -154,10 +155,12 @@ class Warehouse:
         return dict(zip(tables, run_together(self.spark, writes)))
 
     def create_if_missing(self, name: str, schema: StructType, layout: Layout = Layout()) -> None:
+        """Publish an empty table to append to, unless there is one."""
         if not self.exists(name):
             self.commit(Version(self._next_path(name), schema.toNullable(), layout))
 
     def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to the current version, matching columns by name."""
         version = self.current(name)
         version.layout.writer(rows.to(version.schema)).mode("append").save(version.path)
 
@@ -179,6 +182,12 @@ class Warehouse:
         writer = version.layout.writer(rows.to(version.schema))
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(version.path)
 
+    def compact(self, name: str) -> None:
+        """Publish the same rows again in few files, after many small appends."""
+        version = self.current(name)
+        rows = self.read_version(version).hint("rebalance")
+        self.commit(self.draft(name, rows, version.layout, version.batch_id))
+
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[a-z0-9_]+\.[a-z0-9_]+", name):
             raise ValueError(f"{name!r} is not of the form schema.table")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -32,8 +32,10 @@ BASELINES = "live.price_baselines"
 PRICE_DROP_ALERTS = "live.price_drop_alerts"
 FEED_HEALTH = "live.feed_health"
 
-# Collectors deliver market by market, so a batch touches few of the current prices' partitions.
+# Collectors deliver market by market, so a batch touches few partitions of a table of listings.
 MARKET_BUCKETS = 16
+BY_MARKET = Layout(partition_by="market_bucket")
+
 ALERT_RATIO = Decimal("0.8")
 STALE_AFTER_DAYS = 7
 
@@ -105,10 +107,10 @@ def current_prices(
                 "price_local",
                 "sale_price_local",
                 effective_price().alias("effective_price_local"),
-                F.pmod(F.hash("country_code"), F.lit(MARKET_BUCKETS)).alias("market_bucket"),
+                _market_bucket(),
             )
         )
-        warehouse.create_if_missing(CURRENT_PRICES, incoming.schema, Layout("market_bucket"))
+        warehouse.create_if_missing(CURRENT_PRICES, incoming.schema, BY_MARKET)
         upsert_batch(warehouse, CURRENT_PRICES, incoming, LISTING_KEY, order, batch_id)
 
     return _for_each_batch(updates, warehouse, CURRENT_PRICES, upsert)
@@ -117,7 +119,8 @@ def current_prices(
 def publish_baselines(warehouse: Warehouse, observations: DataFrame) -> None:
     """Store each series' last price in the warehouse, which alerts are measured against."""
     renamed = {"snapshot_date": "baseline_date", "effective_price_local": "baseline_price"}
-    warehouse.publish(BASELINES, latest_prices(observations).withColumnsRenamed(renamed))
+    baselines = latest_prices(observations).withColumnsRenamed(renamed)
+    warehouse.publish(BASELINES, baselines.select("*", _market_bucket()), BY_MARKET)
 
 
 def price_drop_alerts(
@@ -137,8 +140,9 @@ def price_drop_alerts(
             "snapshot_date",
             effective_price().alias("new_price"),
         )
+        baselines = warehouse.read_touched(BASELINES, batch.select(_market_bucket()))
         drops = (
-            priced.join(warehouse.read(BASELINES), list(SERIES_KEY))
+            priced.join(baselines, list(SERIES_KEY))
             .where(F.col("snapshot_date") > F.col("baseline_date"))
             .where((price > 0) & (price <= F.col("baseline_price") * F.lit(ratio)))
             .select(*priced.columns, "baseline_date", "baseline_price")
@@ -189,6 +193,10 @@ def _for_each_batch(
     return updates.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
+def _market_bucket() -> Column:
+    return F.pmod(F.hash("country_code"), F.lit(MARKET_BUCKETS)).alias("market_bucket")
+
+
 def _best_messages(rows: DataFrame) -> DataFrame:
     return dedup_by_priority(rows, OBSERVATION_KEY, [staging.update_rank().desc()])
 

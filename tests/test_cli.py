@@ -50,6 +50,7 @@ def test_jobs_build_on_what_earlier_commands_stored(
         ("profile",),
         ("baselines",),
         ("stream", "alerts", "--inbox", tmp_path / "inbox"),
+        ("compact", "live.price_drop_alerts"),
         ("sql", "SELECT * FROM live_price_drop_alerts", "--output", tmp_path / "alerts"),
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricetide.operators.frames import small_frame
@@ -81,6 +82,14 @@ def test_appending_new_keys_twice_adds_them_once(warehouse, days):
     assert rows_of(warehouse.read(TABLE), "key") == [("a",), ("b",)]
 
 
+def test_compacting_keeps_rows_and_stream_position(warehouse, days):
+    warehouse.publish(TABLE, days((MONDAY, "a")), BY_DAY, batch_id=4)
+    warehouse.append(TABLE, days((MONDAY, "b")))
+    warehouse.compact(TABLE)
+    assert rows_of(warehouse.read(TABLE)) == [(MONDAY, "a"), (MONDAY, "b")]
+    assert (len(data_files(warehouse, TABLE)), warehouse.current(TABLE).batch_id) == (1, 4)
+
+
 def test_a_hot_partition_is_clustered_into_several_disjoint_files(warehouse, days, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = days(*[(MONDAY, f"{number * 37 % 400:03d}") for number in range(400)])
@@ -111,6 +120,20 @@ def test_a_database_table_is_replaced_and_read_in_parallel(spark):
         assert rows_of(greatest) == [("ffff",)]
 
 
+def test_rows_that_a_repeated_task_doubled_are_written_anew(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        write(writer, url, table, mode, properties)
+        write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    with embedded_database(spark) as database:
+        database.replace_table("numbers", spark.range(3))
+        assert rows_of(database.read_table(spark, "numbers")) == [(0,), (1,), (2,)]
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     with scratch.scratch_folder(spark, "trial") as folder:
         assert Path(folder).parent == Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
