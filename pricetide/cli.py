@@ -17,10 +17,11 @@ from pricetide.models import publishing, staging
 from pricetide.operators.checks import RepeatedKeyError
 from pricetide.plans import export, incremental, ingest, refresh, resume
 from pricetide.profiling import studies
+from pricetide.profiling.tables import schema_drift, table_inventory
 from pricetide.registry import named_queries
 from pricetide.session import build_session
 from pricetide.sources import inputs
-from pricetide.sources.catalog import query_warehouse
+from pricetide.sources.catalog import publish_view, query_warehouse
 from pricetide.sources.jdbc import Database
 from pricetide.sources.warehouse import TableNotFound, Warehouse
 from pricetide.streaming import inbox, jobs
@@ -41,6 +42,8 @@ OPTIONS = {
     "--payloads": {"required": True, "help": "Parquet table of stored rate responses"},
     "--rates": {"required": True, "help": "CSV file headed currency_code,to_usd_rate"},
     "--feed": {"required": True, "help": "Parquet table of raw feed rows"},
+    "--feed-table": {"default": refresh.FEED_TABLE, "help": "the raw feed (default: %(default)s)"},
+    "--like": {"default": "*", "help": "shell pattern of raw table names (default: all)"},
     "--updates": {"required": True, "help": "Parquet table of update messages"},
     "--run-id": {"required": True, "help": "name of the run; repeat it to continue that run"},
     "--price-cap": {
@@ -92,6 +95,8 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> int:
 
 def _refresh_files(warehouse: Warehouse, options: Namespace) -> int:
     """Rebuild and test the marts from all files that match a pattern."""
+    if not warehouse.files.glob(options.pattern):
+        raise FileNotFoundError(options.pattern)
     publishing.write_fx_seed(warehouse, inputs.fx_seed(warehouse.spark, options.rates))
     rates = publishing.load_fx_seed(warehouse)
     refresh.refresh_from_market_files(warehouse, options.pattern, rates, options.price_cap)
@@ -106,10 +111,18 @@ def _resume(warehouse: Warehouse, options: Namespace) -> int:
     return _report_checks(warehouse, options.strict)
 
 
+def _check(warehouse: Warehouse, options: Namespace) -> int:
+    """Run the data tests on the warehouse as it is, and store their report."""
+    sources = map(warehouse.read, (options.feed_table, publishing.RATES))
+    with refresh.staged_feed(*sources, options.price_cap) as staged:
+        refresh.publish_quality_report(warehouse, staged)
+    return _report_checks(warehouse, options.strict)
+
+
 def _merge(warehouse: Warehouse, options: Namespace) -> None:
     """Merge messages into the stored observations and the product dimension."""
     if not warehouse.exists(incremental.OBSERVATIONS):
-        feed = warehouse.read(refresh.FEED_TABLE)
+        feed = warehouse.read(options.feed_table)
         incremental.store_observations(warehouse, feed, options.price_cap)
     updates = warehouse.spark.read.parquet(options.updates)
     incremental.merge_price_updates(warehouse, updates, options.price_cap)
@@ -137,11 +150,17 @@ def _dashboard(warehouse: Warehouse, options: Namespace) -> None:
 
 def _profile(warehouse: Warehouse, options: Namespace) -> None:
     """Store and show the exploration profile and the acceptance audit of the raw feed."""
-    feed = warehouse.read(refresh.FEED_TABLE)
+    feed = warehouse.read(options.feed_table)
     tables = studies.explore(feed) | studies.audit_acceptance(feed)
     _show_all(warehouse.publish_all(studies.PROFILE_SCHEMA, tables))
 
 
+def _inventory(warehouse: Warehouse, options: Namespace) -> None:
+    """List the raw tables, and the columns that only some of them have."""
+    _show(table_inventory(warehouse, ingest.RAW, options.like))
+    _show(schema_drift(warehouse, ingest.RAW, options.like))
+
+
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Replace the marts in a relational database."""
     login = json.loads(options.login.read_text()) if options.login else {}
@@ -150,7 +169,7 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 def _baselines(warehouse: Warehouse, options: Namespace) -> None:
     """Store the last prices of the raw feed, which the alerts stream compares messages with."""
-    feed = warehouse.read(refresh.FEED_TABLE)
+    feed = warehouse.read(options.feed_table)
     observations = staging.dedup_observations(feed, staging.Detail.PRICES, options.price_cap)
     jobs.publish_baselines(warehouse, observations)
 
@@ -182,7 +201,11 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run SQL over the warehouse's tables."""
+    """Run SQL over the warehouse's tables and the view stage_prices."""
+    sources = options.feed_table, publishing.RATES
+    if all(map(warehouse.exists, sources)):
+        staged = staging.stage_prices(*map(warehouse.read, sources), price_cap=options.price_cap)
+        publish_view(staged, publishing.STAGING_VIEW)
     _deliver(query_warehouse(warehouse, options.statement, SCHEMAS), options.output)
 
 
@@ -203,20 +226,23 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(option, **OPTIONS[option])
 
     rebuilding = ("--warehouse", "--price-cap", "--strict")
+    from_stored_feed = ("--warehouse", "--feed-table", "--price-cap")
     add("ingest", _ingest, "--warehouse", "--landing")
     add("refresh", _refresh, *rebuilding, "--landing", "--payloads")
     add("refresh-files", _refresh_files, *rebuilding, "--pattern", "--rates")
     add("resume", _resume, *rebuilding, "--feed", "--payloads", "--run-id")
-    add("merge", _merge, "--warehouse", "--updates", "--price-cap")
+    add("check", _check, *from_stored_feed, "--strict")
+    add("merge", _merge, *from_stored_feed, "--updates")
     add("backfill", _backfill, "--warehouse", "--updates", "--price-cap")
     add("reprice", _reprice, "--warehouse", "--payloads")
     add("dashboard", _dashboard, "--warehouse", "--category", "--gender")
-    add("profile", _profile, "--warehouse")
+    add("profile", _profile, "--warehouse", "--feed-table")
+    add("inventory", _inventory, "--warehouse", "--like")
     add("export", _export, "--warehouse", "--url", "--login")
-    add("baselines", _baselines, "--warehouse", "--price-cap")
+    add("baselines", _baselines, *from_stored_feed)
     add("stream", _stream, "job", "--warehouse", "--inbox", "--every", "--price-cap")
     add("compact", _compact, "table", "--warehouse")
-    add("sql", _sql, "statement", "--warehouse", "--output")
+    add("sql", _sql, "statement", *from_stored_feed, "--output")
     add("query", _query, "name", "--data", "--output")
     return parser
 

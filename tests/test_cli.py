@@ -47,7 +47,10 @@ def test_jobs_build_on_what_earlier_commands_stored(
         ("backfill", "--updates", updates),
         ("reprice", "--payloads", payloads),
         ("dashboard", "--category", "FOOTWEAR", "--category", "APPAREL"),
+        ("check",),
         ("profile",),
+        ("inventory",),
+        ("sql", "SELECT count(*) FROM stage_prices"),
         ("baselines",),
         ("stream", "alerts", "--inbox", tmp_path / "inbox"),
         ("compact", "live.price_drop_alerts"),
@@ -71,7 +74,8 @@ def test_files_and_a_seed_become_marts_in_a_database(spark, run, warehouse, land
     assert_same_rows(exported, rows_of(warehouse.read(FACT), "date_day", "price_usd"))
 
 
-def test_a_missing_table_is_reported_without_a_traceback(run, caplog):
+def test_missing_inputs_are_refused_without_a_traceback(run, tmp_path, caplog):
+    assert run("refresh-files", "--pattern", tmp_path / "*.cvs", "--rates", "any") == cli.REFUSED
     assert run("dashboard") == cli.REFUSED
     assert "is not published" in caplog.text
 
