@@ -31,23 +31,30 @@ def dedup_by_priority(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def with_repeat_flag(rows: DataFrame, keys: Sequence[Column | str], flag: str) -> DataFrame:
+    """Add ``flag``: true for every row whose key repeats, and for next to no other.
+
+    Only 64-bit hashes of the keys are counted, so a costly step can be kept to few rows cheaply.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    counted = hashed.groupBy("_key_hash").agg((F.count("*") > 1).alias(flag))
+    flagged = join_null_safe(hashed, broadcast_if_small(counted.where(flag)), ["_key_hash"], "left")
+    return flagged.drop("_key_hash").fillna(False, [flag])
+
+
 def losing_rows(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Every row that ``dedup_by_priority`` drops, copies included.
 
-    Few keys repeat, so their hashes are counted first and only their rows are ranked. Losers cannot
-    be thinned out before the shuffle, so a key is salted: its rows first compete within their input
-    partition, and only the winners of those heats meet in one task.
+    Losers cannot be thinned out before the shuffle, so a key is salted: its rows first compete
+    within their input partition, and only the winners of those heats meet in one task.
     """
 
     def is_first(salt: Column) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, salt).orderBy(*order)) == 1
 
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    repeated = hashed.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")
     heat, won_heat = F.col("_heat"), F.col("_won_heat")
     return (
-        join_null_safe(hashed, broadcast_if_small(repeated), ["_key_hash"], "left_semi")
-        .withColumn("_heat", F.spark_partition_id())
+        rows.withColumn("_heat", F.spark_partition_id())
         .withColumn("_won_heat", is_first(heat))
         .withColumn("_won", won_heat & is_first(F.when(~won_heat, heat)))
         .where(~F.col("_won"))

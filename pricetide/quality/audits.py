@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pricetide.functions.calendar import week_start
 from pricetide.functions.keys import geography_key, product_key
 from pricetide.functions.labels import GENDERS, normalize_currency, normalize_gender
+from pricetide.functions.parsing import parse_day
 from pricetide.functions.prices import effective_price
 from pricetide.models import staging
 from pricetide.models.rates import BASE_CURRENCY, normalized_rates
 from pricetide.operators.checks import check_accepted_values, check_relationship, check_unique
 from pricetide.operators.frames import all_present, union_all
 from pricetide.operators.joins import broadcast_if_small, join_null_safe
-from pricetide.operators.ranking import losing_rows, with_lower_median
+from pricetide.operators.ranking import losing_rows, with_lower_median, with_repeat_flag
 from pricetide.schemas import OBSERVATION_KEY, PRODUCT_ATTRIBUTES, REQUIRED_COLUMNS
 from pricetide.sources.scratch import checkpoint
 
@@ -24,12 +25,14 @@ DISCOUNT_TOLERANCE = 1
 
 def dropped_rows(feed: DataFrame, price_cap: int | None = staging.PRICE_CAP) -> DataFrame:
     """Every raw row that staging does not keep, as written, with its ``drop_reason``."""
-    screened = staging.screen_feed(feed, price_cap)
+    typed_key = [parse_day(F.col("snapshot_date")), "country_code", "sku"]
+    screened = staging.screen_feed(with_repeat_flag(feed, typed_key, "repeats"), price_cap)
     rewritten = ("snapshot_date", "gender_segment", "price_local", "sale_price_local")
     originals = {f"raw_{name}": F.col(name) for name in rewritten}
-    typed = staging.project_typed(screened.withColumns(originals), [*originals, "drop_reason"])
-
     reason = F.col("drop_reason")
+    at_risk = screened.where(reason.isNotNull() | F.col("repeats")).withColumns(originals)
+    typed = checkpoint(staging.project_typed(at_risk, [*originals, "drop_reason"]))
+
     order = staging.source_priority([*staging.Detail.FULL.value, *originals])
     duplicates = losing_rows(typed.where(reason.isNull()), OBSERVATION_KEY, order)
     dropped = typed.where(reason.isNotNull()).unionByName(duplicates)
