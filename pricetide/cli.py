@@ -63,7 +63,7 @@ OPTIONS = {
     "job": {"choices": STREAM_JOBS},
     "table": {"help": "the table, as schema.table"},
     "statement": {"help": "Spark SQL; the table mart.dim_product is called mart_dim_product"},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of the queries listed below"},
 }
 
 
@@ -219,11 +219,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default spark-submit's choice")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, run: Callable, *accepted: str) -> None:
+    def add(name: str, run: Callable, *accepted: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in accepted:
             command.add_argument(option, **OPTIONS[option])
+        return command
 
     rebuilding = ("--warehouse", "--price-cap", "--strict")
     from_stored_feed = ("--warehouse", "--feed-table", "--price-cap")
@@ -243,7 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, "job", "--warehouse", "--inbox", "--every", "--price-cap")
     add("compact", _compact, "table", "--warehouse")
     add("sql", _sql, "statement", *from_stored_feed, "--output")
-    add("query", _query, "name", "--data", "--output")
+    query = add("query", _query, "name", "--data", "--output")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name:30} {run.__doc__.splitlines()[0]}" for name, run in named_queries().items()
+    )
     return parser
 
 

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.analytics.history import listing_timeline
@@ -28,6 +28,12 @@ TEST_KEY_DIGITS = ("0", "1", "2")
 
 HORIZON_DAYS = 7
 HOLDOUT_DAYS = 28
+
+# Signals are coarse: recent stock in fifths, and age in steps of three weeks up to eighteen.
+RECENT_SNAPSHOTS = 3
+STOCK_STEPS = 5
+AGE_STEP_DAYS = 21
+LAST_AGE_STEP = 6
 _SIGNALS = ("stock", "age", "category", "sale_above_list")
 
 
@@ -113,8 +119,8 @@ def _listing_signals(feed: DataFrame) -> DataFrame:
     date, price = F.col("snapshot_date"), F.col("price_local")
     timeline = listing_timeline().orderBy("day_number")
     on_sale = F.col("effective_price_local") < price
-    recent_stock = F.avg("stock_share").over(timeline.rowsBetween(-2, 0))
-    first_seen = F.min(date).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    recent_stock = F.avg("stock_share").over(timeline.rowsBetween(1 - RECENT_SNAPSHOTS, 0))
+    age_days = F.datediff(date, F.min(date).over(timeline))
     next_week = timeline.rangeBetween(HORIZON_DAYS, HORIZON_DAYS)
     return (
         staging.deduplicate(clean, tie_breaks)
@@ -124,8 +130,8 @@ def _listing_signals(feed: DataFrame) -> DataFrame:
             *OBSERVATION_KEY,
             (~on_sale).alias("is_full_price"),
             F.bool_or(on_sale).over(next_week).alias("marked_down"),
-            F.floor(recent_stock * 5).alias("stock"),
-            F.least(F.floor(F.datediff(date, first_seen) / 21), F.lit(6)).alias("age"),
+            F.floor(recent_stock * STOCK_STEPS).alias("stock"),
+            F.least(F.floor(age_days / AGE_STEP_DAYS), F.lit(LAST_AGE_STEP)).alias("age"),
             normalize_category("category").alias("category"),
             F.coalesce(F.col("sale_price_local") > price, F.lit(False)).alias("sale_above_list"),
         )

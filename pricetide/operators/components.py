@@ -99,10 +99,14 @@ def with_components(
 
 
 def _merge_chunks(links: DataFrame, seed: int, chunk_links: int) -> DataFrame:
-    """Each node with the roots it came under: at most one per chunk."""
+    """Each node with the roots it came under: at most one per chunk.
+
+    Sorting makes the chunks the same when a task is repeated, so its outputs fit together.
+    """
     luck = [F.xxhash64(F.lit(seed), end).alias(f"{end}_luck") for end in ("left", "right")]
     return (
         links.hint("rebalance", "left")
+        .sortWithinPartitions("left", "right")
         .select("left", "right", *luck)
         .mapInArrow(partial(_find_roots, chunk_links=chunk_links), "node string, root string")
         .groupBy("node")

@@ -92,13 +92,11 @@ def top_k(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
 def rank_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     """All rows, numbered from 1 in a leading column ``rank``, without moving them to one task.
 
-    A range sort orders the partitions; each then continues the count of those before it.
+    A range sort orders the partitions; each then continues the count of those before it. The
+    rows are fixed first, since a recomputed mean may differ in its last bit and change its range.
     """
-    ordered = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_partition": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
-        )
-    )
+    places = {"_partition": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
+    ordered = checkpoint(checkpoint(rows).orderBy(*order).withColumns(places))
     spans = ordered.groupBy("_partition").agg(F.min("_slot"), F.count("*")).collect()
     shifts, next_rank = [], 1
     for partition, first_slot, size in sorted(spans):

@@ -12,9 +12,9 @@ from pricetide.functions.parsing import parse_day
 from pricetide.functions.prices import effective_price
 from pricetide.models import staging
 from pricetide.models.rates import BASE_CURRENCY, normalized_rates
-from pricetide.operators.checks import check_accepted_values, check_relationship, check_unique
+from pricetide.operators.checks import check_accepted_values, check_relationship
 from pricetide.operators.frames import all_present, union_all
-from pricetide.operators.joins import broadcast_if_small, join_null_safe
+from pricetide.operators.joins import broadcast_if_small
 from pricetide.operators.ranking import losing_rows, with_lower_median, with_repeat_flag
 from pricetide.schemas import OBSERVATION_KEY, PRODUCT_ATTRIBUTES, REQUIRED_COLUMNS
 from pricetide.sources.scratch import checkpoint
@@ -61,16 +61,16 @@ def duplicate_keys(clean: DataFrame) -> DataFrame:
 
     Distinct counts multiply the rows they run on, so the few repeated keys are found first.
     """
-    key = ["observation_id"]
-    repeated = check_unique(clean, "observation_id").select(key)
     return (
-        join_null_safe(clean, repeated, key, "left_semi")
-        .groupBy(key)
+        with_repeat_flag(clean, ["observation_id"], "repeats")
+        .where("repeats")
+        .groupBy("observation_id")
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.struct("record_source")).alias("source_count"),
             F.count_distinct(F.struct("price_local", "sale_price_local")).alias("price_variants"),
         )
+        .where(F.col("row_count") > 1)
     )
 
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.operators.frames import small_frame
 from pricetide.operators.joins import as_lookup
 from pricetide.sources.csv_files import CsvFile, find_csv_files
 from pricetide.sources.files import escape_glob
-from pricetide.sources.scratch import scratch_folder
+from pricetide.sources.scratch import materialized, scratch_folder
 
 LARGE_FILE_BYTES = 256 * 1024 * 1024
 
@@ -37,13 +37,21 @@ def in_parts(
 
 
 def _split(spark: SparkSession, path: str, target: str) -> CsvFile:
-    """Write one part per input block, moving each cut forward to the end of its record."""
-    line, block, place = F.col("value"), F.col("block"), F.col("place")
-    lines = spark.read.text(escape_glob(path), lineSep="\n").select(
-        line,
+    numbered = spark.read.text(escape_glob(path), lineSep="\n").select(
+        "value",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
     )
+    # Input blocks depend on the number of executors, which may change between the two passes.
+    with materialized(numbered) as lines:
+        _write_parts(lines, target)
+    return find_csv_files(spark, escape_glob(target))[0]
+
+
+def _write_parts(lines: DataFrame, target: str) -> None:
+    """Write one part per input block, moving each cut forward to the end of its record."""
+    spark = lines.sparkSession
+    line, block, place = F.col("value"), F.col("block"), F.col("place")
     toggles_quoting = F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 1
     blocks = lines.groupBy(block).agg(
         F.count_if(toggles_quoting), F.min(F.when(toggles_quoting, place))
@@ -51,7 +59,7 @@ def _split(spark: SparkSession, path: str, target: str) -> CsvFile:
     cuts = _cuts(sorted(blocks.collect()))
     part_count = cuts[-1][-1] + 1
 
-    header = F.lit(lines.first().value).alias("value")
+    header = F.lit(lines.where(block == 0).orderBy(place).first().value).alias("value")
     headers = spark.range(1, part_count).select(F.col("id").cast("int").alias("part"), header)
     plan = small_frame(spark, cuts, "block bigint, closing_place bigint, part int")
     part = F.when(place <= F.col("closing_place"), F.col("part") - 1).otherwise(F.col("part"))
@@ -64,7 +72,6 @@ def _split(spark: SparkSession, path: str, target: str) -> CsvFile:
         .select(line)
         .write.text(target, lineSep="\n")
     )
-    return find_csv_files(spark, escape_glob(target))[0]
 
 
 def _cuts(blocks: Sequence[Row]) -> list[tuple[int, int | None, int]]:
