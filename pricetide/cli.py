@@ -16,6 +16,7 @@ from pricetide.dashboard.page import DASHBOARD_SCHEMA, serve_dashboard
 from pricetide.models import publishing, staging
 from pricetide.operators.checks import RepeatedKeyError
 from pricetide.plans import export, incremental, ingest, refresh, resume
+from pricetide.plans.analyses import ANALYSES, StoredModels, publish_analysis
 from pricetide.profiling import studies
 from pricetide.profiling.tables import schema_drift, table_inventory
 from pricetide.registry import named_queries
@@ -32,7 +33,6 @@ REFUSED = 1
 CHECKS_FAILED = 3
 SHOWN_ROWS = 60
 SHOWN_CHARACTERS = 40
-SCHEMAS = ("raw", "seed", "core", "mart", "audit", "quarantine", "profile", "dashboard", "live")
 STREAM_JOBS = ("land", "trend", "current", "alerts", "health")
 
 OPTIONS = {
@@ -61,9 +61,10 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "job": {"choices": STREAM_JOBS},
+    "analyses": {"choices": ANALYSES, "nargs": "+", "metavar": "name", "help": "%(choices)s"},
     "table": {"help": "the table, as schema.table"},
     "statement": {"help": "Spark SQL; the table mart.dim_product is called mart_dim_product"},
-    "name": {"choices": named_queries(), "metavar": "name", "help": "one of the queries listed below"},
+    "name": {"choices": named_queries(), "metavar": "name", "help": "one of the queries below"},
 }
 
 
@@ -155,6 +156,12 @@ def _profile(warehouse: Warehouse, options: Namespace) -> None:
     _show_all(warehouse.publish_all(studies.PROFILE_SCHEMA, tables))
 
 
+def _analyse(warehouse: Warehouse, options: Namespace) -> None:
+    """Store and show audits, analytics or models of the warehouse."""
+    models = _stored_models(warehouse, options)
+    _show_all({name: publish_analysis(models, name) for name in options.analyses})
+
+
 def _inventory(warehouse: Warehouse, options: Namespace) -> None:
     """List the raw tables, and the columns that only some of them have."""
     _show(table_inventory(warehouse, ingest.RAW, options.like))
@@ -169,9 +176,7 @@ def _export(warehouse: Warehouse, options: Namespace) -> None:
 
 def _baselines(warehouse: Warehouse, options: Namespace) -> None:
     """Store the last prices of the raw feed, which the alerts stream compares messages with."""
-    feed = warehouse.read(options.feed_table)
-    observations = staging.dedup_observations(feed, staging.Detail.PRICES, options.price_cap)
-    jobs.publish_baselines(warehouse, observations)
+    jobs.publish_baselines(warehouse, _stored_models(warehouse, options).observations())
 
 
 def _stream(warehouse: Warehouse, options: Namespace) -> None:
@@ -202,11 +207,10 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run SQL over the warehouse's tables and the view stage_prices."""
-    sources = options.feed_table, publishing.RATES
-    if all(map(warehouse.exists, sources)):
-        staged = staging.stage_prices(*map(warehouse.read, sources), price_cap=options.price_cap)
+    if warehouse.exists(options.feed_table) and warehouse.exists(publishing.RATES):
+        staged = _stored_models(warehouse, options).staged(staging.Detail.FULL)
         publish_view(staged, publishing.STAGING_VIEW)
-    _deliver(query_warehouse(warehouse, options.statement, SCHEMAS), options.output)
+    _deliver(query_warehouse(warehouse, options.statement), options.output)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -238,6 +242,7 @@ def _parser() -> argparse.ArgumentParser:
     add("reprice", _reprice, "--warehouse", "--payloads")
     add("dashboard", _dashboard, "--warehouse", "--category", "--gender")
     add("profile", _profile, "--warehouse", "--feed-table")
+    add("analyse", _analyse, "analyses", *from_stored_feed)
     add("inventory", _inventory, "--warehouse", "--like")
     add("export", _export, "--warehouse", "--url", "--login")
     add("baselines", _baselines, *from_stored_feed)
@@ -252,6 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stored_models(warehouse: Warehouse, options: Namespace) -> StoredModels:
+    return StoredModels(warehouse, options.feed_table, options.price_cap)
+
+
 def _report_checks(warehouse: Warehouse, strict: bool) -> int:
     failed = warehouse.read(refresh.QUALITY_REPORT).where(F.col("status") == "fail")
     if failed.isEmpty():

@@ -63,6 +63,15 @@ class Detail(Enum):
     FULL = (*PRODUCTS, "observation_id")
 
 
+def with_iso_dates(feed: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite snapshot dates of another spelling, such as 'dd/MM/yyyy', for screening.
+
+    Screening never guesses, because '08/01/2024' means different days in different markets.
+    """
+    rewritten = F.try_to_date("snapshot_date", pattern).cast("string")
+    return feed.withColumn("snapshot_date", F.coalesce(rewritten, "snapshot_date"))
+
+
 def screen_feed(feed: DataFrame, price_cap: int | None = PRICE_CAP) -> DataFrame:
     """Every raw row with its ``typed_date``, typed prices and ``drop_reason``, null if it is kept.
 

@@ -105,4 +105,4 @@ def read_source(
     spark: SparkSession, data_dir: str, statement: str = FACTS_PER_CURRENCY
 ) -> DataFrame:
     """The result of SQL over the published marts; by default, when each market used a currency."""
-    return query_warehouse(build_marts(spark, data_dir), statement, ["mart"])
+    return query_warehouse(build_marts(spark, data_dir), statement)

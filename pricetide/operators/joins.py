@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pricetide.sources.scratch import checkpoint
 
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+# The most that is ever broadcast: as compressed files, or measured as plain text.
+STORED_LIMIT_BYTES = 10 * 1024 * 1024
+TEXT_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def as_lookup(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def as_lookup(table: DataFrame, limit_bytes: int = STORED_LIMIT_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if the size of its files is within the limit.
 
     A small lookup has few keys, so shuffling the large side by them would be badly skewed. Beyond
@@ -22,7 +24,7 @@ def as_lookup(table: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Dat
     return F.broadcast(table) if size <= limit_bytes else table
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = TEXT_LIMIT_BYTES) -> DataFrame:
     """Compute a join side now, measure it, and mark it for broadcast only if it fits the limit.
 
     Spark cannot foresee an aggregate's size and would shuffle the large side before finding out.

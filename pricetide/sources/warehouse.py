@@ -79,6 +79,10 @@ class Warehouse:
     def create_schema(self, schema: str) -> None:
         self.files.make_folder(f"{self.root}/{schema}")
 
+    def schemas(self) -> list[str]:
+        """The schemas by name. Folders that start with an underscore hold the jobs' progress."""
+        return [e.name for e in self.files.list_folder(self.root) if not e.name.startswith("_")]
+
     def tables(self, schema: str) -> list[str]:
         """The published tables of a schema by name, without the schema."""
         folders = self.files.list_folder(f"{self.root}/{schema}")

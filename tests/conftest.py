@@ -7,17 +7,28 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from pricetide.session import build_session
 from pricetide.sources.warehouse import Warehouse
 from tests import awkward_tables
 
+# Every example is a Spark job, so examples are few, large and the same in every run.
+settings.register_profile(
+    "spark",
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    session_settings = {
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.sql.shuffle.partitions": "8",
@@ -29,7 +40,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # The inputs are too small for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session("local[*]", settings)
+    return build_session("local[*]", session_settings)
 
 
 @pytest.fixture

@@ -50,6 +50,7 @@ def test_jobs_build_on_what_earlier_commands_stored(
         ("check",),
         ("profile",),
         ("inventory",),
+        ("analyse", "price_spikes"),
         ("sql", "SELECT count(*) FROM stage_prices"),
         ("baselines",),
         ("stream", "alerts", "--inbox", tmp_path / "inbox"),

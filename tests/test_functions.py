@@ -5,7 +5,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -46,7 +46,6 @@ def test_prices_are_rounded_half_away_from_zero_and_must_fit(spark):
     assert apply(spark, parsing.parse_price, expected) == expected
 
 
-@settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.text("00159.+-eE d\t", max_size=7), min_size=200, max_size=200))
 def test_number_parsers_agree_with_python(spark, texts):
     def number(text):

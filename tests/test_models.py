@@ -1,7 +1,9 @@
 """Staging and the star schema on rows whose results were worked out by hand."""
 
+from datetime import date
+
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from pricetide import schemas
@@ -81,6 +83,13 @@ def test_malformed_rows_are_quarantined_as_written(spark, warehouse):
     assert rows_of(staging.clean_observations(feed), "sku") == [("fine",)]
 
 
+def test_dates_of_a_declared_other_spelling_are_kept(spark):
+    spellings = ["08/01/2024", "2024-01-15", "30/02/2024"]
+    feed = feed_of(spark, *[feed_row(snapshot_date=text) for text in spellings])
+    clean = staging.clean_observations(staging.with_iso_dates(feed, "dd/MM/yyyy"))
+    assert rows_of(clean, "snapshot_date") == [(date(2024, 1, 8),), (date(2024, 1, 15),)]
+
+
 def test_source_columns_are_required_and_others_ignored(feed):
     with pytest.raises(ValueError, match="record_source"):
         staging.clean_observations(feed.drop("record_source"))
@@ -98,7 +107,6 @@ contested_rows = st.builds(
 )
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(contested_rows, min_size=12, max_size=30))
 def test_deduplication_ignores_order_copies_and_level_of_detail(spark, rows):
     winners = staging.dedup_observations(feed_of(spark, *rows))

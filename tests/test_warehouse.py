@@ -102,7 +102,7 @@ def test_a_hot_partition_is_clustered_into_several_disjoint_files(warehouse, day
 def test_sql_sees_the_current_version(warehouse, days):
     for key in ("old", "new"):
         warehouse.publish(TABLE, days((MONDAY, key)))
-        answer = query_warehouse(warehouse, "SELECT key FROM mart_days", ["mart"])
+        answer = query_warehouse(warehouse, "SELECT key FROM mart_days")
         assert rows_of(answer) == [(key,)]
 
 
