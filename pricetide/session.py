@@ -23,13 +23,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The feed compresses to about ten bytes a row, so a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     # Jobs and stream batches repeat the same stages; let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a call site for every expression doubles the time it takes to build a plan.
+    # Recording a call site for every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,7 +38,10 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
+    """Start or reuse a session. Without ``master``, spark-submit decides where it runs.
+
+    ``settings`` win over ``SESSION_DEFAULTS``, and those over the cluster's own configuration.
+    """
     builder = SparkSession.builder.appName("pricetide")
     if master:
         builder = builder.master(master)
@@ -57,7 +61,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the column expressions that a function builds, per Spark context and arguments.
 
-    Staging's expressions take some two thousand calls into the JVM to build, which every job and
+    Staging's expressions take about a thousand calls into the JVM to build, which every job and
     every stream batch would otherwise repeat. They hold no data.
     """
     remembered = cache(lambda context, *arguments: build(*arguments))

@@ -37,8 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        # The inputs are too small for the JVM's optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     }
     return build_session("local[*]", session_settings)
 
