@@ -18,12 +18,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
-# With column pruning, Spark would overlook records that have too few or too many fields.
 READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
     "nullValue": NULL_SPELLING,
+    # With column pruning, Spark would overlook records that have too few or too many fields.
     "columnPruning": "false",
+    # A record with more fields than this fails the job instead of counting as malformed.
+    "maxColumns": "250000",
 }
 STRICT_READ_OPTIONS = {**READ_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
 
