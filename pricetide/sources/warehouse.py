@@ -77,6 +77,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def create_schema(self, schema: str) -> None:
+        """Create a schema if it is missing."""
         self.files.make_folder(f"{self.root}/{schema}")
 
     def schemas(self) -> list[str]:
@@ -110,6 +111,7 @@ class Warehouse:
         return self.read_version(self.current(name))
 
     def read_version(self, version: Version) -> DataFrame:
+        """The rows of one version, published or not."""
         return self._load(version, [version.path])
 
     def read_touched(self, name: str, changes: DataFrame) -> DataFrame:

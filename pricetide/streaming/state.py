@@ -62,6 +62,7 @@ class Journal:
         return join_null_safe(before, rows.select(*keys), keys, "left_semi")
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows, after ``earlier`` has looked them up."""
         self._warehouse.append(self._name, _stamped(rows, batch_id))
 
 
