@@ -124,7 +124,7 @@ def _find_roots(batches: Iterable[pa.RecordBatch], chunk_links: int) -> Iterator
         by_luck = np.argsort(luck)
         nodes = ends.dictionary.take(by_luck)
         left, right = np.split(np.argsort(by_luck)[codes], 2)
-        roots = _smallest_connected(len(nodes), left, right)
+        roots = smallest_connected(len(nodes), left, right)
         yield pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])
 
 
@@ -140,7 +140,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pending
 
 
-def _smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of the numbers below ``count``, the smallest one connected to it."""
     parent = np.arange(count)
     while left.size:

@@ -89,12 +89,16 @@ class Files:
         return json.loads(self.first_line(path))
 
     def write_marker(self, path: str, content: dict[str, Any]) -> None:
-        """Create a one-line JSON file that appears whole or not at all."""
+        """Create a one-line JSON file."""
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         unfinished = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp"
         system, location = self._locate(unfinished)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)

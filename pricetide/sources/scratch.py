@@ -61,5 +61,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     readers skip the columns that it doesn't need.
     """
     with scratch_folder(rows.sparkSession, "table") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+        yield stored(rows, f"{folder}/rows")
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new table, by default in the shared folder, and read them from there."""
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(escape_glob(path))
