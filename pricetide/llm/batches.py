@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+# What a row counts for beyond its text, since tasks also keep arrays per row.
+_ROW_BYTES = 512
 
 
 def cut(
@@ -29,7 +31,7 @@ def slices(
 ) -> Iterator[pa.RecordBatch]:
     """The batches in slices of bounded ``text``, which bounds a task's working arrays."""
     for batch in batches:
-        yield from cut(batch, pc.binary_length(batch["text"]).to_numpy(), max_bytes)
+        yield from cut(batch, pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES, max_bytes)
 
 
 def map_texts(

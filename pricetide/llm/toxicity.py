@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pricetide.llm import corpus
 from pricetide.llm.arrays import SortedKeys, flat, list_array, mix, owners, run_starts, sigmoid
 from pricetide.llm.batches import map_texts, slices
+from pricetide.llm.frequencies import most_frequent
 from pricetide.llm.labels import with_sampled_labels
 from pricetide.llm.words import plain_words
 from pricetide.sources.scratch import checkpoint, materialized
@@ -53,7 +54,7 @@ class Training:
     l2: float = 0.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """The weights that belong to adjusted gradient sums ``z`` and squared gradient sums ``n``."""
+        """The weights for adjusted gradient sums ``z`` and squared gradient sums ``n``."""
         beyond_threshold = z - np.clip(z, -self.l1, self.l1)
         return -beyond_threshold / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
@@ -120,23 +121,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _admitted_features(sample: DataFrame, training: Training) -> SortedKeys:
-    frequent = (
-        sample.where(F.col("label") == 1)
-        .select("text")
-        .mapInArrow(_count_features, "feature long, n long")
-        .groupBy("feature")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= training.min_toxic_docs)
-        .orderBy(F.desc("n"), "feature")
-        .limit(training.max_coordinates)
-    )
-    return SortedKeys(np.sort(frequent.toArrow()["feature"].to_numpy()).astype(np.uint64))
+    toxic = sample.where(F.col("label") == 1).select("text")
+    counts = toxic.mapInArrow(_count_features, "value long, n long")
+    frequent = most_frequent(counts, training.min_toxic_docs, training.max_coordinates)
+    return SortedKeys(np.sort(frequent.to_numpy()).astype(np.uint64))
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         features, counts = np.unique(_once_per_text(_features(rows["text"]))[1], return_counts=True)
-        yield pa.record_batch({"feature": features, "n": counts})
+        yield pa.record_batch({"value": features, "n": counts})
 
 
 def _train_shard(
