@@ -1,15 +1,11 @@
 """Predicting a product's category and a listing's next markdown.
 
-Both use naive Bayes over tokens: it trains in one pass over any amount of data, and its model is
-no larger than the bounded vocabulary times the classes.
+Both use naive Bayes over tokens: it trains in one pass over any amount of data, and its model is a
+table of counts, so the vocabulary has no limit.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +14,11 @@ from pricetide.functions.labels import normalize_category, words
 from pricetide.functions.parsing import parse_number
 from pricetide.models import staging
 from pricetide.operators.frames import all_present, with_evaluated
+from pricetide.operators.joins import broadcast_if_small, join_null_safe
+from pricetide.operators.naive_bayes import label_scores
 from pricetide.schemas import OBSERVATION_KEY
 from pricetide.sources.scratch import checkpoint
 
-SMOOTHING = 0.1
-
 # Products whose key starts with one of these, three in sixteen, are held out for testing.
 TEST_KEY_DIGITS = ("0", "1", "2")
 
@@ -48,24 +44,18 @@ def predict_category(products: DataFrame) -> DataFrame:
         .when(F.substring("product_key", 1, 1).isin(*TEST_KEY_DIGITS), "test")
         .otherwise("train")
     )
-    # The empty token keeps the vocabulary from being empty when no product has any text.
-    tokens = F.array_append(words(F.concat_ws(" ", "product_name", "subcategory")), "")
+    tokens = words(F.concat_ws(" ", "product_name", "subcategory"))
     examples = checkpoint(
         products.where(all_present("sku")).select(
             "sku", known.alias("known_category"), role.alias("data_role"), tokens.alias("tokens")
         )
     )
-    train = examples.where(F.col("data_role") == "train")
-    if train.isEmpty():
-        predicted = examples.withColumn("predicted_category", F.lit(None).cast("string"))
-    else:
-        indexer = StringIndexer(inputCol="known_category", outputCol="label").fit(train)
-        model = _token_classifier().fit(indexer.transform(train).withColumn("weight", F.lit(1)))
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=indexer.labels
-        )
-        predicted = naming.transform(model.transform(examples))
-    return predicted.select("sku", "known_category", "data_role", "predicted_category")
+    train = examples.where(F.col("data_role") == "train").select(
+        "tokens", F.col("known_category").alias("label"), F.lit(1).alias("weight")
+    )
+    best = F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted_category")
+    verdicts = label_scores(train, examples).groupBy("tokens").agg(best)
+    return join_null_safe(examples, verdicts, ["tokens"], "left").drop("tokens")
 
 
 def markdown_propensity(feed: DataFrame) -> DataFrame:
@@ -92,16 +82,13 @@ def markdown_propensity(feed: DataFrame) -> DataFrame:
         # Without both outcomes there is nothing to tell apart; this is Laplace's rule.
         probability = F.lit((seen.get(1, 0) + 1) / (sum(seen.values()) + 2))
     else:
-        recent = _token_classifier().fit(train).transform(recent)
-        probability = vector_to_array(F.col("probability"))[1]
+        log_odds = F.sum((2 * F.col("label") - 1) * F.col("score")).alias("log_odds")
+        odds = label_scores(train, recent).groupBy("tokens").agg(log_odds)
+        recent = join_null_safe(recent, broadcast_if_small(odds), ["tokens"])
+        probability = 1 / (1 + F.exp(-F.col("log_odds")))
     return recent.select(*OBSERVATION_KEY, outcome, probability.alias("markdown_probability"))
 
 
-def _token_classifier() -> Pipeline:
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features")
-    return Pipeline(stages=[vectorizer, NaiveBayes(smoothing=SMOOTHING, weightCol="weight")])
-
-
 def _listing_signals(feed: DataFrame) -> DataFrame:
     """Each priced observation with its outcome, and with signals that look only backwards.
 

@@ -9,6 +9,7 @@ from pricetide.functions.labels import fold_text
 from pricetide.operators.components import one_edit_links, shared_key_links, with_components
 from pricetide.operators.frames import all_present
 from pricetide.operators.joins import join_null_safe
+from pricetide.operators.ranking import top_k
 from pricetide.sources.scratch import checkpoint
 
 
@@ -28,6 +29,25 @@ def product_families(observations: DataFrame) -> DataFrame:
     return join_null_safe(members, families, ["component"]).drop("component")
 
 
+def top_families(families: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` families with the highest dollar price, each with the SKU that reaches it.
+
+    ``products`` has each SKU's ``product_name`` and ``price_max``. Ties go to the smaller SKU.
+    """
+    price = F.col("price_max")
+    dearest = F.min(F.struct(price.isNull(), -price, "sku", "product_name"))
+    peaks = (
+        families.join(products, "sku")
+        .groupBy("family_sku", "family_size")
+        .agg(
+            dearest["sku"].alias("top_sku"),
+            dearest["product_name"].alias("product_name"),
+            F.max(price).alias("max_price_usd"),
+        )
+    )
+    return top_k(peaks, [F.desc_nulls_last("max_price_usd"), "family_sku"], k, "price_rank")
+
+
 def spelling_groups(feed: DataFrame, label: str) -> DataFrame:
     """Each spelling of a label with the most frequent spelling and the size of its group.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide.dashboard.totals import product_totals
 from pricetide.learning import classifiers, matching, pricing, taxonomy
-from pricetide.models.marts import dim_product
 from pricetide.models.loading import load_observations, load_report, load_staged
+from pricetide.models.marts import dim_product
 from pricetide.models.staging import Detail
 from pricetide.sources.inputs import raw_prices
 
@@ -16,6 +17,12 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.product_families(load_observations(spark, data_dir, Detail.NAMES))
 
 
+def top_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten families with the highest dollar price, so that a renamed model is ranked once."""
+    products = product_totals(load_staged(spark, data_dir, Detail.PRODUCTS))
+    return matching.top_families(product_families(spark, data_dir), products)
+
+
 def subcategory_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subcategory label with its preferred spelling."""
     return matching.spelling_groups(raw_prices(spark, data_dir), "subcategory")
@@ -26,6 +33,12 @@ def subcategory_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.subcategory_taxonomy(raw_prices(spark, data_dir))
 
 
+def product_type_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's mean dollar price per learnt product type, across languages."""
+    staged = load_staged(spark, data_dir, Detail.PRODUCTS)
+    return taxonomy.product_type_prices(staged, subcategory_taxonomy(spark, data_dir))
+
+
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for every product, so that those without one can appear in the charts."""
     products = dim_product(load_observations(spark, data_dir, Detail.PRODUCTS))

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.labels import normalize_category, words
@@ -24,8 +24,6 @@ from pricetide.sources.scratch import checkpoint
 # that is no accident: 20 on the G-test is a chance below one in a thousand with five categories.
 MIN_DIVERGENCE = 0.3
 MIN_G_STATISTIC = 20
-# With enough data even typos are no accident, so a word must also make up this share of all words.
-MIN_WORD_SHARE = 1e-4
 # Within a label, a telling word must also reach this share of the most telling one's divergence.
 MIN_SHARE_OF_BEST = 0.6
 
@@ -35,12 +33,15 @@ MIN_SHARED_SKUS = 0.3
 UNTYPED = "other"
 
 
-def subcategory_taxonomy(feed: DataFrame) -> DataFrame:
+def subcategory_taxonomy(feed: DataFrame, min_word_share: float = 1e-4) -> DataFrame:
     """Each subcategory label as written, with its ``product_type``.
 
     ``sku_count`` and ``row_count`` tell how much the label is used. ``agreement`` is the share of
     its SKUs that are of that type; a low one marks a label that says too little. Where no label of
     a SKU has a telling word, its type is "other" followed by its category.
+
+    With enough data even typos are no accident, so a telling word must also make up
+    ``min_word_share`` of all words. Labels with rarer words are still typed, through their SKUs.
     """
     usage = checkpoint(
         feed.where(all_present("subcategory"))
@@ -48,7 +49,7 @@ def subcategory_taxonomy(feed: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .withColumns({"category": normalize_category("category"), "words": words("subcategory")})
     )
-    phrases = checkpoint(_phrases_per_sku(usage.where(all_present("sku"))))
+    phrases = checkpoint(_phrases_per_sku(usage.where(all_present("sku")), min_word_share))
     votes = join_null_safe(phrases, _phrase_types(phrases), ["phrase"])
     sku_types = _majority(votes.groupBy("sku", "product_type").count(), "sku")
 
@@ -67,7 +68,44 @@ def subcategory_taxonomy(feed: DataFrame) -> DataFrame:
     )
 
 
-def _telling_words(usage: DataFrame) -> DataFrame:
+def product_type_prices(staged: DataFrame, taxonomy: DataFrame, max_types: int = 50) -> DataFrame:
+    """Each product type's mean dollar price per country, and its ratio to that of all countries.
+
+    The comparison has at most ``max_types`` types: the least used are pooled as "other". A row's
+    ``subcategories`` lists its labels, so it grows with them.
+    """
+    taxonomy = checkpoint(taxonomy)
+    usage = taxonomy.groupBy("product_type").agg(F.sum("row_count").alias("rows"))
+    widest = usage.orderBy(F.desc("rows"), "product_type").limit(max_types - 1).collect()
+    kind = F.col("product_type")
+    pooled = F.when(kind.isin([row.product_type for row in widest]), kind).otherwise(UNTYPED)
+
+    price, keys = "effective_price_usd", ("country_code", "subcategory")
+    per_label = (
+        staged.where(all_present(*keys))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("rows"), F.count(price).alias("priced"), F.sum(price).alias("sum"))
+    )
+    sums = [F.sum(name).alias(name) for name in ("rows", "priced", "sum")]
+    everywhere = Window.partitionBy(kind)
+    mean = F.try_divide("sum", "priced")
+    overall = F.try_divide(F.sum("sum").over(everywhere), F.sum("priced").over(everywhere))
+    return (
+        join_null_safe(per_label, taxonomy, ["subcategory"], "left")
+        .groupBy(pooled.alias("product_type"), "country_code")
+        .agg(F.sort_array(F.collect_list("subcategory")).alias("subcategories"), *sums)
+        .select(
+            kind,
+            "country_code",
+            "subcategories",
+            F.col("rows").alias("row_count"),
+            mean.alias("avg_price_usd"),
+            F.try_divide(mean, overall).alias("price_ratio"),
+        )
+    )
+
+
+def _telling_words(usage: DataFrame, min_share: float) -> DataFrame:
     """Each telling ``word`` with the Kullback-Leibler ``divergence`` of its categories."""
     counts = checkpoint(
         usage.where(all_present("category"))
@@ -82,7 +120,7 @@ def _telling_words(usage: DataFrame) -> DataFrame:
     is_telling = (
         (divergence >= MIN_DIVERGENCE)
         & (2 * F.sum(skus) * divergence >= MIN_G_STATISTIC)
-        & (F.sum(share) >= MIN_WORD_SHARE)
+        & (F.sum(share) >= min_share)
     )
     return (
         join_null_safe(shares, mix, ["category"])
@@ -93,7 +131,7 @@ def _telling_words(usage: DataFrame) -> DataFrame:
     )
 
 
-def _phrases_per_sku(usage: DataFrame) -> DataFrame:
+def _phrases_per_sku(usage: DataFrame, min_word_share: float) -> DataFrame:
     """The distinct (``sku``, ``phrase``) pairs."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "word", "divergence")))
     bar = MIN_SHARE_OF_BEST * F.max("divergence")
@@ -101,7 +139,7 @@ def _phrases_per_sku(usage: DataFrame) -> DataFrame:
     label_words = usage.select("words").distinct()
     label_words = label_words.select("words", F.posexplode("words").alias("place", "word"))
     phrases = (
-        join_null_safe(label_words, _telling_words(usage), ["word"])
+        join_null_safe(label_words, _telling_words(usage, min_word_share), ["word"])
         .groupBy("words")
         .agg(phrase.alias("phrase"))
     )

@@ -10,26 +10,26 @@ from pyspark.sql import functions as F
 from pricetide.operators.quantiles import with_positions
 from pricetide.session import runs_on_executors
 
-# Cuts fall between cells. A cell is at most this wide on the log scale, and holds at most this
-# share of its group's distinct values; in a group with few values, each is its own cell.
-CELL_WIDTH = 0.004
-CELL_SHARE = 1 / 1024
 
-
-def cluster_on_log_scale(counts: DataFrame, by: str, k: int) -> DataFrame:
+def cluster_on_log_scale(
+    counts: DataFrame, by: str, k: int, cell_width: float = 0.004, cell_share: float = 1 / 1024
+) -> DataFrame:
     """Split each group's positive values into ``k`` ranges with the least squared log distance.
 
     Takes value counts. Returns ``by``, ``cluster`` (from 1, lowest first), the ``lowest`` and
     ``highest`` value and their geometric mean ``centre``. A group with fewer distinct values gets
     one cluster for each. Spark condenses a group to some thousands of cells, and dynamic
     programming finds the best cuts among them, so there is no seed and no local optimum.
+
+    A cell is at most ``cell_width`` wide on the log scale, and holds at most ``cell_share`` of its
+    group's distinct values; in a group with few values, each is its own cell.
     """
     value, weight = F.col("value"), F.col("_rows")
     distinct = counts.select(by, value, F.col("weight").alias("_rows"), F.lit(1).alias("weight"))
     share_below = (F.col("first") - 1) / F.col("value_count")
     cells = (
         with_positions(distinct, [by])
-        .groupBy(by, F.floor(F.log(value) / CELL_WIDTH), F.floor(share_below / CELL_SHARE))
+        .groupBy(by, F.floor(F.log(value) / cell_width), F.floor(share_below / cell_share))
         .agg(
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),

@@ -73,25 +73,27 @@ def histogram(counts: DataFrame, bins: int | None = None) -> DataFrame:
         schema = "bin_index int, bin_start double, bin_end double, value_count bigint"
         return small_frame(spark, [], schema)
 
-    span = stats.highest - stats.lowest
+    # Halving is exact, and keeps differences of huge values finite.
+    lowest = stats.lowest / 2
+    span = stats.highest / 2 - lowest
     if span == 0:
         bins = 1
     elif bins is None:
-        bins = automatic_bin_count(stats.value_count, span, stats.q3 - stats.q1)
+        bins = automatic_bin_count(stats.value_count, span, stats.q3 / 2 - stats.q1 / 2)
     width = span / bins
 
-    steps = F.floor(F.try_divide(F.col("value") - stats.lowest, F.lit(width)))
+    steps = F.floor(F.try_divide(F.col("value") / 2 - lowest, F.lit(width)))
     filled = counts.groupBy(F.least(steps, F.lit(bins - 1)).alias("id")).agg(
         F.sum("weight").alias("value_count")
     )
     index = F.col("id")
-    end = F.when(index == bins - 1, stats.highest).otherwise(stats.lowest + (index + 1) * width)
+    end = F.when(index == bins - 1, stats.highest).otherwise(2 * (lowest + (index + 1) * width))
     return (
         spark.range(bins)
         .join(filled, "id", "left")
         .select(
             index.cast("int").alias("bin_index"),
-            (stats.lowest + index * width).alias("bin_start"),
+            (2 * (lowest + index * width)).alias("bin_start"),
             end.alias("bin_end"),
             F.zeroifnull("value_count").alias("value_count"),
         )
@@ -100,7 +102,7 @@ def histogram(counts: DataFrame, bins: int | None = None) -> DataFrame:
 
 def automatic_bin_count(count: int, span: float, quartile_span: float) -> int:
     """The Freedman-Diaconis count, at least Sturges' and at most twice the square-root rule's."""
-    by_spread = span * math.cbrt(count) / (2 * quartile_span) if quartile_span else math.inf
+    by_spread = span / quartile_span * math.cbrt(count) / 2 if quartile_span else math.inf
     return math.ceil(max(math.log2(count) + 1, min(2 * math.sqrt(count), by_spread)))
 
 

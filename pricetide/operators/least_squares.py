@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pricetide.operators.frames import small_frame
 from pricetide.sources.scratch import checkpoint
 
-# Up to this many unknowns the normal matrix takes at most 8 MB and is solved directly.
-DIRECT_LIMIT = 1_000
 _TOLERANCE = 1e-12
+# Directions this much weaker than the strongest of their block are rounding noise.
+_NOISE = 1e-10
 
 
 def term(unknown: Column, factor: float = 1.0) -> Column:
@@ -21,12 +21,13 @@ def term(unknown: Column, factor: float = 1.0) -> Column:
     return F.struct(unknown.alias("unknown"), F.lit(factor).alias("factor"))
 
 
-def fit_effects(equations: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+def fit_effects(equations: DataFrame, block_size: int = 64) -> DataFrame:
     """The ``effect`` of each ``unknown`` that best satisfies the equations.
 
     An equation says that its few ``terms`` add up to ``target``, and has a positive ``weight``.
-    Spark reduces any number of them to the normal equations. Beyond ``direct_limit`` unknowns that
-    matrix stays distributed, and conjugate gradients hold only vectors of effects.
+    Spark reduces any number of them to the normal equations, which stay distributed. They are
+    solved by block conjugate gradients: each pass over them advances ``block_size`` directions, so
+    n unknowns take about n / ``block_size`` passes. Only vectors of effects are collected.
     """
     spark = equations.sparkSession
     factor, weight = F.col("factor"), F.col("weight")
@@ -46,37 +47,43 @@ def fit_effects(equations: DataFrame, direct_limit: int = DIRECT_LIMIT) -> DataF
     scale = np.array([row.entry**-0.5 for row in diagonal])
     target = np.array([row.target for row in diagonal]) * scale
 
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        values = zip(place, (vector * scale).tolist())
+    def multiply(block: np.ndarray) -> np.ndarray:
+        rows = zip(place, (block * scale[:, None]).tolist())
         sums = (
-            normal.join(small_frame(spark, values, "partner string, value double"), "partner")
-            .groupBy("unknown")
+            normal.join(small_frame(spark, rows, "partner string, values array<double>"), "partner")
+            .select("unknown", "entry", F.posexplode("values").alias("column", "value"))
+            .groupBy("unknown", "column")
             .agg(F.sum(F.col("entry") * F.col("value")))
         )
-        return np.array([total for _, total in sorted(sums.collect())]) * scale
+        unknowns, columns, totals = sums.toArrow().to_pydict().values()
+        product = np.zeros_like(block)
+        product[[place[unknown] for unknown in unknowns], columns] = totals
+        return product * scale[:, None]
 
-    if len(place) <= direct_limit:
-        matrix = np.zeros((len(place), len(place)))
-        for row in normal.collect():
-            matrix[place[row.unknown], place[row.partner]] = row.entry
-        solution = np.linalg.lstsq(matrix * np.outer(scale, scale), target, rcond=_TOLERANCE)[0]
-    else:
-        solution = _conjugate_gradients(multiply, target)
+    solution = _block_conjugate_gradients(multiply, target, block_size) if target.any() else target
     effects = zip(place, (solution * scale).tolist())
     return small_frame(spark, effects, "unknown string, effect double")
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+def _block_conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, block_size: int
 ) -> np.ndarray:
-    solution, residual, direction = np.zeros_like(target), target, target
+    """Solve along with random systems of the same matrix, whose directions all serve the target.
+
+    Their right sides are images under the matrix, so they are solvable even if it is singular.
+    """
+    size = np.linalg.norm(target)
+    others = multiply(np.random.default_rng(0).standard_normal((len(target), block_size)))
+    residuals = np.column_stack([target / size, others / np.linalg.norm(others, axis=0)])
+    solution, directions = np.zeros_like(target), residuals
     for _ in range(10 * len(target)):
-        error = residual @ residual
-        if error <= _TOLERANCE**2 * (target @ target):
-            return solution
-        image = multiply(direction)
-        step = error / (direction @ image)
-        solution = solution + step * direction
-        residual = residual - step * image
-        direction = residual + (residual @ residual) / error * direction
+        basis, strengths, _ = np.linalg.svd(directions, full_matrices=False)
+        basis = basis[:, strengths > _NOISE * strengths[0]]
+        images = multiply(basis)
+        inverse = np.linalg.pinv(basis.T @ images, _TOLERANCE, hermitian=True)
+        steps = inverse @ (basis.T @ residuals)
+        solution, residuals = solution + basis @ steps[:, 0], residuals - images @ steps
+        if np.linalg.norm(residuals[:, 0]) <= _TOLERANCE:
+            return solution * size
+        directions = residuals - basis @ (inverse @ (images.T @ residuals))
     raise ArithmeticError("the least-squares fit did not converge")

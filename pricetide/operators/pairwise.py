@@ -2,24 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.session import runs_on_executors
-
-_SUMS = {
-    "shared_count": "bigint",
-    "shared_items": "bigint",
-    "gap_sum": "double",
-    "weight": "double",
-    "weighted_gap_sum": "double",
-}
-
 
 def pairwise_gaps(values: DataFrame) -> DataFrame:
     """Sum the differences between members over the (item, occasion) combinations they share.
@@ -31,65 +16,29 @@ def pairwise_gaps(values: DataFrame) -> DataFrame:
     - ``gap_sum``, the sum of a's value minus b's;
     - ``weight`` and ``weighted_gap_sum``, in which a combination with m members counts 1/m.
 
-    A self-join would emit m * m rows per combination. Here rows are shuffled once, by item, and
-    each batch yields its part of all sums as a few matrix products.
+    Rows are shuffled once, by item. A combination's pairs are formed from its own members alone and
+    summed where they arise, so they are never shuffled, and absent members cost nothing.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
-    return (
-        values.select("item", "occasion", "member", "value")
-        .repartition("item")
-        .sortWithinPartitions("item")
-        .mapInArrow(_sum_batches, f"member_a string, member_b string, {schema}")
-        .groupBy("member_a", "member_b")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
+    members, gap = F.col("members"), F.col("a.value") - F.col("b.value")
+    per_item = (
+        values.repartition("item")
+        .groupBy("item", "occasion")
+        .agg(F.sort_array(F.collect_list(F.struct("member", "value"))).alias("members"))
+        .select("item", members, F.posexplode(members).alias("place", "b"))
+        .select(
+            "item",
+            "b",
+            (1 / F.size(members)).alias("share"),
+            F.explode(F.slice(members, 1, "place")).alias("a"),
+        )
+        .groupBy("item", F.col("a.member").alias("member_a"), F.col("b.member").alias("member_b"))
+        .agg(
+            F.count("*").alias("shared_count"),
+            F.lit(1).alias("shared_items"),
+            F.sum(gap).alias("gap_sum"),
+            F.sum("share").alias("weight"),
+            F.sum(gap * F.col("share")).alias("weighted_gap_sum"),
+        )
     )
-
-
-@runs_on_executors
-def _sum_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each batch but its last item, which may continue in the next one."""
-    unfinished = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*unfinished, batch])
-        last_item_start = pc.index(rows["item"], rows["item"][-1]).as_py()
-        if last_item_start:
-            yield _sum_items(rows.slice(0, last_item_start))
-        unfinished = rows.slice(last_item_start).to_batches()
-    if unfinished:
-        yield _sum_items(pa.Table.from_batches(unfinished))
-
-
-def _sum_items(rows: pa.Table) -> pa.RecordBatch:
-    members, member = _numbered(rows["member"])
-    occasions, occasion = _numbered(rows["occasion"])
-    _, item = _numbered(rows["item"])
-    combinations, combination = np.unique(item * len(occasions) + occasion, return_inverse=True)
-
-    present = np.zeros((len(combinations), len(members)))
-    present[combination, member] = 1
-    value = np.zeros_like(present)
-    value[combination, member] = rows["value"].to_numpy()
-    share = present / present.sum(axis=1, keepdims=True)
-
-    item_starts = np.flatnonzero(np.diff(combinations // len(occasions))) + 1
-    shared_items = np.zeros((len(members), len(members)), np.int64)
-    for block in np.split(present, item_starts):
-        shared_items += block.T @ block > 0
-
-    own_sum, weighted_own_sum = value.T @ present, value.T @ share
-    sums = {
-        "shared_count": (present.T @ present).astype(np.int64),
-        "shared_items": shared_items,
-        "gap_sum": own_sum - own_sum.T,
-        "weight": present.T @ share,
-        "weighted_gap_sum": weighted_own_sum - weighted_own_sum.T,
-    }
-    a, b = np.nonzero(np.triu(shared_items, 1))
-    pairs = {"member_a": members.take(a), "member_b": members.take(b)}
-    return pa.record_batch(pairs | {name: sums[name][a, b] for name in _SUMS})
-
-
-def _numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """A column's sorted distinct values, and each row's place among them."""
-    distinct = pc.unique(column).sort()
-    return distinct, pc.index_in(column, distinct).to_numpy().astype(np.int64)
+    sums = [F.sum(name).alias(name) for name in per_item.columns[3:]]
+    return per_item.groupBy("member_a", "member_b").agg(*sums)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.learning import classifiers, matching, pricing, queries, taxonomy
 from pricetide.models import marts, staging
 from pricetide.operators.frames import small_frame
+from pricetide.operators.naive_bayes import label_scores
 from pricetide.sources.inputs import raw_prices
 from tests.brute_force import connected_groups, fold, least_squared_distance, within_one_edit
 from tests.support import assert_same_rows, feed_of, feed_row, rows_of, sql_rows
@@ -232,3 +233,65 @@ def test_learnt_types_agree_with_the_product_names_that_they_never_saw(spark, me
         medium_data,
     )
     assert np.mean([types[label] == noun for label, noun in pairs if noun in nouns]) >= 0.9
+
+
+def test_a_rare_word_decides_among_hundreds_of_thousands(spark):
+    common = F.concat(F.lit("w"), (F.col("id") % 270_000).cast("string"))
+    train = spark.range(540_000).select(F.array(common), F.col("id") % 2).toDF("tokens", "label")
+    train = train.union(small_frame(spark, [(["rare"], 1), (["odd"], 0)], train.schema))
+    cases = small_frame(spark, [(["rare", "new"],), (["odd"],)], "tokens array<string>")
+    scores = rows_of(label_scores(train.withColumn("weight", F.lit(1)), cases))
+    (_, _, odd_0), (_, _, odd_1), (_, _, rare_0), (_, _, rare_1) = scores
+    assert rare_1 - rare_0 == pytest.approx(math.log(11)) == odd_0 - odd_1
+
+
+@on_both_tables
+def test_top_families_are_ranked_by_their_dearest_sku(spark, data_dir):
+    peaks = sql_rows(
+        "SELECT sku, product_name, max(effective_price_usd) FROM ${price_report} GROUP BY ALL",
+        data_dir,
+    )
+    family = {sku: tuple(rest) for sku, *rest in rows_of(queries.product_families(spark, data_dir))}
+    members = [(*family[peak[0]], *peak) for peak in peaks if peak[0] is not None]
+    best = {}
+    for member in sorted(members, key=lambda row: (row[4] is None, -(row[4] or 0), row[0], row[2])):
+        best.setdefault(member[0], (len(best) + 1, *member))
+    assert_same_rows(rows_of(queries.top_families(spark, data_dir)), list(best.values())[:10])
+
+
+def test_product_types_are_pooled_and_priced_against_all_countries(spark):
+    types = [("Boots", "boots", 3), ("Stiefel", "boots", 1), ("Cap", "caps", 1), ("", "hats", 1)]
+    rows = [("US", "Boots", 10.0), ("US", "Boots", None), ("DE", "Stiefel", 20.0)]
+    rows += [("DE", "Boots", 30.0), ("US", "Cap", None), ("US", "", None), (None, "Cap", 5.0)]
+    staged = "country_code string, subcategory string, effective_price_usd double"
+    priced = taxonomy.product_type_prices(
+        small_frame(spark, rows, staged),
+        small_frame(spark, types, "subcategory string, product_type string, row_count long"),
+        max_types=2,
+    )
+    assert rows_of(priced) == [
+        ("boots", "DE", ["Boots", "Stiefel"], 2, 25.0, 1.25),
+        ("boots", "US", ["Boots"], 2, 10.0, 0.5),
+        ("other", "US", ["", "Cap"], 2, None, None),
+    ]
+
+
+def test_product_types_unite_a_skus_labels_and_explain_prices(spark, medium_data):
+    found = queries.product_type_prices(spark, medium_data).collect()
+    type_of = {label: row.product_type for row in found for label in row.subcategories}
+    rows = sql_rows(
+        """SELECT sku, subcategory, category, effective_price_usd FROM ${stage_prices}
+        WHERE country_code IS NOT NULL AND subcategory IS NOT NULL""",
+        medium_data,
+    )
+    labels, by_type, by_category = defaultdict(set), defaultdict(list), defaultdict(list)
+    for sku, label, category, price in rows:
+        labels[sku].add(label)
+        if (price or 0) > 0:
+            by_type[type_of[label]].append(math.log(price))
+            by_category[category].append(math.log(price))
+    labels.pop(None, None)
+    pairs = {pair for own in labels.values() for pair in itertools.combinations(sorted(own), 2)}
+    assert np.mean([type_of[one] == type_of[other] for one, other in pairs]) >= 0.8
+    left, baseline = (sum(np.var(v) * len(v) for v in by.values()) for by in (by_type, by_category))
+    assert left <= 0.8 * baseline

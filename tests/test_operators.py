@@ -142,8 +142,7 @@ def test_components_follow_chains_of_any_length(spark, chunk_links):
     assert set(map(frozenset, groups.values())) == connected_groups(nodes, links)
 
 
-def test_pairwise_gaps_equal_a_loop_over_all_pairs(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def test_pairwise_gaps_equal_a_loop_over_all_pairs(spark):
     chance = random.Random(5)
     cells = itertools.product("abcdefghijkl", range(3), ["US", "DE", "us", "É"])
     values = {cell: chance.random() for cell in cells if chance.random() < 0.6}
@@ -164,13 +163,13 @@ def test_pairwise_gaps_equal_a_loop_over_all_pairs(spark, configure):
     assert_same_rows(rows_of(pairwise_gaps(frame)), expected)
 
 
-@pytest.mark.parametrize("direct_limit", [0, 100], ids=["iterative", "direct"])
-def test_fitted_values_equal_numpys_although_effects_are_not_unique(spark, direct_limit):
+@pytest.mark.parametrize("block_size", [1, 64])
+def test_fitted_values_equal_numpys_although_effects_are_not_unique(spark, block_size):
     rows = [("a", "x", 1.0, 5), ("a", "y", 2.0, 1), ("b", "x", 4.0, 900), ("b", "y", 3.0, 2)]
     rows += [("c", "z", 7.0, 1)]
     equations = small_frame(spark, rows, "one string, two string, target double, weight int")
     terms = F.array(term(F.col("one")), term(F.col("two")))
-    effects = dict(rows_of(fit_effects(equations.withColumn("terms", terms), direct_limit)))
+    effects = dict(rows_of(fit_effects(equations.withColumn("terms", terms), block_size)))
 
     design = np.array([[name in row[:2] for name in effects] for row in rows], float)
     root, target = np.sqrt([row[3] for row in rows]), np.array([row[2] for row in rows])
@@ -178,6 +177,22 @@ def test_fitted_values_equal_numpys_although_effects_are_not_unique(spark, direc
     np.testing.assert_allclose(design @ list(effects.values()), design @ best)
 
 
+def test_one_solver_fits_far_more_unknowns_than_a_block_holds(spark):
+    chance = random.Random(3)
+    truth = {f"{side}{number}": chance.gauss() for side in "ab" for number in range(600)}
+    pairs = [(f"a{chance.randrange(600)}", f"b{chance.randrange(600)}") for _ in range(6_000)]
+    rows = [(a, b, truth[a] + truth[b], chance.randint(1, 50)) for a, b in pairs]
+    equations = small_frame(spark, rows, "one string, two string, target double, weight int")
+    terms = F.array(term(F.col("one")), term(F.col("two")))
+    effects = dict(rows_of(fit_effects(equations.withColumn("terms", terms))))
+    assert max(abs(effects[a] + effects[b] - target) for a, b, target, _ in rows) < 1e-9
+
+
+def test_a_histogram_may_span_all_doubles(spark):
+    bins = distributions.histogram(counts_of(spark, only=[-1e308, 0, 0, 0, 1e308]), 2)
+    assert rows_of(bins) == [(0, -1e308, 0.0, 1), (1, 0.0, 1e308, 4)]
+
+
 def test_clusters_are_the_best_possible(spark):
     chance = np.random.default_rng(6)
     groups = {
