@@ -36,6 +36,12 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+
+
 def column_named(name: str) -> Column:
     """A column by its exact name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -6,7 +6,7 @@ WITH files AS (
         count(is_well_formed) AS record_count,
         count(*) FILTER (NOT is_well_formed) AS malformed_count
     FROM ${csv_headers} AS headers
-    LEFT JOIN ${csv_fields} USING (file_name)
+    LEFT JOIN ${landed_fields} USING (file_name)
     GROUP BY ALL
 )
 SELECT

@@ -5,7 +5,9 @@ Each runs its job on a fresh warehouse in the shared scratch folder and reports
 
 from __future__ import annotations
 
-from contextlib import nullcontext, suppress
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,15 @@ from pyspark.sql import functions as F
 from pricetide.functions.labels import normalize_currency
 from pricetide.models import marts, publishing
 from pricetide.models.loading import build_marts, load_observations
-from pricetide.models.staging import Detail
-from pricetide.operators.frames import all_present, union_all
-from pricetide.plans import export, incremental, ingest, refresh, resume
+from pricetide.models.staging import Detail, stage_prices
+from pricetide.operators.frames import all_present, small_frame, union_all
+from pricetide.plans import export, incremental, ingest, refresh, resume, rolling
 from pricetide.schemas import FEED_COLUMNS
 from pricetide.sources import csv_records, inputs, landing
+from pricetide.sources.csv_format import is_one_record
 from pricetide.sources.files import escape_glob
 from pricetide.sources.jdbc import Database, embedded_database
-from pricetide.sources.scratch import checkpoint, scratch_path
+from pricetide.sources.scratch import checkpoint, scratch_folder
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -35,14 +38,14 @@ def read_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed CSV file, and whether it was loaded into its own raw table or rejected."""
     with inputs.landed_market_files(spark, data_dir) as folder:
-        return ingest.ingest_csv_folder(Warehouse.scratch(spark), folder)
+        return ingest.ingest_csv_folder(Warehouse.scratch(spark), folder).drop("reason")
 
 
 def load_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the one typed table that all landed CSV files are loaded into."""
-    with inputs.landed_market_files(spark, data_dir) as folder:
-        pattern = f"{escape_glob(folder)}/*.csv"
-        table = ingest.load_csv_glob(Warehouse.scratch(spark), pattern, refresh.COMBINED_TABLE)
+    warehouse = Warehouse.scratch(spark)
+    with _landed_for_combining(warehouse, data_dir) as pattern:
+        table = ingest.load_csv_glob(warehouse, pattern, refresh.COMBINED_TABLE)
     return ingest.describe_columns(table)
 
 
@@ -57,8 +60,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date and market of a star schema that is built from the extracts alone."""
     warehouse, rates = Warehouse.scratch(spark), inputs.fx_rates(spark, data_dir)
-    with inputs.landed_market_files(spark, data_dir) as folder:
-        refresh.refresh_from_market_files(warehouse, f"{escape_glob(folder)}/*.csv", rates)
+    with _landed_for_combining(warehouse, data_dir) as pattern:
+        refresh.refresh_from_market_files(warehouse, pattern, rates)
     return (
         publishing.read_report(warehouse)
         .groupBy("date_day", "country_code")
@@ -70,6 +73,38 @@ def refresh_from_market_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """The report table after the stored star schema has taken in all updates, batch by batch."""
+    warehouse, rates = Warehouse.scratch(spark), inputs.fx_rates(spark, data_dir)
+    updates = inputs.price_updates(spark, data_dir)
+    rolling.start(warehouse, inputs.raw_prices(spark, data_dir), rates)
+    for number in range(batches):
+        batch = updates.where(F.pmod("update_id", batches) == number)
+        rolling.apply_updates(warehouse, batch, rates)
+    rolling.check(warehouse, rates)
+    return publishing.read_report(warehouse)
+
+
+def publish_named_warehouse(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
+    """Staging and the marts as another session finds them by name, before and after the updates.
+
+    Without a ``schema`` a new one is named, so that no existing table is replaced.
+    """
+    schema = schema or f"prices_{uuid.uuid4().hex}"
+    warehouse, rates = Warehouse.scratch(spark), inputs.fx_rates(spark, data_dir)
+    feed = inputs.raw_prices(spark, data_dir).select(*FEED_COLUMNS)
+    extended = feed.unionByName(inputs.price_updates(spark, data_dir).select(*FEED_COLUMNS))
+    editions = []
+    for edition, rows in enumerate((feed, extended), 1):
+        refresh.publish_named(warehouse, stage_prices(rows, rates), schema)
+        seen = _read_by_name(spark.newSession(), schema)
+        four_rows = small_frame(spark, seen.collect(), seen.schema)
+        editions.append(four_rows.select(F.lit(edition).alias("edition"), "*"))
+    return union_all(editions)
+
+
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: a refresh is stopped inside the fact task, restarted and completed."""
 
@@ -77,7 +112,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         if task == "fct_daily_prices":
             raise InterruptedError(task)
 
-    root = scratch_path(spark, "warehouse")
+    root = Warehouse.scratch(spark).root
     sources = inputs.raw_prices(spark, data_dir), inputs.fx_payloads(spark, data_dir)
     with suppress(InterruptedError):
         resume.resume_refresh(Warehouse(spark, root), *sources, "drill", stop_in_fact_task)
@@ -166,3 +201,36 @@ def export_marts_to_database(
                 F.max(F.length("product_name")).alias("longest_name"),
             )
         )
+
+
+@contextmanager
+def _landed_for_combining(warehouse: Warehouse, data_dir: str) -> Iterator[str]:
+    """The pattern of the landed extracts, for a load that skips bad records and keeps the others.
+
+    In a file, a stored record with broken quoting could take good neighbours with it. So it is not
+    landed, but joins the load's own quarantine afterwards, as it is.
+    """
+    spark, is_whole = warehouse.spark, is_one_record(F.col("record_text"))
+    files = inputs.market_files(spark, data_dir)
+    records = inputs.market_file_records(spark, data_dir)
+    with scratch_folder(spark, "landing") as folder:
+        landing.land_files(files, records.where(is_whole), folder)
+        yield f"{escape_glob(folder)}/*.csv"
+    extracts = files.where(csv_records.is_csv_name(F.col("file_name")))
+    broken = records.where(~is_whole).join(extracts, "file_name", "left_semi").drop("record_id")
+    warehouse.create_if_missing(ingest.MALFORMED_RECORDS, broken.schema)
+    warehouse.append(ingest.MALFORMED_RECORDS, broken)
+
+
+def _read_by_name(reader: SparkSession, schema: str) -> DataFrame:
+    def describe(name: str) -> DataFrame:
+        rows, entry = reader.table(f"{schema}.{name}"), reader.catalog.getTable(f"{schema}.{name}")
+        return refresh.measure_relation(rows).select(
+            F.lit(name).alias("relation_name"),
+            F.lit("view" if entry.tableType == "VIEW" else "table").alias("relation_kind"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            "*",
+        )
+
+    names = [publishing.STAGING_VIEW, *(table.partition(".")[2] for table in refresh.MARTS)]
+    return union_all(map(describe, names))

@@ -14,5 +14,5 @@ SELECT
     if(data_type IS NULL, NULL, count(fields[list_position(cells.names, column_name)]))
         AS non_null_count
 FROM cells
-LEFT JOIN ${csv_fields} USING (file_name)
+LEFT JOIN ${landed_fields} USING (file_name)
 GROUP BY column_name, table_name, data_type

@@ -5,32 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark reads quoted empty text as null unless null is spelled otherwise. This spelling is made of
-# Unicode noncharacters, which are set aside for such internal use.
-NULL_SPELLING = "\ufdd0null\ufdd0"
+# Unicode's white space, which is stripped from around a header line.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
+    map(chr, range(0x2000, 0x200B))
+)
 
+# Spark's own reader and writer serve only the typed rate seed. They are kept from reading quoted
+# empty text as null and from dropping NUL by Unicode noncharacters, which are meant for such use.
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    # By default this is NUL, which would then be dropped from quoted fields.
     "charToEscapeQuoteEscaping": "\ufdd1",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
-READ_OPTIONS = {
+STRICT_READ_OPTIONS = {
     **_DIALECT,
     "multiLine": "true",
-    "nullValue": NULL_SPELLING,
+    "nullValue": "\ufdd0null\ufdd0",
     # With column pruning, Spark would overlook records that have too few or too many fields.
     "columnPruning": "false",
-    # A record with more fields than this fails the job instead of counting as malformed.
-    "maxColumns": "250000",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
 }
-STRICT_READ_OPTIONS = {**READ_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
 
 # Possessive quantifiers keep matching linear and off the stack for fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"|[^",\r\n]*+)'
+_ANY_FIELD = rf'(?:{_OPENED}"|(?!"))[^,]*+'
 
 
 def is_one_record(text: Column) -> Column:
@@ -38,11 +41,15 @@ def is_one_record(text: Column) -> Column:
     return text.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quote open. Only a field's first sign opens."""
+    return line.contains('"') & line.rlike(rf"^(?:{_ANY_FIELD},)*+{_OPENED}\z")
+
+
 def split_record(text: Column) -> Column:
     """A record's fields with their quotes still on; null if the text is not one record."""
-    has_no_quoting = ~(text.contains('"') | text.contains("\n") | text.contains("\r"))
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(has_no_quoting, F.split(text, ",")).when(is_one_record(text), quoted_fields)
+    return F.when(~_has_quoting(text), F.split(text, ",")).when(is_one_record(text), quoted_fields)
 
 
 def unquote(field: Column) -> Column:
@@ -52,6 +59,12 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), unescaped).when(field != "", field)
 
 
-def quote(text: Column) -> Column:
-    """Any text as a single quoted field."""
-    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+def as_field(value: Column) -> Column:
+    """The field that stands for a text or null, quoted only where it must be."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = (value == "") | value.contains(",") | _has_quoting(value)
+    return F.when(needs_quotes, quoted).otherwise(F.coalesce(value, F.lit("")))
+
+
+def _has_quoting(text: Column) -> Column:
+    return text.contains('"') | text.contains("\n") | text.contains("\r")

@@ -75,15 +75,24 @@ class Files:
             system, location = self._locate(folder)
             system.delete(location, True)
 
+    def make_passing_folder(self, folder: str) -> None:
+        """Create a new folder that is removed again when the application ends."""
+        self.claim(folder)
+        self.make_folder(folder)
+        system, location = self._locate(folder)
+        system.deleteOnExit(location)
+
+    def uri_of(self, path: str) -> str:
+        return self._path_class(path).toUri().toString()
+
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file without its line end; empty for an empty file."""
+        """What a UTF-8 file holds before its first line feed."""
         system, location = self._locate(path)
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))
+        scanner = self._jvm.java.util.Scanner(system.open(location), "UTF-8")
         try:
-            return reader.readLine() or ""
+            return scanner.findWithinHorizon("[^\n]*", 0) or ""
         finally:
-            reader.close()
+            scanner.close()
 
     def read_marker(self, path: str) -> dict[str, Any]:
         return json.loads(self.first_line(path))

@@ -35,6 +35,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pricetide-{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder that is removed again when the application ends."""
+    folder = scratch_path(spark, purpose)
+    Files(spark).make_passing_folder(folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder in the shared folder that is removed again at the end of the block."""
@@ -65,8 +72,8 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new table, by default in the shared folder, and read them from there."""
+    """Write ``rows`` as a new table, by default in a ``session_folder``, and read them from there."""
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
+    path = path or f"{session_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -2,24 +2,27 @@
 
 Spark's plain overwrite deletes a table before it writes the new one, so a failed job leaves
 nothing to read. Here the new contents go to a fresh folder, ``<root>/<schema>/<table>/v<number>``,
-and become the table when a marker file is put beside them. Each table has one writer at a time.
+and become the table when a marker file is put beside them. A version that changes only some
+partitions names the folders of the others in its marker. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.operators.joins import join_null_safe
+from pricetide.operators.frames import input_bytes
 from pricetide.session import run_together
 from pricetide.sources import csv_format
 from pricetide.sources.files import Files, escape_glob
-from pricetide.sources.scratch import scratch_path
+from pricetide.sources.scratch import session_folder
 
 MARKER = "_published.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -31,18 +34,31 @@ class TableNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table lies on disk. ``partition_by`` names a date or integer column."""
+    """How a table lies on disk. ``partition_by`` names a date or integer column.
+
+    Files are sorted by ``cluster_by``, which starts with a hexadecimal hash. As that is uniform, a
+    partition is cut into even ranges of it without sampling the rows: one per ``range_bytes`` of
+    the input. ``buckets`` is the number of partitions of a table whose keys are hashed.
+    """
 
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     file_format: str = "parquet"
+    range_bytes: int = 1024**3
+    buckets: int | None = None
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """Arrange ``rows`` into few, evenly sized files. A large partition is split over tasks."""
         partitions = [self.partition_by] if self.partition_by else []
         if self.cluster_by:
-            order = [*partitions, *self.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            spark = rows.sparkSession
+            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            ranges = min(math.ceil(input_bytes(rows) / self.range_bytes), most)
+            tasks = max(ranges, spark.sparkContext.defaultParallelism)
+            prefix = F.conv(F.substring(self.cluster_by[0], 1, 6), 16, 10).cast("long")
+            task = F.pmod(F.hash(F.lit(0), *partitions) + F.floor(prefix * ranges / 16**6), tasks)
+            rows = rows.repartitionById(tasks, task.cast("int"))
+            rows = rows.sortWithinPartitions(*partitions, *self.cluster_by)
         elif partitions:
             rows = rows.hint("rebalance", *partitions)
         options = csv_format.WRITE_OPTIONS if self.file_format == "csv" else {}
@@ -55,12 +71,16 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One written state of a table. ``batch_id`` is the last stream batch that it reflects."""
+    """One written state of a table. ``batch_id`` is the last stream batch that it reflects.
+
+    ``inherited`` lists the partition folders of earlier versions that belong to it.
+    """
 
     path: str
     schema: StructType
     layout: Layout
     batch_id: int = -1
+    inherited: Sequence[str] = ()
 
 
 class Warehouse:
@@ -73,8 +93,8 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared scratch folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        """An empty warehouse in the cluster's shared scratch folder, until the application ends."""
+        return cls(spark, session_folder(spark, "warehouse"))
 
     def create_schema(self, schema: str) -> None:
         """Create a schema if it is missing."""
@@ -99,12 +119,15 @@ class Warehouse:
             raise TableNotFound(f"{name} is not published under {self.root}")
         marker = self.files.read_marker(f"{path}/{MARKER}")
         schema = StructType.fromJson(marker["schema"])
-        return Version(path, schema, Layout(**marker["layout"]), marker["batch_id"])
+        layout = Layout(**marker["layout"])
+        return Version(path, schema, layout, marker["batch_id"], marker.get("inherited", ()))
 
     def superseded(self, name: str) -> list[str]:
-        """The folders older than the current version, for a retention job to expire."""
-        current = self.current(name).path
-        return [path for path in self._version_paths(self._folder(name)) if path < current]
+        """The older folders that the current version doesn't need, for a retention job."""
+        current = self.current(name)
+        needed = tuple(partition.partition("/")[0] for partition in current.inherited)
+        older = [path for path in self._version_paths(self._folder(name)) if path < current.path]
+        return [path for path in older if not path.endswith(needed)]
 
     def read(self, name: str) -> DataFrame:
         """A table's current version. The frame stays on it if the table is replaced later."""
@@ -112,7 +135,8 @@ class Warehouse:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one version, published or not."""
-        return self._load(version, [version.path])
+        paths = self._partition_paths(version) if version.inherited else [version.path]
+        return self._load(version, paths)
 
     def read_touched(self, name: str, changes: DataFrame) -> DataFrame:
         """Only the partitions that ``changes`` fall into; the others are not even listed."""
@@ -122,8 +146,8 @@ class Warehouse:
             f"{column}={NULL_PARTITION if value is None else value}"
             for (value,) in changes.select(column).distinct().collect()
         }
-        stored = self.files.list_folder(version.path)
-        return self._load(version, [folder.path for folder in stored if folder.name in touched])
+        stored = self._partition_paths(version)
+        return self._load(version, [path for path in stored if path.rpartition("/")[2] in touched])
 
     def draft(
         self, name: str, rows: DataFrame, layout: Layout = Layout(), batch_id: int = -1
@@ -144,6 +168,7 @@ class Warehouse:
             "schema": version.schema.jsonValue(),
             "layout": asdict(version.layout),
             "batch_id": version.batch_id,
+            "inherited": version.inherited,
         }
         self.files.write_marker(f"{version.path}/{MARKER}", marker)
 
@@ -173,20 +198,20 @@ class Warehouse:
     def append_new(self, name: str, rows: DataFrame, key: str) -> None:
         """Append one row per key that the table lacks, so that repeating the call adds nothing.
 
-        In a partitioned table a key must determine its partition.
+        Keys are not null, and in a partitioned table a key must determine its partition.
         """
         is_partitioned = self.current(name).layout.partition_by is not None
         stored = self.read_touched(name, rows) if is_partitioned else self.read(name)
         candidates = rows.dropDuplicates([key])
-        self.append(name, join_null_safe(candidates, stored.select(key), [key], "left_anti"))
+        self.append(name, candidates.join(stored.select(key), key, "left_anti"))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall into and leave the others alone."""
-        version = self.current(name)
-        if version.layout.partition_by is None:
-            raise ValueError(f"{name} has no partitions")
-        writer = version.layout.writer(rows.to(version.schema))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(version.path)
+        """Replace the partitions that ``rows`` fall into, all at once, and leave the others."""
+        self._amend(name, rows, keep_touched=False)
+
+    def extend_partitions(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a partitioned table. Unlike with ``append``, either all appear or none."""
+        self._amend(name, rows, keep_touched=True)
 
     def compact(self, name: str) -> None:
         """Publish the same rows again in few files, after many small appends."""
@@ -194,6 +219,21 @@ class Warehouse:
         rows = self.read_version(version).hint("rebalance")
         self.commit(self.draft(name, rows, version.layout, version.batch_id))
 
+    def _amend(self, name: str, rows: DataFrame, keep_touched: bool) -> None:
+        current = self.current(name)
+        if current.layout.partition_by is None:
+            raise ValueError(f"{name} has no partitions")
+        draft = self.draft(name, rows.to(current.schema), current.layout, current.batch_id)
+        replaced = () if keep_touched else {e.name for e in self.files.list_folder(draft.path)}
+        stored = [path.split("/")[-2:] for path in self._partition_paths(current)]
+        kept = [f"{owner}/{partition}" for owner, partition in stored if partition not in replaced]
+        self.commit(replace(draft, inherited=kept))
+
+    def _partition_paths(self, version: Version) -> list[str]:
+        table, _, number = version.path.rpartition("/")
+        own = [f"{number}/{e.name}" for e in self.files.list_folder(version.path) if "=" in e.name]
+        return [f"{table}/{partition}" for partition in (*own, *version.inherited)]
+
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[a-z0-9_]+\.[a-z0-9_]+", name):
             raise ValueError(f"{name!r} is not of the form schema.table")
@@ -215,5 +255,8 @@ class Warehouse:
         layout = version.layout
         reader = self.spark.read.format(layout.file_format).schema(version.schema)
         reader = reader.options(basePath=version.path, **layout.read_options)
+        if version.inherited:
+            table = version.path.rpartition("/")[0]
+            reader = reader.options(basePath=table, ignoreInvalidPartitionPaths=True)
         rows = reader.load([escape_glob(path) for path in paths])
         return rows.select(version.schema.names) if layout.partition_by else rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from decimal import Decimal
 
@@ -17,25 +18,22 @@ from pricetide.models import staging
 from pricetide.models.rates import join_fx_rates, usd_rate
 from pricetide.models.staging import PRICE_CAP
 from pricetide.operators.frames import all_present
+from pricetide.operators.joins import broadcast_if_small
 from pricetide.operators.ranking import dedup_by_priority
 from pricetide.plans.incremental import quarantine_updates
 from pricetide.schemas import FEED_COLUMNS, LISTING_KEY, OBSERVATION_KEY
 from pricetide.session import run_together
-from pricetide.sources.scratch import materialized
+from pricetide.sources.scratch import checkpoint, materialized
 from pricetide.sources.warehouse import Layout, Warehouse
-from pricetide.streaming.state import Journal, LiveTable, upsert_batch
+from pricetide.streaming.state import Journal, KeyedTable, LiveTable
 
 LANDED_UPDATES = "raw.price_updates"
 PRICE_TREND = "live.price_trend"
-CURRENT_PRICES = "live.current_prices"
+CURRENT_PRICES = "state.current_prices"
 BASELINES = "live.price_baselines"
 PRICE_DROP_ALERTS = "live.price_drop_alerts"
 FEED_HEALTH = "live.feed_health"
 
-# Collectors deliver market by market, so a batch touches few partitions of a table of listings.
-MARKET_BUCKETS = 16
-BY_MARKET = Layout(partition_by="market_bucket")
-
 ALERT_RATIO = Decimal("0.8")
 STALE_AFTER_DAYS = 7
 
@@ -89,11 +87,17 @@ def price_trend(
     return _for_each_batch(updates, warehouse, PRICE_TREND, revise)
 
 
+def current_price_table(warehouse: Warehouse) -> KeyedTable:
+    """Each listing's newest observation. A late correction never displaces a newer one."""
+    order = [F.desc("snapshot_date"), staging.update_rank().desc()]
+    return KeyedTable(warehouse, CURRENT_PRICES, LISTING_KEY, order)
+
+
 def current_prices(
     updates: DataFrame, warehouse: Warehouse, price_cap: int | None = PRICE_CAP
 ) -> DataStreamWriter:
-    """Keep each listing's newest observation. A late correction never displaces a newer one."""
-    order = [F.desc("snapshot_date"), staging.update_rank().desc()]
+    """Upsert each batch into ``current_price_table``."""
+    table = current_price_table(warehouse)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = (
@@ -107,20 +111,24 @@ def current_prices(
                 "price_local",
                 "sale_price_local",
                 effective_price().alias("effective_price_local"),
-                _market_bucket(),
             )
         )
-        warehouse.create_if_missing(CURRENT_PRICES, incoming.schema, BY_MARKET)
-        upsert_batch(warehouse, CURRENT_PRICES, incoming, LISTING_KEY, order, batch_id)
+        table.upsert(incoming, batch_id)
 
     return _for_each_batch(updates, warehouse, CURRENT_PRICES, upsert)
 
 
-def publish_baselines(warehouse: Warehouse, observations: DataFrame) -> None:
-    """Store each series' last price in the warehouse, which alerts are measured against."""
+def publish_baselines(
+    warehouse: Warehouse, observations: DataFrame, bucket_rows: int = 500_000
+) -> None:
+    """Store each series' last price in the warehouse, which alerts are measured against.
+
+    Listings are hashed into partitions of about ``bucket_rows``, and a batch opens only its own.
+    """
     renamed = {"snapshot_date": "baseline_date", "effective_price_local": "baseline_price"}
-    baselines = latest_prices(observations).withColumnsRenamed(renamed)
-    warehouse.publish(BASELINES, baselines.select("*", _market_bucket()), BY_MARKET)
+    baselines = checkpoint(latest_prices(observations).withColumnsRenamed(renamed))
+    layout = Layout("bucket", buckets=max(1, math.ceil(baselines.count() / bucket_rows)))
+    warehouse.publish(BASELINES, baselines.select("*", _bucket(layout)), layout)
 
 
 def price_drop_alerts(
@@ -140,9 +148,12 @@ def price_drop_alerts(
             "snapshot_date",
             effective_price().alias("new_price"),
         )
-        baselines = warehouse.read_touched(BASELINES, batch.select(_market_bucket()))
+        # The batch goes to the baselines, which are not shuffled unless it is large itself.
+        bucket = _bucket(warehouse.current(BASELINES).layout)
+        probes = broadcast_if_small(priced.select("*", bucket))
         drops = (
-            priced.join(baselines, list(SERIES_KEY))
+            warehouse.read_touched(BASELINES, probes)
+            .join(probes, list(SERIES_KEY))
             .where(F.col("snapshot_date") > F.col("baseline_date"))
             .where((price > 0) & (price <= F.col("baseline_price") * F.lit(ratio)))
             .select(*priced.columns, "baseline_date", "baseline_price")
@@ -193,8 +204,8 @@ def _for_each_batch(
     return updates.writeStream.foreachBatch(handle).option("checkpointLocation", progress)
 
 
-def _market_bucket() -> Column:
-    return F.pmod(F.hash("country_code"), F.lit(MARKET_BUCKETS)).alias("market_bucket")
+def _bucket(layout: Layout) -> Column:
+    return F.pmod(F.hash(*LISTING_KEY), F.lit(layout.buckets)).alias(layout.partition_by)
 
 
 def _best_messages(rows: DataFrame) -> DataFrame:

@@ -33,8 +33,9 @@ def stream_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current price of every product in every market."""
-    stored = _replayed(Warehouse.scratch(spark), data_dir, jobs.current_prices, jobs.CURRENT_PRICES)
-    return stored.drop("record_source", "delivered_at", "market_bucket")
+    warehouse = Warehouse.scratch(spark)
+    _replayed(warehouse, data_dir, jobs.current_prices, jobs.CURRENT_PRICES)
+    return jobs.current_price_table(warehouse).read().drop("record_source", "delivered_at")
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

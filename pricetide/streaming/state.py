@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.joins import join_null_safe
+from pricetide.operators.joins import broadcast_if_small, join_null_safe
 from pricetide.operators.ranking import Order, dedup_by_priority
 from pricetide.sources.warehouse import Layout, Version, Warehouse
 
@@ -17,15 +17,15 @@ KEPT_VERSIONS = 20
 
 
 class LiveTable:
-    """A small table that is replaced in one step after every batch."""
+    """A table that is replaced in one step, and frees the states that it left long ago."""
 
     def __init__(self, warehouse: Warehouse, name: str):
         self._warehouse, self._name = warehouse, name
         self._written: deque[Version] = deque()
 
-    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int, layout: Layout = Layout()) -> DataFrame:
         """Publish the table's state after a batch, and return it as stored."""
-        version = self._warehouse.draft(self._name, rows, batch_id=batch_id)
+        version = self._warehouse.draft(self._name, rows, layout, batch_id)
         self._warehouse.commit(version)
         self._written.append(version)
         if len(self._written) > KEPT_VERSIONS:
@@ -66,27 +66,53 @@ class Journal:
         self._warehouse.append(self._name, _stamped(rows, batch_id))
 
 
-def upsert_batch(
-    warehouse: Warehouse,
-    name: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    batch_id: int,
-) -> None:
-    """Keep the first row per key by ``order``, rewriting only the partitions that a batch touches.
+class KeyedTable:
+    """A large table of the first row per key by ``order``, whose upserts cost as much as the batch.
 
-    Swapping partitions is not atomic. The merged rows are therefore stored aside first, and after
-    a crash in mid-swap the repeated batch swaps in that same copy.
+    A batch's winners are appended beside the settled rows, without reading those, and readers rank
+    only the keys that were appended. So a batch may be repeated, in whole or in part. Once the
+    appended files reach ``settle_share`` of the settled ones in size, the table is rewritten, which
+    bounds both what readers rank and how often a row is rewritten on average.
     """
-    pending = f"{name}_pending"
-    merged = warehouse.current(pending) if warehouse.exists(pending) else None
-    if merged is None or merged.batch_id != batch_id:
-        rows = warehouse.read_touched(name, incoming).unionByName(incoming)
-        merged = warehouse.draft(pending, dedup_by_priority(rows, keys, order), batch_id=batch_id)
-        warehouse.commit(merged)
-    warehouse.replace_partitions(name, warehouse.read_version(merged))
-    warehouse.discard(merged)
+
+    _LAYOUT = Layout(partition_by="settled")
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        order: Order,
+        settle_share: float = 0.5,
+    ):
+        self._warehouse, self._name, self._keys, self._order = warehouse, name, keys, order
+        self._settle_share, self._states = settle_share, LiveTable(warehouse, name)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        warehouse, name = self._warehouse, self._name
+        winners = self._winners(rows).withColumn("settled", F.lit(0))
+        warehouse.create_if_missing(name, winners.schema, self._LAYOUT)
+        warehouse.append(name, winners)
+        folder = warehouse.current(name).path
+        appended, settled = (
+            sum(file.size for file in warehouse.files.list_folder(f"{folder}/settled={flag}"))
+            for flag in (0, 1)
+        )
+        if appended > self._settle_share * settled:
+            merged = self._winners(warehouse.read(name)).withColumn("settled", F.lit(1))
+            self._states.replace(merged, batch_id, self._LAYOUT)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        rows = self._warehouse.read(self._name)
+        appended = rows.where(F.col("settled") == 0).select(*self._keys).distinct()
+        contested = broadcast_if_small(appended)
+        ranked = self._winners(join_null_safe(rows, contested, self._keys, "left_semi"))
+        others = join_null_safe(rows, contested, self._keys, "left_anti")
+        return others.unionByName(ranked).drop("settled")
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return dedup_by_priority(rows, self._keys, self._order)
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:

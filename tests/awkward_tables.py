@@ -122,6 +122,8 @@ _BROKEN_RECORDS = ["", " ", "a,b", "," * 14, '"open' + "," * 13, '7" tall' + ","
 _BROKEN_RECORDS += ['"a"b' + "," * 13, "two\nlines" + "," * 13, "," * 13 + "\n", "x" * 9_000]
 _OTHER_FILES = {
     "market_empty.csv": ("sku,SKU_2,unused \r", []),
+    "market_crlf.csv": ("sku,currency\r", ["a,USD", '"b\r\nc",EUR']),
+    "market_marked.csv": ("\N{BYTE ORDER MARK}sku,currency", ["a,USD"]),
     "market_typed.csv": (
         " Sku,whole,mixed,day,loose day,long,a.b`c",
         ["a,+7,1,2024-01-08,2024-1-8,1234567890123456789,", 'b,7,-0.0,,2024-01-08,1,""']

@@ -35,8 +35,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # Half an hour off UTC, so that anything that leans on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         "spark.sql.leafNodeDefaultParallelism": "3",
+        # Tests look at every plan that ran.
+        "spark.sql.ui.retainedExecutions": "1000000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     }

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -105,7 +107,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 
 def data_files(warehouse: Warehouse, table: str) -> set[Path]:
     """The Parquet files of a table's current version."""
-    return set(Path(warehouse.current(table).path.removeprefix("file:")).rglob("*.parquet"))
+    return {Path(unquote(urlsplit(file).path)) for file in warehouse.read(table).inputFiles()}
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -113,6 +115,20 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of everything that Spark ran during it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    events.waitUntilEmpty(120_000)
+    before = store.executionsCount()
+    yield plans
+    events.waitUntilEmpty(120_000)
+    executions = store.executionsList(before, 2**31 - 1).iterator()
+    while executions.hasNext():
+        plans.append(executions.next().physicalPlanDescription())
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

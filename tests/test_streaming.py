@@ -3,6 +3,7 @@
 from datetime import date
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,15 @@ from pricetide.sources.warehouse import Warehouse
 from pricetide.sql_forms import sql_form
 from pricetide.streaming import jobs, state
 from pricetide.streaming.inbox import catch_up, read_updates
-from tests.support import assert_matches_sql, rates_of, rows_of, run_sql, update_row, updates_of
+from tests.support import (
+    assert_matches_sql,
+    data_files,
+    rates_of,
+    rows_of,
+    run_sql,
+    update_row,
+    updates_of,
+)
 
 
 class CrashingWarehouse(Warehouse):
@@ -42,8 +51,8 @@ def inbox(tmp_path):
         ("land_updates", jobs.LANDED_UPDATES, "append"),
         ("price_trend", jobs.PRICE_TREND, "append"),
         ("price_trend", jobs.PRICE_TREND, "commit"),
-        ("current_prices", jobs.CURRENT_PRICES, "replace_partitions"),
-        ("current_prices", jobs.CURRENT_PRICES, "discard"),
+        ("current_prices", jobs.CURRENT_PRICES, "append"),
+        ("current_prices", jobs.CURRENT_PRICES, "commit"),
         ("price_drop_alerts", jobs.PRICE_DROP_ALERTS, "append"),
         ("feed_health", jobs.FEED_HEALTH, "append"),
     ],
@@ -55,7 +64,8 @@ def test_a_batch_that_runs_again_after_a_crash_counts_once(
     if name == "price_trend":
         job = partial(job, rates=inputs.fx_rates(spark, awkward_data))
     if name == "price_drop_alerts":
-        jobs.publish_baselines(warehouse, load_observations(spark, awkward_data, Detail.PRICES))
+        observations = load_observations(spark, awkward_data, Detail.PRICES)
+        jobs.publish_baselines(warehouse, observations, bucket_rows=10)
     updates = inputs.price_updates(spark, awkward_data)
 
     updates.limit(600).write.parquet(inbox)
@@ -67,7 +77,9 @@ def test_a_batch_that_runs_again_after_a_crash_counts_once(
     catch_up(job(read_updates(spark, inbox), restarted))
 
     columns = run_sql(sql_form(f"stream_{name}"), awkward_data).column_names
-    assert_matches_sql(restarted.read(table).select(columns), f"stream_{name}", awkward_data)
+    is_keyed = table == jobs.CURRENT_PRICES
+    result = jobs.current_price_table(restarted).read() if is_keyed else restarted.read(table)
+    assert_matches_sql(result.select(columns), f"stream_{name}", awkward_data)
 
 
 def test_the_trend_is_revised_after_every_batch(spark, warehouse, inbox):
@@ -83,22 +95,39 @@ def test_the_trend_is_revised_after_every_batch(spark, warehouse, inbox):
     assert rows_of(warehouse.read(MALFORMED_UPDATES), "update_id") == [(9,)]
 
 
-def test_a_partition_lost_in_mid_swap_comes_back_with_the_repeated_batch(
+def test_rows_lost_in_mid_write_come_back_with_the_repeated_batch(
     spark, warehouse, inbox, monkeypatch
 ):
-    def swap_half(name, rows):
-        Warehouse.replace_partitions(warehouse, name, rows.where("sku = 'B'"))
+    def append_half(name, rows):
+        Warehouse.append(warehouse, name, rows.where("sku = 'B'"))
         raise InterruptedError
 
     updates_of(spark, update_row(1, sku="A")).write.parquet(inbox)
     catch_up(jobs.current_prices(read_updates(spark, inbox), warehouse))
-    updates_of(spark, update_row(2, sku="B")).write.parquet(inbox, mode="append")
-    monkeypatch.setattr(warehouse, "replace_partitions", swap_half)
+    later = updates_of(spark, update_row(2, sku="B"), update_row(3, sku="C"))
+    later.write.parquet(inbox, mode="append")
+    monkeypatch.setattr(warehouse, "append", append_half)
     with pytest.raises(StreamingQueryException):
         catch_up(jobs.current_prices(read_updates(spark, inbox), warehouse))
 
     catch_up(jobs.current_prices(read_updates(spark, inbox), Warehouse(spark, warehouse.root)))
-    assert rows_of(warehouse.read(jobs.CURRENT_PRICES), "sku") == [("A",), ("B",)]
+    assert rows_of(jobs.current_price_table(warehouse).read(), "sku") == [("A",), ("B",), ("C",)]
+
+
+def test_a_small_batch_from_every_market_writes_only_its_own_rows(spark, warehouse, inbox):
+    def deliver(first_id, n_skus, price):
+        rows = [
+            update_row(first_id + n, country_code=f"{n % 40}", sku=f"{n // 40}", price_local=price)
+            for n in range(40 * n_skus)
+        ]
+        updates_of(spark, *rows).write.parquet(inbox, mode="append")
+        catch_up(jobs.current_prices(read_updates(spark, inbox), warehouse))
+        return data_files(warehouse, jobs.CURRENT_PRICES)
+
+    large, after = deliver(0, 500, "100"), deliver(10**6, 1, "90")
+    assert sum(pq.read_metadata(file).num_rows for file in after - large) == 40
+    prices = jobs.current_price_table(warehouse).read().groupBy("price_local").count()
+    assert rows_of(prices) == [(90, 40), (100, 19_960)]
 
 
 def test_a_live_table_frees_its_own_old_versions(spark, warehouse, monkeypatch):

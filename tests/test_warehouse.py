@@ -1,6 +1,7 @@
 """Publishing, amending and reading tables, and the scratch folder."""
 
 from datetime import date
+from hashlib import md5
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,6 +76,19 @@ def test_replacing_partitions_leaves_the_others_files_alone(warehouse, days):
     assert [file.parent.name for file in before & data_files(warehouse, TABLE)] == [f"day={MONDAY}"]
 
 
+def test_versions_that_still_lend_partitions_are_not_superseded(warehouse, days):
+    first = warehouse.publish(TABLE, days((MONDAY, "a"), (TUESDAY, "b")), BY_DAY)
+    warehouse.replace_partitions(TABLE, days((TUESDAY, "c")))
+    second = warehouse.current(TABLE).path
+    warehouse.replace_partitions(TABLE, days((TUESDAY, "d")))
+    warehouse.extend_partitions(TABLE, days((MONDAY, "e")))
+    warehouse.append(TABLE, days((None, "f")))
+    expected = [(MONDAY, "a"), (MONDAY, "e"), (TUESDAY, "d"), (None, "f")]
+    assert rows_of(warehouse.read(TABLE)) == expected
+    assert rows_of(first, "key") == [("a",), ("b",)]
+    assert warehouse.superseded(TABLE) == [second]
+
+
 def test_appending_new_keys_twice_adds_them_once(warehouse, days):
     warehouse.publish(TABLE, days((MONDAY, "a")), BY_DAY)
     for _ in range(2):
@@ -92,11 +106,12 @@ def test_compacting_keeps_rows_and_stream_position(warehouse, days):
 
 def test_a_hot_partition_is_clustered_into_several_disjoint_files(warehouse, days, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = days(*[(MONDAY, f"{number * 37 % 400:03d}") for number in range(400)])
-    warehouse.publish(TABLE, rows, Layout("day", cluster_by=["key"]))
+    keys = [md5(bytes(number)).hexdigest() for number in range(400)]
+    rows = days(*[(MONDAY, key) for key in keys])
+    warehouse.publish(TABLE, rows, Layout("day", cluster_by=["key"], range_bytes=1_000))
     files = [pq.read_table(file)["key"].to_pylist() for file in data_files(warehouse, TABLE)]
     assert len(files) > 1
-    assert sum(sorted(files), []) == [f"{number:03d}" for number in range(400)]
+    assert sum(sorted(files), []) == sorted(keys)
 
 
 def test_sql_sees_the_current_version(warehouse, days):
