@@ -62,10 +62,8 @@ def effective_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invert_fx_quote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored quote of a currency that the feed uses, with the dollars per unit it means."""
-    used = inputs.raw_prices(spark, data_dir).select("currency").distinct()
-    matches = labels.normalize_currency("currency") == labels.normalize_currency("currency_code")
-    quotes = load_quotes(spark, data_dir).join(used, matches, "left_semi")
+    """Every stored quote with the dollars per unit that it means."""
+    quotes = load_quotes(spark, data_dir)
     return quotes.withColumn("to_usd_rate", prices.invert_fx_quote(F.col("units_per_usd")))
 
 

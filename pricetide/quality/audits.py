@@ -11,10 +11,10 @@ from pricetide.functions.labels import GENDERS, normalize_currency, normalize_ge
 from pricetide.functions.parsing import parse_day
 from pricetide.functions.prices import effective_price
 from pricetide.models import staging
-from pricetide.models.rates import BASE_CURRENCY, normalized_rates
+from pricetide.models.rates import BASE_CURRENCY, normalized_rates, usd_rate
 from pricetide.operators.checks import check_accepted_values, check_relationship
 from pricetide.operators.frames import all_present, union_all
-from pricetide.operators.joins import broadcast_if_small
+from pricetide.operators.joins import as_lookup, broadcast_if_small
 from pricetide.operators.ranking import losing_rows, with_lower_median, with_repeat_flag
 from pricetide.schemas import OBSERVATION_KEY, PRODUCT_ATTRIBUTES, REQUIRED_COLUMNS
 from pricetide.sources.scratch import checkpoint
@@ -116,6 +116,36 @@ def currency_coverage(observations: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def price_cap_in_dollars(
+    feed: DataFrame, rates: DataFrame, dollar_cap: float, local_cap: int = staging.PRICE_CAP
+) -> DataFrame:
+    """Per currency, the priced raw rows that the local cap and a cap in dollars would each keep.
+
+    The greatest usable rate counts. Without one, the local cap decides both counts.
+    """
+    rate, price = F.col("to_usd_rate"), F.col("typed_price")
+    usable = normalized_rates(rates).where((rate > 0) & (rate < float("inf")))
+    greatest = usable.groupBy("currency_code").agg(F.max(rate).alias("to_usd_rate"))
+    dollars, under_local = price * rate, price < local_cap
+    under_dollars = F.coalesce(dollars < dollar_cap, under_local)
+    return (
+        staging.screen_feed(feed)
+        .where(~staging.is_malformed() & price.isNotNull())
+        .withColumn("currency_code", normalize_currency("currency"))
+        .join(as_lookup(greatest), "currency_code", "left")
+        .withColumn("to_usd_rate", usd_rate())
+        .groupBy("currency_code", rate)
+        .agg(
+            (local_cap * rate).alias("local_cap_usd"),
+            F.count("*").alias("row_count"),
+            F.count_if(under_local).alias("local_kept_rows"),
+            F.count_if(under_dollars).alias("dollar_kept_rows"),
+            F.avg(F.when(under_local, dollars)).alias("local_kept_avg_usd"),
+            F.avg(F.when(under_dollars, dollars)).alias("dollar_kept_avg_usd"),
+        )
+    )
+
+
 def product_attribute_conflicts(observations: DataFrame) -> DataFrame:
     """SKUs whose observations disagree, and whether their dimension row blends several of them.
 

@@ -8,7 +8,7 @@ from pricetide.functions.keys import product_key
 from pricetide.functions.labels import GENDERS, normalize_currency
 from pricetide.models import marts, staging
 from pricetide.models.loading import load_observations, load_staged
-from pricetide.models.rates import normalized_rates
+from pricetide.models.rates import BASE_CURRENCY, normalized_rates
 from pricetide.models.staging import Detail
 from pricetide.operators import checks
 from pricetide.profiling.numbers import coerce_numeric
@@ -26,8 +26,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with materialized(load_staged(spark, data_dir, Detail.FULL)) as staged:
         relations = {
             "stage_prices": staged,
-            "dim_product": checkpoint(marts.dim_product(staged).select("product_key")),
-            "dim_geography": checkpoint(marts.dim_geography(staged)),
+            "dim_product": marts.dim_product(staged),
+            "dim_geography": marts.dim_geography(staged),
             "fct_daily_prices": marts.fct_daily_prices(staged),
         }
         return checkpoint(suite.quality_report(relations))
@@ -71,11 +71,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The observations whose currency is missing from the rate lookup."""
+    """The observations whose currency needs a rate and is missing from the lookup."""
     observations = load_observations(spark, data_dir, Detail.PRICES)
     coded = observations.select(
         *OBSERVATION_KEY, normalize_currency("currency").alias("currency_code")
-    )
+    ).where(F.col("currency_code") != BASE_CURRENCY)
     lookup = normalized_rates(inputs.fx_rates(spark, data_dir))
     return checks.check_relationship(coded, "currency_code", lookup, "currency_code")
 
@@ -111,6 +111,14 @@ def currency_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.currency_coverage(observations, inputs.fx_rates(spark, data_dir))
 
 
+def price_cap_in_dollars(
+    spark: SparkSession, data_dir: str, dollar_cap: float = 100_000
+) -> DataFrame:
+    """What the local price cap amounts to per currency, and what a cap in dollars would keep."""
+    feed, rates = inputs.raw_prices(spark, data_dir), inputs.fx_rates(spark, data_dir)
+    return audits.price_cap_in_dollars(feed, rates, dollar_cap)
+
+
 def product_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs whose attributes differ between observations."""
     return audits.product_attribute_conflicts(load_observations(spark, data_dir, Detail.PRODUCTS))
