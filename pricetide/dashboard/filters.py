@@ -23,6 +23,13 @@ def facet_values(rows: DataFrame) -> DataFrame:
     return rows.unpivot([], ["category", "gender"], "facet", "facet_value").distinct()
 
 
+def filter_options(rows: DataFrame, categories: Selection, genders: Selection) -> DataFrame:
+    """All ``facet_values``, each with whether it ``is_selected``."""
+    category, gender = (_is_selected("facet_value", chosen) for chosen in (categories, genders))
+    is_selected = F.when(F.col("facet") == "category", category).otherwise(gender)
+    return facet_values(rows).withColumn("is_selected", F.coalesce(is_selected, F.lit(False)))
+
+
 def facet_filter(
     rows: DataFrame, categories: Selection = None, genders: Selection = None
 ) -> DataFrame:

@@ -2,40 +2,96 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetide.dashboard import charts, figures
-from pricetide.dashboard.filters import Selection, facet_filter
-from pricetide.dashboard.totals import PAGE_GRAIN, totals_by
-from pricetide.models.publishing import read_report
+from pricetide.dashboard.filters import Selection, facet_filter, filter_options
+from pricetide.dashboard.totals import PAGE_GRAIN, PRICE, totals_by
+from pricetide.models.publishing import DIM_PRODUCT, FACT, read_report
+from pricetide.operators.frames import union_all
+from pricetide.operators.ranking import top_k
+from pricetide.operators.sampling import sample_rows
 from pricetide.session import run_together
 from pricetide.sources.scratch import checkpoint
 from pricetide.sources.warehouse import Warehouse
 
 DASHBOARD_SCHEMA = "dashboard"
+SAMPLE_ROWS = 10
+
+# What each chart plots: its label, its value and, if it has one, its colour.
+_PLOTTED = {
+    "price_trend": ("date_day", "avg_price_usd"),
+    "market_ranking": ("country_code", "avg_price_usd"),
+    "top_products": ("product_name", "max_price_usd"),
+    "gender_share": ("gender", "row_share"),
+    "category_gender_prices": ("category", "avg_price_usd", "gender"),
+    "price_box_stats": ("category", "q2", "gender"),
+}
+_SAMPLED = {
+    "date_day": "sample_date",
+    "country_code": "sample_country",
+    "sku": "sample_sku",
+    PRICE: "sample_price_usd",
+}
 
 
 def serve_dashboard(
     warehouse: Warehouse, categories: Selection = None, genders: Selection = None
 ) -> dict[str, DataFrame]:
-    """The summary row and the six chart tables for a selection, by name.
+    """The filter options, the summary row, the six chart tables and a sample for a selection.
 
-    The fact is scanned three times: for the page's totals, the box chart and the product names.
+    The report is joined in full twice, for the page's totals and the box chart. Names are joined
+    only to each product's highest price.
     """
+    products = warehouse.read(DIM_PRODUCT)
     report = facet_filter(read_report(warehouse), categories, genders)
-    totals, boxes = run_together(
-        warehouse.spark,
-        [
-            lambda: checkpoint(totals_by(report, *PAGE_GRAIN)),
-            lambda: charts.price_box_stats(report),
-        ],
+    peaks = totals_by(warehouse.read(FACT), "product_key")
+    named_peaks = peaks.join(facet_filter(products, categories, genders), "product_key")
+
+    def from_totals() -> dict[str, DataFrame]:
+        totals = checkpoint(totals_by(report, *PAGE_GRAIN))
+        return {
+            "dashboard_summary": figures.dashboard_summary(totals),
+            "price_trend": charts.price_trend(totals),
+            "category_gender_prices": charts.category_gender_prices(totals),
+            "gender_share": charts.gender_share(totals),
+            "market_ranking": charts.market_ranking(totals),
+        }
+
+    rolled_up, boxes = run_together(
+        warehouse.spark, [from_totals, lambda: charts.price_box_stats(report)]
     )
     return {
-        "dashboard_summary": figures.dashboard_summary(totals),
-        "price_trend": charts.price_trend(totals),
-        "category_gender_prices": charts.category_gender_prices(totals),
-        "gender_share": charts.gender_share(totals),
+        "filter_options": filter_options(products, categories, genders),
+        **rolled_up,
         "price_box_stats": boxes,
-        "top_products": charts.top_products(totals_by(report, "product_name")),
-        "market_ranking": charts.market_ranking(totals),
+        "top_products": charts.top_products(named_peaks),
+        "sample": sample_rows(report, SAMPLE_ROWS),
+    }
+
+
+def page_items(page: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of ``serve_dashboard`` as one: a row for each thing that the page shows."""
+    options = page["filter_options"].select(
+        F.concat("facet", F.lit("_options")).alias("panel"),
+        F.col("facet_value").alias("label"),
+        F.col("is_selected").cast("double").alias("value"),
+    )
+    summary = page["dashboard_summary"]
+    numbers = [name for name, kind in summary.dtypes if kind in ("bigint", "double")]
+    sample = top_k(page["sample"].select(*_SAMPLED), list(_SAMPLED), SAMPLE_ROWS, "label")
+    panels = {
+        "dashboard_summary": summary.unpivot([], numbers, "label", "value"),
+        "sample": sample.withColumnsRenamed(_SAMPLED),
     }
+    for name, columns in _PLOTTED.items():
+        panels[name] = page[name].select(*columns).toDF("label", "value", *columns[2:])
+    labelled = [
+        rows.withColumns({"panel": F.lit(name), "label": F.col("label").cast("string")})
+        for name, rows in panels.items()
+    ]
+    items = union_all([options, *labelled])
+    return items.select("panel", "label", "gender", "value", *_SAMPLED.values())

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.dashboard import charts, cube, figures, filters
-from pricetide.dashboard.page import DASHBOARD_SCHEMA, serve_dashboard
+from pricetide.dashboard.page import DASHBOARD_SCHEMA, page_items, serve_dashboard
 from pricetide.dashboard.totals import PAGE_GRAIN, product_totals, totals_by
 from pricetide.models import marts
 from pricetide.models.loading import build_marts, load_observations, load_report, load_staged
@@ -32,6 +33,18 @@ def dashboard_summary(
     return warehouse.publish_all(DASHBOARD_SCHEMA, page)["dashboard_summary"]
 
 
+def dashboard_page(
+    spark: SparkSession,
+    data_dir: str,
+    categories: filters.Selection = INVENTORY_CATEGORIES,
+    genders: filters.Selection = INVENTORY_GENDERS,
+) -> DataFrame:
+    """Everything that the page shows for a selection; its full tables are stored beside it."""
+    warehouse = build_marts(spark, data_dir)
+    page = serve_dashboard(warehouse, categories, genders)
+    return page_items(warehouse.publish_all(DASHBOARD_SCHEMA, page))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records, their mean dollar price and the number of categories."""
     return figures.kpi_summary(_product_totals(spark, data_dir))
@@ -100,8 +113,18 @@ def filtered_latest_snapshot(
     categories: filters.Selection = INVENTORY_CATEGORIES,
     genders: filters.Selection = INVENTORY_GENDERS,
 ) -> DataFrame:
-    """The current inventory: a selection's records on its latest date."""
-    return joins.latest_snapshot(facet_filter(spark, data_dir, categories, genders), "date_day")
+    """The current inventory: a selection's records on its latest date.
+
+    The history is only aggregated per SKU. The date then filters the feed before it is shuffled.
+    """
+    staged = load_staged(spark, data_dir, Detail.PRODUCTS)
+    products = marts.dim_product(staged, F.max("snapshot_date").alias("last_seen"))
+    selected = checkpoint(filters.facet_filter(products, categories, genders))
+    (latest,) = selected.agg(F.max("last_seen")).first()
+    facts = marts.market_facts(load_staged(spark, data_dir, Detail.PRICES))
+    listed = joins.broadcast_if_small(selected.where(F.col("last_seen") == latest))
+    current = joins.join_null_safe(facts.where(F.col("date_day") == latest), listed, ["sku"])
+    return current.select(*marts.REPORT_COLUMNS)
 
 
 def answer_filter_requests(spark: SparkSession, data_dir: str) -> DataFrame:

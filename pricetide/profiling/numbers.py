@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.parsing import parse_number
-from pricetide.operators.distributions import box_stats, density
+from pricetide.operators.distributions import box_stats, density, outliers
 from pricetide.operators.frames import all_present, small_frame, with_evaluated
 from pricetide.operators.quantiles import exact_quantiles
-from pricetide.schemas import NUMERIC_COLUMNS
+from pricetide.schemas import NUMERIC_COLUMNS, OBSERVATION_KEY
 from pricetide.sources.scratch import checkpoint
 
 # The percentiles at which charts cut their price axis.
@@ -85,3 +85,10 @@ def segment_box_stats(feed: DataFrame) -> DataFrame:
     by = ["gender_segment"]
     spellings = count_spellings(feed.where(all_present(*by)), ["price_local"], by)
     return box_stats(numbers_of(spellings, "price_local"), by)
+
+
+def segment_outliers(feed: DataFrame) -> DataFrame:
+    """The raw rows beyond the whiskers of ``segment_box_stats``, with their ``side``."""
+    rows = feed.select(*OBSERVATION_KEY, "gender_segment", "currency", "price_local")
+    priced = coerce_numeric(rows.where(all_present("gender_segment")), ["price_local"])
+    return outliers(priced, ["gender_segment"], "price_local")

@@ -78,6 +78,11 @@ def segment_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.segment_box_stats(raw_prices(spark, data_dir))
 
 
+def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows whose local list price lies beyond the whiskers of their gender label."""
+    return numbers.segment_outliers(raw_prices(spark, data_dir))
+
+
 def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 5,000 raw rows."""
     return sampling.sample_rows(raw_prices(spark, data_dir), 5_000)

@@ -62,9 +62,13 @@ def _matching(warehouse: Warehouse, schema: str, pattern: str) -> dict[str, Data
 def _column_grid(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
     types = {name: dict(rows.dtypes) for name, rows in tables.items()}
     columns = sorted(set().union(*types.values()))
-    cells = [(column, name, types[name].get(column)) for column in columns for name in types]
-    schema = "column_name string, table_name string, data_type string"
-    return small_frame(warehouse.spark, cells, schema)
+    listed = small_frame(warehouse.spark, types.items(), "name string, types map<string, string>")
+    column = F.explode(F.lit(columns).cast("array<string>")).alias("column_name")
+    return listed.select(column, "*").select(
+        "column_name",
+        F.col("name").alias("table_name"),
+        F.col("types")[F.col("column_name")].alias("data_type"),
+    )
 
 
 def _filled_rows(table: str, rows: DataFrame) -> DataFrame:

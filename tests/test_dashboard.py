@@ -4,12 +4,13 @@ import pytest
 
 from pricetide.dashboard.filters import facet_filter
 from pricetide.dashboard.page import serve_dashboard
+from pricetide.dashboard.queries import INVENTORY_CATEGORIES, INVENTORY_GENDERS, dashboard_page
 from pricetide.models.loading import build_marts
 from pricetide.operators.frames import small_frame
-from pricetide.profiling import studies
+from pricetide.profiling import numbers, studies
 from pricetide.profiling.queries import lookup_sku
 from pricetide.sources import inputs
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, feed_of, feed_row, rows_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +20,10 @@ def marts(spark, awkward_data):
 
 def test_every_table_of_the_page_equals_its_own_query(marts, awkward_data):
     page = serve_dashboard(marts)
+    options, sample = page.pop("filter_options"), rows_of(page.pop("sample"))
+    selected = options.where("is_selected").drop("is_selected")
+    assert_matches_sql(selected, "facet_values", awkward_data)
+    assert len(sample) == 10 and len(sample[0]) == 13
     assert len(page) == 7
     for name, table in page.items():
         assert_matches_sql(table, name, awkward_data)
@@ -28,9 +33,37 @@ def test_an_empty_selection_gives_zero_counts_and_empty_charts(marts):
     page = serve_dashboard(marts, genders=[])
     summary = page.pop("dashboard_summary")
     assert rows_of(summary) == [(0, None, 0, None, None, 0, None, 0, None, None, None)]
+    chosen = set(rows_of(page.pop("filter_options"), "facet", "is_selected"))
+    assert chosen == {("category", True), ("gender", False)}
     assert all(chart.isEmpty() for chart in page.values())
 
 
+@pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
+def test_the_page_lists_all_options_the_selections_figures_and_a_sample(spark, data_dir):
+    items = dashboard_page(spark, data_dir)
+    figures = items.where("panel NOT LIKE '%options' AND panel <> 'sample'")
+    assert_matches_sql(figures.select(items.columns[:4]), "page_figures", data_dir)
+
+    selection = {"category": INVENTORY_CATEGORIES, "gender": INVENTORY_GENDERS}
+    assert rows_of(items.where("panel LIKE '%options'"), "panel", "label", "value") == [
+        (f"{facet}_options", option, float(option in selection[facet]))
+        for facet, option in sql_rows("FROM ${facet_values}", data_dir)
+    ]
+    selected = sql_rows("SELECT date_day, country_code, sku FROM ${facet_filter}", data_dir)
+    sample = rows_of(items.where("panel = 'sample'"), "label", *items.columns[4:7])
+    assert sorted(int(row[0]) for row in sample) == list(range(1, len(selected[:10]) + 1))
+    assert {row[1:] for row in sample} <= set(selected)
+
+
+def test_outliers_lie_strictly_beyond_their_own_labels_fences(spark):
+    # The quartiles of MEN are 10 and 20, so its fences are -5 and 35.
+    prices = ["-6", "-5", "10", "12", "15", "18", "20", "35", "3.6e1", "n/a"]
+    rows = [feed_row(price_local=price) for price in prices]
+    rows += [feed_row(gender_segment=label, price_local="900") for label in ("MEN ", "MEN ", None)]
+    found = numbers.segment_outliers(feed_of(spark, *rows))
+    assert rows_of(found, "side", "price_local") == [("high", 36.0), ("low", -6.0)]
+
+
 @pytest.mark.parametrize(
     ("categories", "admitted"),
     [(None, ["A", "a", None]), ([], []), (["a"], ["a"]), ([None], [None]), (["?", "A"], ["A"])],

@@ -9,7 +9,7 @@ from pricetide.models import publishing
 from pricetide.models.loading import build_marts
 from pricetide.operators.components import shared_key_links
 from pricetide.registry import named_queries
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of
 
 QUERIES = named_queries()
 
@@ -50,6 +50,24 @@ def test_price_queries_do_not_read_product_texts(spark, small_data):
     assert "product_name" not in plan_of(QUERIES["price_trend"](spark, small_data))
 
 
+def test_the_fact_is_written_without_a_sampling_pass(spark, small_data):
+    with executed_plans(spark) as plans:
+        QUERIES["fct_daily_prices"](spark, small_data)
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+
+
+def test_the_latest_snapshot_opens_no_window_over_a_products_history(spark, small_data):
+    with executed_plans(spark) as plans:
+        QUERIES["filtered_latest_snapshot"](spark, small_data).collect()
+    windows = re.findall(r"windowspecdefinition\((\w+)", "".join(plans))
+    assert set(windows) == {"snapshot_date"}
+
+
+def test_markets_are_compared_without_python(spark, small_data):
+    plan = plan_of(QUERIES["market_pair_gaps"](spark, small_data))
+    assert "Arrow" not in plan and plan.count("Exchange hashpartitioning") == 3
+
+
 def test_a_sku_lookup_reaches_the_scan(spark, small_data):
     plan = plan_of(QUERIES["lookup_sku"](spark, small_data))
     assert re.search(r"PushedFilters: .*EqualTo\(sku,", plan)
