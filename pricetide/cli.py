@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricetide.dashboard.page import DASHBOARD_SCHEMA, serve_dashboard
 from pricetide.models import publishing, staging
 from pricetide.operators.checks import RepeatedKeyError
-from pricetide.plans import export, incremental, ingest, refresh, resume
+from pricetide.plans import export, incremental, ingest, refresh, resume, rolling
 from pricetide.plans.analyses import ANALYSES, StoredModels, publish_analysis
 from pricetide.profiling import studies
 from pricetide.profiling.tables import schema_drift, table_inventory
@@ -52,8 +52,15 @@ OPTIONS = {
         "help": "drop list prices from this amount up, or 'none' (default: %(default)s)",
     },
     "--strict": {"action": "store_true", "help": f"exit with {CHECKS_FAILED} if a check fails"},
-    "--category": {"action": "append", "help": "select a category (default: all)"},
-    "--gender": {"action": "append", "help": "select a gender (default: all)"},
+    "--category": {
+        "action": "extend",
+        "nargs": "*",
+        "type": lambda text: None if text == "null" else text,
+        "help": "select these categories, or none; 'null' is the unknown one (default: all)",
+    },
+    "--gender": {"action": "extend", "nargs": "*", "help": "likewise for genders"},
+    "--schema": {"required": True, "help": "schema of Spark's catalog to publish in"},
+    "--restart": {"action": "store_true", "help": "start again from the feed, after a refresh"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--login": {"type": Path, "help": "JSON file of connection properties, such as the user"},
     "--inbox": {"required": True, "help": "folder into which message files are dropped"},
@@ -77,7 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     target = Warehouse(spark, options.warehouse) if "warehouse" in options else spark
     try:
         return options.run(target, options) or 0
-    except (FileNotFoundError, RepeatedKeyError, TableNotFound) as error:
+    except (FileNotFoundError, RepeatedKeyError, TableNotFound, refresh.FeedNotLoaded) as error:
         log.error("%s: %s", type(error).__name__, error)
         return REFUSED
 
@@ -91,6 +98,7 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> int:
     """Refresh the rates, load the landing folder, and rebuild and test the marts."""
     payloads = warehouse.spark.read.parquet(options.payloads)
     _show(refresh.refresh_warehouse(warehouse, options.landing, payloads, options.price_cap))
+    refresh.require_feed(warehouse)
     return _report_checks(warehouse, options.strict)
 
 
@@ -131,6 +139,22 @@ def _merge(warehouse: Warehouse, options: Namespace) -> None:
     _show(products.groupBy("outcome").count())
 
 
+def _update(warehouse: Warehouse, options: Namespace) -> int:
+    """Bring the marts up to date from messages, as a full rebuild would, and test them."""
+    rates, cap = warehouse.read(publishing.RATES), options.price_cap
+    if options.restart or not warehouse.exists(rolling.DAILY_SUMMARY):
+        rolling.start(warehouse, warehouse.read(options.feed_table), rates, cap)
+    rolling.apply_updates(warehouse, warehouse.spark.read.parquet(options.updates), rates, cap)
+    rolling.check(warehouse, rates, cap)
+    return _report_checks(warehouse, options.strict)
+
+
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild staging and the marts under names that other Spark sessions can query."""
+    staged = _stored_models(warehouse, options).staged(staging.Detail.FULL)
+    refresh.publish_named(warehouse, staged, options.schema)
+
+
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Add late and new market snapshots to the fact."""
     late, rates = warehouse.spark.read.parquet(options.updates), warehouse.read(publishing.RATES)
@@ -206,10 +230,12 @@ def _compact(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Namespace) -> None:
-    """Run SQL over the warehouse's tables and the view stage_prices."""
+    """Run SQL over the warehouse's tables and the views stage_prices and current_prices."""
     if warehouse.exists(options.feed_table) and warehouse.exists(publishing.RATES):
         staged = _stored_models(warehouse, options).staged(staging.Detail.FULL)
         publish_view(staged, publishing.STAGING_VIEW)
+    if warehouse.exists(jobs.CURRENT_PRICES):
+        publish_view(jobs.current_price_table(warehouse).read(), "current_prices")
     _deliver(query_warehouse(warehouse, options.statement), options.output)
 
 
@@ -238,6 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     add("resume", _resume, *rebuilding, "--feed", "--payloads", "--run-id")
     add("check", _check, *from_stored_feed, "--strict")
     add("merge", _merge, *from_stored_feed, "--updates")
+    add("update", _update, *from_stored_feed, "--updates", "--restart", "--strict")
+    add("publish", _publish, *from_stored_feed, "--schema")
     add("backfill", _backfill, "--warehouse", "--updates", "--price-cap")
     add("reprice", _reprice, "--warehouse", "--payloads")
     add("dashboard", _dashboard, "--warehouse", "--category", "--gender")

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import SparkContext, cloudpickle, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -24,8 +24,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The feed compresses to about ten bytes a row, so a megabyte is already worth a task.
-    "spark.sql.files.openCostInBytes": "512k",
     # Jobs and stream batches repeat the same stages; let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -40,12 +38,17 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs.
 
-    ``settings`` win over ``SESSION_DEFAULTS``, and those over the cluster's own configuration.
+    ``settings`` win over the cluster's own configuration, and that over ``SESSION_DEFAULTS``.
     """
+    settings = dict(settings or {})
+    # What spark-submit and spark-defaults.conf say can be read only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(settings.items()))
+    given = SparkConf()
+    defaults = {key: value for key, value in SESSION_DEFAULTS.items() if not given.contains(key)}
     builder = SparkSession.builder.appName("pricetide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map=defaults | settings).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from pricetide import cli
-from pricetide.models.publishing import FACT, RATES
+from pricetide.models.publishing import FACT, RATES, publish_star
+from pricetide.models.staging import stage_prices
 from pricetide.plans import export, refresh
 from pricetide.sources import inputs, landing
 from pricetide.sources.jdbc import embedded_database
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, feed_of, feed_row, rates_of, rows_of
 
 
 @pytest.fixture
@@ -33,6 +34,28 @@ def test_a_second_refresh_leaves_the_same_tables(run, warehouse, landed, awkward
     assert [rows_of(warehouse.read(table)) for table in tables] == first
 
 
+def test_a_feed_that_does_not_load_fails_the_refresh_and_keeps_the_last_marts(
+    run, warehouse, landed, awkward_data, caplog
+):
+    command = ("refresh", "--landing", landed, "--payloads", f"{awkward_data}/fx_payloads.parquet")
+    (landed / "extra.csv").write_text("a\n1\n")
+    (landed / "Global Prices.csv").write_text("a\n1\n")
+    assert run(*command) == cli.REFUSED and not warehouse.exists(FACT)
+    assert "shared with another file" in caplog.text
+
+    (landed / "Global Prices.csv").rename(landed / "other.txt")
+    assert run(*command) == 0
+    good = [warehouse.current(table) for table in refresh.TASK_TABLES.values()]
+    # A damaged record, made up for the test.
+    (landed / refresh.FEED_FILE / "part-99").write_text("truncated\n")
+    assert run(*command, "--strict") == cli.REFUSED
+    assert [warehouse.current(table) for table in refresh.TASK_TABLES.values()] == good
+    listed = rows_of(warehouse.read(refresh.REFRESH_SUMMARY), "relation_name")
+    assert listed == [("extra",), ("fx_rates",)]
+    statuses = rows_of(warehouse.read(refresh.TASK_OUTCOMES), "status")
+    assert statuses == [("failed",), *[("skipped",)] * 4]
+
+
 def test_jobs_build_on_what_earlier_commands_stored(
     spark, run, warehouse, awkward_data, tmp_path, capsys
 ):
@@ -47,7 +70,11 @@ def test_jobs_build_on_what_earlier_commands_stored(
         ("backfill", "--updates", updates),
         ("reprice", "--payloads", payloads),
         ("dashboard", "--category", "FOOTWEAR", "--category", "APPAREL"),
+        ("update", "--updates", updates),
+        ("publish", "--schema", "from_the_command_line"),
         ("check",),
+        ("stream", "current", "--inbox", tmp_path / "inbox"),
+        ("sql", "SELECT count(*) FROM current_prices"),
         ("profile",),
         ("inventory",),
         ("analyse", "price_spikes"),
@@ -59,6 +86,7 @@ def test_jobs_build_on_what_earlier_commands_stored(
     ]
     assert [run(*command) for command in commands] == [0] * len(commands)
     assert "market_ranking" in capsys.readouterr().out
+    assert not spark.newSession().table("from_the_command_line.stage_prices").isEmpty()
     alerts = spark.read.parquet(str(tmp_path / "alerts"))
     assert_matches_sql(alerts, "stream_price_drop_alerts", awkward_data)
 
@@ -75,6 +103,14 @@ def test_files_and_a_seed_become_marts_in_a_database(spark, run, warehouse, land
     assert_same_rows(exported, rows_of(warehouse.read(FACT), "date_day", "price_usd"))
 
 
+def test_the_unknown_category_and_an_empty_list_can_be_selected(spark, run, warehouse):
+    feed = feed_of(spark, feed_row(), feed_row(sku="B", category=None))
+    publish_star(warehouse, stage_prices(feed, rates_of(spark)))
+    assert run("dashboard", "--category", "null", "--gender") == 0
+    options = warehouse.read("dashboard.filter_options").where("is_selected")
+    assert rows_of(options) == [("category", None, True)]
+
+
 def test_missing_inputs_are_refused_without_a_traceback(run, tmp_path, caplog):
     assert run("refresh-files", "--pattern", tmp_path / "*.cvs", "--rates", "any") == cli.REFUSED
     assert run("dashboard") == cli.REFUSED
