@@ -27,7 +27,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each to what the one before it stored.
 
-    The tables between the stages are removed again; the last one stays in the shared folder.
+    The tables between the stages are removed again; the last stays until the application ends.
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last_stage) = STAGES
