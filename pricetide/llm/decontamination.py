@@ -7,7 +7,8 @@ and for a partition with upper bound ``u`` each document is sketched in windows
 containment threshold into a Jaccard threshold, and that into a number of hashes that must agree
 (as in LSH Ensemble, Zhu et al., 2016). Candidates are then verified against the whole document.
 
-The index is sent to the documents, so their texts are never shuffled.
+An item is also indexed under its overlapping passages, so that it is found if only a part of it was
+quoted, or is left after cleaning. The index is sent to the documents, which are never shuffled.
 """
 
 from __future__ import annotations
@@ -42,19 +43,26 @@ from pricetide.operators.frames import union_all
 from pricetide.sources.scratch import checkpoint
 
 _MATCHES = "array<struct<item_id: long, containment: double>>"
+# What an item's own signature adds to the index, counted in shingles.
+_SIGNATURE_SHINGLES = 6
 
 
 @dataclass(frozen=True)
 class Search:
-    """An item is found in a document that holds ``threshold`` of its distinct shingles.
+    """An item is found where ``threshold`` of its distinct shingles are, or of one passage's.
 
-    If these stand within a stretch of the item's own size, the sketches miss it with a chance below
-    ``miss_chance``, and far less often the more of it is there. ``block_shingles`` is the size of
-    the index that is broadcast at once; a larger benchmark takes one scan per block.
+    Passages have ``passage_shingles`` different shingles and overlap by half; None turns them off.
+    By default, any twelve consecutive words of an item are enough. If the shared shingles stand
+    within a stretch of the item's or passage's own size, the sketches miss it with a chance below
+    ``miss_chance``, and far less often the more of it is there.
+
+    ``block_shingles`` bounds the index that is broadcast at once, at about 150 bytes a shingle. A
+    larger benchmark takes one scan per block.
     """
 
     threshold: float = 0.5
     shingle_words: int = 5
+    passage_shingles: int | None = 16
     miss_chance: float = 1e-5
     block_shingles: int = 1_000_000
 
@@ -69,15 +77,15 @@ class Search:
         return draw(GOLDEN, np.arange(count)).astype(np.uint32) | 1
 
     def agreements_needed(self, size: int, bound: int) -> int:
-        count, chance = len(self.multipliers()), self.least_jaccard(size, bound)
-        exactly = (math.comb(count, k) * chance**k * (1 - chance) ** (count - k) for k in range(count))
+        n, chance = len(self.multipliers()), self.least_jaccard(size, bound)
+        exactly = (math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n))
         return max(1, sum(at_most <= self.miss_chance for at_most in accumulate(exactly)))
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
-    """A row for each document and benchmark item in it, with the exact ``containment``.
+    """A row for each document and benchmark item in it, with the item's exact ``containment``.
 
     ``benchmark`` has ``item_id`` and ``text``; the result has ``doc_id``, ``item_id`` and the
     columns of ``corpus.KEY``. Case and punctuation are ignored. Texts shorter than a shingle, null
@@ -86,12 +94,12 @@ def find_contamination(
     """
     items = checkpoint(
         map_texts(
-            benchmark.select(F.col("item_id").cast("long"), corpus.text()),
-            partial(_shingle_sets, search.shingle_words),
+            benchmark.select(F.col("item_id").cast("long"), corpus.text()).distinct(),
+            partial(_shingle_lists, search.shingle_words),
             "shingles array<long>",
         ).where(F.size("shingles") > 0)
     )
-    (total,) = items.agg(F.sum(F.size("shingles"))).first()
+    (total,) = items.agg(F.sum(F.size("shingles") + _SIGNATURE_SHINGLES)).first()
     n_blocks = math.ceil((total or 1) / search.block_shingles)
 
     texts = docs.select(*corpus.key(), corpus.doc_id(), corpus.text())
@@ -106,21 +114,28 @@ def find_contamination(
 
 @dataclass(frozen=True)
 class _Partition:
-    """The MinHash values of the items in one size class, and the item of each value."""
+    """The MinHash values of the sets in one size class, and the set of each value."""
 
     values: SortedKeys
-    items: np.ndarray
+    sets: np.ndarray
     agreements_needed: int
 
 
 class _Index:
+    """Sets of shingles, sketched by size: first each whole item, then the items' passages."""
+
     def __init__(self, items: DataFrame, search: Search):
         table = items.toArrow()
         self._search, self._multipliers = search, search.multipliers()
         self._item_ids = table["item_id"].combine_chunks()
-        self._shingles, self._offsets = flat(table["shingles"].combine_chunks())
-
-        sizes, narrow = np.diff(self._offsets), self._shingles.astype(np.uint32)
+        in_order = flat(table["shingles"].combine_chunks())
+        wholes, _, offsets = counted(*in_order)
+        quoted, passages = _passages(*in_order, search.passage_shingles)
+        sizes = np.append(np.diff(offsets), np.full(*passages.shape))
+        self._shingles, self._offsets = np.append(wholes, passages), offsets_of(sizes)
+        self._item_of = np.append(np.arange(table.num_rows), quoted)
+
+        narrow = self._shingles.astype(np.uint32)
         signatures = np.column_stack(
             [np.minimum.reduceat(narrow * odd, self._offsets[:-1]) for odd in self._multipliers]
         )
@@ -138,36 +153,36 @@ class _Index:
 
     def matches(self, texts: pa.Array) -> list[pa.Array]:
         shingles, offsets = plain_words(texts).shingles(self._search.shingle_words)
-        rows, items = self._candidates(shingles.astype(np.uint32), offsets)
-        containment = np.zeros(len(rows))
+        rows, sets = self._candidates(shingles.astype(np.uint32), offsets)
+        found = [[] for _ in range(len(texts))]
         for row, first, count in zip(*np.unique(rows, return_index=True, return_counts=True)):
-            own = shingles[offsets[row] : offsets[row + 1]].view(np.int64)
-            containment[first : first + count] = self._contained(items[first : first + count], own)
-        kept = containment >= self._search.threshold
-        matches = pa.StructArray.from_arrays(
-            [self._item_ids.take(items[kept]), containment[kept]], ["item_id", "containment"]
-        )
-        return [list_array(matches, np.searchsorted(rows[kept], np.arange(len(offsets))))]
-
-    def _contained(self, items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-        sizes = self._offsets[items + 1] - self._offsets[items]
-        is_held = np.isin(self._shingles[ranges(self._offsets[items], sizes)], shingles)
-        return np.add.reduceat(is_held, offsets_of(sizes)[:-1]) / sizes
+            own, tried = shingles[offsets[row] : offsets[row + 1]], sets[first : first + count]
+            held = tried[self._contained(tried, own) >= self._search.threshold]
+            items = np.unique(self._item_of[held])
+            ids = self._item_ids.take(items).to_pylist()
+            found[row] = list(zip(ids, self._contained(items, own)))
+        match = pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])
+        return [pa.array(found, pa.list_(match))]
+
+    def _contained(self, sets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+        sizes = self._offsets[sets + 1] - self._offsets[sets]
+        wanted = self._shingles[ranges(self._offsets[sets], sizes)].view(np.uint64)
+        return np.add.reduceat(np.isin(wanted, shingles), offsets_of(sizes)[:-1]) / sizes
 
     def _candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sorted pairs of a text and an item that agrees often enough with a window of it."""
-        n_items = len(self._item_ids)
+        """The sorted pairs of a text and a set that agrees often enough with a window of it."""
+        n_sets = len(self._item_of)
         agreeing = {bound: [] for bound in self._partitions}
-        for bound, minima in self._window_minima(shingles, offsets) if n_items else ():
+        for bound, minima in self._window_minima(shingles, offsets) if n_sets else ():
             windows, entries = self._partitions[bound].values.find(minima)
-            agreeing[bound].append(windows * n_items + self._partitions[bound].items[entries])
+            agreeing[bound].append(windows * n_sets + self._partitions[bound].sets[entries])
 
         pairs = [np.zeros(0, np.int64)]
         for bound, partition in self._partitions.items():
             codes, counts = np.unique(np.concatenate(agreeing[bound]), return_counts=True)
-            windows, items = np.divmod(codes[counts >= partition.agreements_needed], n_items)
-            pairs.append(_blocks(offsets, bound)[0][windows] * n_items + items)
-        return np.divmod(np.unique(np.concatenate(pairs)), n_items)
+            windows, sets = np.divmod(codes[counts >= partition.agreements_needed], n_sets)
+            pairs.append(_blocks(offsets, bound)[0][windows] * n_sets + sets)
+        return np.divmod(np.unique(np.concatenate(pairs)), n_sets)
 
     def _window_minima(
         self, shingles: np.ndarray, offsets: np.ndarray
@@ -203,6 +218,21 @@ def _blocks(offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return owners(offsets_of(counts)), ranges(0, counts)
 
 
-def _shingle_sets(width: int, texts: pa.Array) -> list[pa.Array]:
-    shingles, _, offsets = counted(*plain_words(texts).shingles(width))
+def _passages(
+    shingles: np.ndarray, offsets: np.ndarray, size: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The item and the shingles of each passage. An item's last passage ends where it does."""
+    if size is None:
+        return np.zeros(0, np.int64), np.zeros((0, 0), np.int64)
+    spare, step = np.diff(offsets) - size, math.ceil(size / 2)
+    counts = np.where(spare > 0, 1 - (-spare // step), 0)
+    item = owners(offsets_of(counts))
+    starts = offsets[item] + np.minimum(step * ranges(0, counts), spare[item])
+    passages = np.sort(shingles[starts[:, None] + np.arange(size)], axis=1)
+    is_varied = (passages[:, 1:] != passages[:, :-1]).all(axis=1)
+    return item[is_varied], passages[is_varied]
+
+
+def _shingle_lists(width: int, texts: pa.Array) -> list[pa.Array]:
+    shingles, offsets = plain_words(texts).shingles(width)
     return [list_array(shingles.view(np.int64), offsets)]

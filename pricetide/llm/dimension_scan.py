@@ -152,7 +152,8 @@ def surviving_pairs(
         gaps = left.take(query, axis=0) - right.take(candidate, axis=0)
         partial += np.einsum("ij,ij->i", gaps, gaps)
         alive = np.flatnonzero(partial <= allowed * share + _TOLERANCE)
-        query, candidate, partial, allowed = (a[alive] for a in (query, candidate, partial, allowed))
+        query, candidate = query[alive], candidate[alive]
+        partial, allowed = partial[alive], allowed[alive]
     return query, candidate
 
 

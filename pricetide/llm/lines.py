@@ -61,7 +61,7 @@ def remove_boilerplate(
 
 
 def line_occurrences(docs: DataFrame, site: str) -> DataFrame:
-    """A row per line that isn't blank: its document and ``number``, and hashes of it and its site."""
+    """Each line that isn't blank: its document and ``number``, and hashes of it and its site."""
     site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     lines = F.posexplode(_lines_of(F.col("text"))).alias("number", "line")
     content = F.btrim("line", F.lit(_PADDING))

@@ -58,7 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold half or more of a benchmark item.
+    """Drop the documents that hold half of a benchmark item, or twelve of its words in a row.
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
