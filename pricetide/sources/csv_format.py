@@ -62,7 +62,9 @@ def unquote(field: Column) -> Column:
 def as_field(value: Column) -> Column:
     """The field that stands for a text or null, quoted only where it must be."""
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = (value == "") | value.contains(",") | _has_quoting(value)
+    # Hadoop drops a byte order mark that starts a part.
+    is_fragile = (value == "") | value.startswith("\N{BYTE ORDER MARK}")
+    needs_quotes = is_fragile | value.contains(",") | _has_quoting(value)
     return F.when(needs_quotes, quoted).otherwise(F.coalesce(value, F.lit("")))
 
 

@@ -72,7 +72,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``rows`` as a new table, by default in a ``session_folder``, and read them from there."""
+    """Write ``rows`` as a new table, by default in a ``session_folder``, and read them back."""
     spark = rows.sparkSession
     path = path or f"{session_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
