@@ -7,12 +7,13 @@ any such shift. Two equal windows therefore hold an equal anchor at the same off
 than a third of all positions are hashed and shuffled.
 
 Anchors that repeat are then extended to the windows around them, and only these windows are
-compared, by 128-bit fingerprints. No occurrences are ever paired up.
+compared, by 96-bit fingerprints. No occurrences are ever paired up. Of equal texts only the
+earliest is searched, since every window of the others repeats it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +28,8 @@ from pricetide.llm.arrays import draw, flat, list_array, mix, offsets_of, owners
 from pricetide.llm.batches import SLICE_BYTES, slices
 from pricetide.llm.corpus import KEY
 from pricetide.llm.words import Words, binary_array, written_words
+from pricetide.operators.joins import join_null_safe
+from pricetide.sources.scratch import checkpoint
 
 # Smallest difference covers, by period.
 _COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
@@ -34,7 +37,8 @@ _COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8,
 _SHORTEST_ANCHOR = 8
 
 _SLICE_BYTES = 4 * SLICE_BYTES
-_OCCURRENCE = "place long, variant int, start int, is_repeat boolean"
+# The bytes that vary from row to row stand together, so that the shuffle compresses the rest.
+_OCCURRENCE = "high long, start int, is_repeat boolean, place long, variant int"
 
 
 @dataclass(frozen=True)
@@ -63,8 +67,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Words stand between ASCII white space and are compared as written. Earlier means in a document
     of a smaller id, or before in the same one. Every row gives ``doc_id``, ``n_words``,
-    ``n_removed``, the ``removed`` spans of words (``start`` from 0, ``end`` exclusive) and ``text``,
-    the kept words joined by one space.
+    ``n_removed``, the ``removed`` spans of words (``start`` from 0, ``end`` exclusive) and as
+    ``text`` the kept words joined by one space.
 
     Null texts have no words, and texts shorter than a window lose none. A null id counts as the
     greatest. Rows that agree in id and text are one document and each get its result; different
@@ -72,20 +76,40 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     cover = Cover.for_window(window)
     texts = docs.select(*corpus.key(), corpus.doc_id(), corpus.text())
+    copies = _later_copies(texts)
 
-    anchors = texts.mapInArrow(partial(_anchors, cover), f"high long, {_OCCURRENCE}")
+    originals = texts.join(copies, list(KEY), "left_anti")
+    anchors = _map_in_order(originals, partial(_anchors, cover), _OCCURRENCE)
     has_company = F.count("*").over(Window.partitionBy("high")) > 1
     anchored = texts.join(_starts_by_document(anchors, has_company), list(KEY))
 
-    windows = anchored.mapInArrow(partial(_extend, cover), f"high long, low long, {_OCCURRENCE}")
+    windows = _map_in_order(anchored, partial(_extend, cover), f"low long, {_OCCURRENCE}")
     is_later = F.rank().over(Window.partitionBy("high", "low").orderBy(*KEY, "start")) > 1
-    return texts.join(_starts_by_document(windows, is_later), list(KEY), "left").mapInArrow(
+    judged = texts.join(_starts_by_document(windows, is_later), list(KEY), "left")
+    return judged.join(copies, list(KEY), "left").mapInArrow(
         partial(_cut_out, window),
         "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, "
         "text string",
     )
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The documents whose whole text an earlier one has, marked ``is_copy``."""
+    digests = checkpoint(texts.select(F.struct(*KEY).alias("key"), F.md5("text").alias("digest")))
+    shared = (
+        digests.groupBy("digest")
+        .agg(F.min("key").alias("first"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    later = join_null_safe(digests, shared, ["digest"]).where(F.col("key") != F.col("first"))
+    return checkpoint(later.select("key.*", F.lit(True).alias("is_copy")).distinct())
+
+
+def _map_in_order(texts: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """Which occurrences get a salt depends on the slices, so a repeated task must see the same."""
+    return texts.sortWithinPartitions(*KEY).mapInArrow(task, schema)
+
+
 def _starts_by_document(occurrences: DataFrame, is_repeat: Column) -> DataFrame:
     """The ``starts`` of each document's repeats: at most one per word."""
     return (
@@ -102,7 +126,8 @@ def _anchors(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         words = written_words(rows["text"])
         first, offsets = words.window_starts(cover.anchor_words)
         first = first[is_covered[(first - words.offsets[owners(offsets)]) % cover.period]]
-        hashes = {"high": words.sequence_hashes(first, cover.anchor_words)}
+        # Anchors that collide cost only a needless extension, so 48 bits are enough.
+        hashes = {"high": words.sequence_hashes(first, cover.anchor_words) << 16}
         yield _occurrences(rows, words, first, hashes, earliest_repeats=True)
 
 
@@ -115,10 +140,8 @@ def _extend(cover: Cover, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         beyond = np.maximum(np.minimum(starts, words.counts[row] - cover.window) + 1, lowest)
         origin = words.offsets[row]
         first = np.flatnonzero(_within(origin + lowest, origin + beyond, len(words.hashes)))
-        hashes = {
-            half: words.sequence_hashes(first, cover.window, seed)
-            for seed, half in enumerate(("high", "low"))
-        }
+        low, high = (words.sequence_hashes(first, cover.window, seed) for seed in (0, 1))
+        hashes = {"low": low << 32, "high": high}
         yield _occurrences(rows, words, first, hashes, earliest_repeats=False)
 
 
@@ -156,8 +179,8 @@ def _occurrences(
         values[later] = draw(mix(place[row[later]].view(np.uint64)), start[later] >> 6)
 
     columns = {name: values.view(np.int64) for name, values in hashes.items()}
-    location = {"place": place[row], "variant": variant[row], "start": start}
-    return pa.record_batch({**columns, **location, "is_repeat": is_repeat})
+    document = {"place": place[row], "variant": variant[row]}
+    return pa.record_batch({**columns, "start": start, "is_repeat": is_repeat, **document})
 
 
 def _cut_out(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,6 +189,8 @@ def _cut_out(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         starts, offsets = flat(rows["starts"])
         first = words.offsets[owners(offsets)] + starts
         is_removed = _within(first, first + window, len(words.hashes))
+        is_copy = rows["is_copy"].is_valid().to_numpy(zero_copy_only=False)
+        is_removed |= np.repeat(is_copy & (words.counts >= window), words.counts)
         kept_offsets = offsets_of(~is_removed)[words.offsets]
         # Words alternate with the gaps before them.
         pieces = binary_array(words.data, np.append(0, np.column_stack([words.starts, words.ends])))
