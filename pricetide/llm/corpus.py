@@ -22,10 +22,15 @@ def text() -> Column:
 
 
 def key() -> list[Column]:
-    """The columns of ``KEY``: the id, with null last, and a hash of the text."""
+    """The columns of ``KEY``: the id, with null last, and a hash of the text.
+
+    Any number of texts may lack an id, so their hash is long. Otherwise a short one, which is
+    cheaper to shuffle, tells apart the few texts that may share an id.
+    """
+    short_hash = F.pmod(F.xxhash64("text"), 2**32)
     return [
         F.coalesce(doc_id(), F.lit(_LAST_PLACE)).alias("place"),
-        F.hash("text").alias("variant"),
+        F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(short_hash).alias("variant"),
     ]
 
 

@@ -38,7 +38,7 @@ _SHORTEST_ANCHOR = 8
 
 _SLICE_BYTES = 4 * SLICE_BYTES
 # The bytes that vary from row to row stand together, so that the shuffle compresses the rest.
-_OCCURRENCE = "high long, start int, is_repeat boolean, place long, variant int"
+_OCCURRENCE = "high long, start int, is_repeat boolean, place long, variant long"
 
 
 @dataclass(frozen=True)
