@@ -19,6 +19,7 @@ from pricetide.models.staging import Detail, stage_prices
 from pricetide.operators.frames import all_present, small_frame, union_all
 from pricetide.plans import export, incremental, ingest, refresh, resume, rolling
 from pricetide.schemas import FEED_COLUMNS
+from pricetide.session import run_together
 from pricetide.sources import csv_records, inputs, landing
 from pricetide.sources.csv_format import is_one_record
 from pricetide.sources.files import escape_glob
@@ -51,9 +52,14 @@ def load_csv_glob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every relation of a full refresh from the landed feed, extracts and rate responses."""
-    payloads = inputs.fx_payloads(spark, data_dir)
-    with inputs.landed_market_files(spark, data_dir) as folder:
-        landing.land_table(inputs.raw_prices(spark, data_dir), f"{folder}/{refresh.FEED_FILE}")
+    feed, payloads = inputs.raw_prices(spark, data_dir), inputs.fx_payloads(spark, data_dir)
+    extracts = inputs.market_files(spark, data_dir), inputs.market_file_records(spark, data_dir)
+    with scratch_folder(spark, "landing") as folder:
+        deliveries = [
+            lambda: landing.land_files(*extracts, folder),
+            lambda: landing.land_table(feed, f"{folder}/{refresh.FEED_FILE}"),
+        ]
+        run_together(spark, deliveries)
         return refresh.refresh_warehouse(Warehouse.scratch(spark), folder, payloads)
 
 

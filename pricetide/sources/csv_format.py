@@ -52,11 +52,13 @@ def split_record(text: Column) -> Column:
     return F.when(~_has_quoting(text), F.split(text, ",")).when(is_one_record(text), quoted_fields)
 
 
-def unquote(field: Column) -> Column:
-    """The value that a field of ``split_record`` stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).when(field != "", field)
+def unquote(field: str) -> Column:
+    """The value that a field of ``split_record`` stands for.
+
+    The field is given in SQL, because building hundreds of these call by call takes seconds.
+    """
+    unescaped = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({field}, '"'), {unescaped}, if({field} = '', NULL, {field}))""")
 
 
 def as_field(value: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pricetide.operators.frames import small_frame
+from pricetide.session import SESSION_DEFAULTS, build_session
 from pricetide.sources import scratch
 from pricetide.sources.catalog import query_warehouse
 from pricetide.sources.jdbc import embedded_database
@@ -160,3 +161,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_what_spark_was_launched_with_wins_over_the_defaults(spark):
+    zone = "spark.sql.session.timeZone"
+    launched_with = spark.conf.get(zone)
+    assert build_session().conf.get(zone) == launched_with != SESSION_DEFAULTS[zone]
