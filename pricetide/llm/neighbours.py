@@ -28,9 +28,10 @@ from pricetide.llm.dimension_scan import (
     scan_lists,
 )
 from pricetide.operators.joins import broadcast_if_small
-from pricetide.sources.scratch import checkpoint
+from pricetide.sources.scratch import checkpoint, materialized
 
 _CANDIDATES = "query_id long, vec_id long, score double"
+_STORED_LIST = "cell long, list int, ids binary, originals binary, norms binary, blocks binary"
 _CLUSTERING_STEPS = 10
 _SAMPLE_PER_LIST = 8
 # The most entries of one matrix product.
@@ -39,9 +40,10 @@ _PRODUCT_VALUES = 4_000_000
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``lists`` has a row for each list and cell; ``cells`` gives each list's first and last."""
+    """Each list's centroid, size, first and last cell; ``lists`` has a row per list and cell."""
 
     centroids: np.ndarray
+    sizes: np.ndarray
     cells: np.ndarray
     rotation: Rotation
     lists: DataFrame
@@ -66,39 +68,35 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 def build_index(
     vectors: DataFrame,
     sample_size: int = 32_768,
-    cell_rows: int = 8_192,
+    cell_values: int = 1_000_000,
     block_columns: int = 16,
     significance: float = 1e-3,
 ) -> VectorIndex:
     """Index all ``usable_vectors``; shorter ones are padded with zeros.
 
     The centroids, about as many as the square root of the number of vectors, are fitted on at most
-    ``sample_size`` of them. ``significance`` is the chance that one test abandons a candidate
-    that would just have made it.
+    ``sample_size`` of them. A cell holds vectors of about ``cell_values`` components together.
+    ``significance`` is the chance that one test abandons a candidate that would just have made it.
     """
     count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     rotation = Rotation.random(dimensions or 1, block_columns, significance)
     sample = matrix_of(_sample(vectors, count, sample_size)["vector"], rotation.dimensions)
     centroids = _centroids(sample, min(math.isqrt(count), sample_size // _SAMPLE_PER_LIST + 1))
 
-    assigned = vectors.mapInArrow(
-        partial(_assign, centroids), vectors.withColumn("list", F.lit(0)).schema
-    )
-    sizes = np.zeros(len(centroids), np.int64)
-    for number, size in assigned.groupBy("list").count().collect():
-        sizes[number] = size
-    starts = offsets_of(sizes)[:-1]
-    position = F.lit(starts)[F.col("list")] + F.pmod(F.xxhash64("id"), F.lit(sizes)[F.col("list")])
-    lists = (
-        assigned.withColumn("cell", F.floor(position / cell_rows))
-        .groupBy("cell", "list")
-        .applyInArrow(
-            lambda members: _store_list(rotation, members),
-            "cell long, list int, ids binary, originals binary, norms binary, blocks binary",
+    cell_rows = math.ceil(cell_values / rotation.dimensions)
+    with_list = f"{vectors.schema.toDDL()}, list int"
+    with materialized(vectors.mapInArrow(partial(_assign, centroids), with_list)) as assigned:
+        counts = dict(assigned.groupBy("list").count().collect())
+        sizes = np.array([counts.get(number, 0) for number in range(len(centroids))])
+        starts, own = offsets_of(sizes)[:-1], F.col("list")
+        position = F.lit(starts)[own] + F.pmod(F.xxhash64("id"), F.lit(sizes)[own])
+        lists = checkpoint(
+            assigned.withColumn("cell", F.floor(position / cell_rows))
+            .groupBy("cell", "list")
+            .applyInArrow(lambda members: _store_list(rotation, members), _STORED_LIST)
         )
-    )
     cells = np.column_stack([starts, starts + np.maximum(sizes - 1, 0)]) // cell_rows
-    return VectorIndex(centroids, cells, rotation, checkpoint(lists))
+    return VectorIndex(centroids, sizes, cells, rotation, lists)
 
 
 def probes_for_recall(
@@ -132,12 +130,9 @@ def search(
     until they hold k others, so it has fewer rows only if the index has no more. A task meets one
     cell with about ``block_queries`` queries.
     """
-    sizes = np.zeros(len(index.centroids), np.int64)
-    for number, n_bytes in index.lists.groupBy("list").agg(F.sum(F.length("ids"))).collect():
-        sizes[number] = n_bytes // 8
     routed = checkpoint(
         queries.mapInArrow(
-            partial(_route, index.centroids, index.cells, sizes, probes, k),
+            partial(_route, index.centroids, index.cells, index.sizes, probes, k),
             f"{queries.schema.toDDL()}, cell long, lists array<int>",
         )
     )
@@ -222,7 +217,7 @@ def _route(
         probed = order[query, turn]
         first, last = cells[probed].T
         spans = last - first + 1
-        query, probed, cell = np.repeat(query, spans), np.repeat(probed, spans), ranges(first, spans)
+        query, probed, cell = query.repeat(spans), probed.repeat(spans), ranges(first, spans)
         by_cell = np.lexsort((cell, query))
         heads = np.flatnonzero(run_starts(query[by_cell], cell[by_cell]))
         yield (
