@@ -72,6 +72,13 @@ def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def interleaved(takes_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The values of two arrays in their own orders, the next of ``first`` wherever it says so."""
+    from_first, from_second = np.cumsum(takes_first), len(first) + np.cumsum(~takes_first)
+    positions = np.where(takes_first, from_first, from_second) - 1
+    return pa.concat_arrays([first, second]).take(positions)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -7,12 +7,9 @@ so the lexicon's size decides the speed but never the ids.
 
 from __future__ import annotations
 
-import heapq
-import json
+import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,95 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm import corpus
-from pricetide.llm.arrays import flat, list_array, offsets_of
+from pricetide.llm.arrays import flat, interleaved, list_array
 from pricetide.llm.batches import SLICE_BYTES, cut, slices
+from pricetide.llm.byte_pairs import BytePairModel
+from pricetide.llm.frequencies import most_frequent
 from pricetide.llm.pretokenizer import split_words
 from pricetide.llm.transducer import Transducer
-from pricetide.llm.words import binary_array, utf8_of
+from pricetide.llm.words import utf8_of
 from pricetide.sources.files import Files
-from pricetide.sources.scratch import scratch_path
-
-_MERGED_AWAY = -1
-
-
-@dataclass(frozen=True)
-class BytePairModel:
-    """``merges`` maps a pair of ids to its rank and the merged id; ``spellings`` ids to bytes."""
-
-    byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
-    specials: dict[bytes, int]
-    spellings: pa.Array
-
-    @classmethod
-    def load(cls, path: str) -> BytePairModel:
-        """Read a plain byte-level BPE in the JSON format of the tokenizers library."""
-        config = json.loads(Path(path).read_text(encoding="utf-8"))
-        if not _is_plain_byte_level(config):
-            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        ids, signs = config["model"]["vocab"], _byte_signs()
-        pairs = [pair.split() if isinstance(pair, str) else pair for pair in config["model"]["merges"]]
-        specials = {added["content"].encode(): added["id"] for added in config["added_tokens"]}
-        byte_of = {sign: byte for byte, sign in enumerate(signs)}
-        spellings = {number: special for special, number in specials.items()}
-        for token, number in ids.items():
-            if number not in spellings:
-                spellings[number] = bytes(byte_of[sign] for sign in token)
-        return cls(
-            [ids[sign] for sign in signs],
-            {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
-            specials,
-            pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)]),
-        )
-
-    def merge(self, word: bytes) -> list[int]:
-        """A word's ids: pairs merge by rank and then from the left, in time n log n."""
-        if word in self.specials:
-            return [self.specials[word]]
-        # The extra entry ends the linked list on the right and, as index -1, on the left.
-        ids = [*map(self.byte_ids.__getitem__, word), _MERGED_AWAY]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        rule_for = self.merges.get
-        queue = [(rule, at) for at, pair in enumerate(zip(ids, ids[1:])) if (rule := rule_for(pair))]
-        heapq.heapify(queue)
-        while queue:
-            rule, at = heapq.heappop(queue)
-            right = after[at]
-            if rule_for((ids[at], ids[right])) != rule:
-                continue
-            ids[at], ids[right] = rule[1], _MERGED_AWAY
-            after[at], before[after[right]] = after[right], at
-            for left in (before[at], at):
-                if left >= 0 and (rule := rule_for((ids[left], ids[after[left]]))):
-                    heapq.heappush(queue, (rule, left))
-        return [number for number in ids if number != _MERGED_AWAY]
-
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        ids, offsets = flat(id_lists)
-        is_known = (ids >= 0) & (ids < len(self.spellings))
-        data, token_offsets = utf8_of(self.spellings.take(ids[is_known].astype(np.int32)))
-        spelled = binary_array(data, token_offsets[offsets_of(is_known)[offsets]])
-        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
+from pricetide.sources.scratch import session_folder
 
 
 def build_lexicon(
-    docs: DataFrame, model: BytePairModel, max_words: int = 200_000, max_word_bytes: int = 48
+    docs: DataFrame, model: BytePairModel, max_words: int = 100_000, max_word_bytes: int = 48
 ) -> str:
-    """Compile the most frequent words that occur more than once; returns the file's shared path."""
+    """Compile the most frequent words that occur more than once, and return the file's path.
+
+    The file stays in the shared folder for as long as the application runs.
+    """
     spark = docs.sparkSession
-    frequent = (
-        docs.select(corpus.text())
-        .mapInArrow(partial(_count_words, list(model.specials)), "word binary, n long")
-        .where(F.octet_length("word") <= max_word_bytes)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "word")
-        .limit(max_words)
+    counts = docs.select(corpus.text()).mapInArrow(
+        partial(_count_words, list(model.specials)), "value binary, n long"
     )
-    words = frequent.toArrow()["word"].to_pylist()
-    lexicon = Transducer.compile({word: model.merge(word) for word in words})
-    path = scratch_path(spark, "lexicon")
+    words = most_frequent(counts.where(F.octet_length("value") <= max_word_bytes), 2, max_words)
+    lexicon = Transducer.compile(dict(zip(words.to_pylist(), model.merge_all(words).to_pylist())))
+    # Executors know distributed files by their names alone.
+    path = f"{session_folder(spark, 'lexicon')}/{uuid.uuid4().hex}.lexicon"
     Files(spark).write_bytes(path, lexicon.to_bytes())
     return path
 
@@ -144,7 +78,7 @@ def _count_words(
 ) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, 4 * SLICE_BYTES):
         words, counts = split_words(rows["text"], specials)[0].value_counts().flatten()
-        yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts})
+        yield pa.record_batch({"value": words.cast(pa.binary()), "n": counts})
 
 
 def _encode(
@@ -163,33 +97,11 @@ def _encode(
 
 def _ids_of(words: pa.Array, lexicon: Transducer, model: BytePairModel) -> pa.Array:
     is_known, ids, offsets = lexicon.look_up(*utf8_of(words))
-    known = list_array(ids.astype(np.int32), offsets)
-    merged = pa.array(map(model.merge, words.filter(~is_known).to_pylist()), known.type)
-    source = np.where(is_known, np.arange(len(words)), len(words) + np.cumsum(~is_known) - 1)
-    return pa.concat_arrays([known, merged]).take(source)
+    known = list_array(ids.astype(np.int32), offsets).filter(is_known)
+    return interleaved(is_known, known, model.merge_all(words.filter(~is_known)))
 
 
 def _decode(model: BytePairModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in cut(batch, batch["ids"].value_lengths().fill_null(0).to_numpy()):
             yield pa.record_batch({"doc_id": rows["doc_id"], "text": model.decode(rows["ids"])})
-
-
-def _byte_signs() -> list[str]:
-    """How a vocabulary writes each byte: as itself if that is visible, else from U+0100 on."""
-    spare = map(chr, range(256, 512))
-    latin = map(chr, range(256))
-    return [sign if sign.isprintable() and sign != " " else next(spare) for sign in latin]
-
-
-def _is_plain_byte_level(config: dict) -> bool:
-    model, splitter = config["model"], config["pre_tokenizer"] or {}
-    variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    matching = ("single_word", "lstrip", "rstrip")
-    return (
-        (model.get("type"), splitter.get("type"), config["normalizer"]) == ("BPE", "ByteLevel", None)
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(model.get(option) for option in variations)
-        and not any(added[option] for added in config["added_tokens"] for option in matching)
-    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.llm import bpe, corpus, neighbours
+from pricetide.llm.byte_pairs import BytePairModel
 from pricetide.llm.corpus import KEY
 from pricetide.llm.decontamination import find_contamination
 from pricetide.llm.labels import is_held_out
@@ -46,7 +47,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``ids`` and the text ``decoded`` from them, through a lexicon of these rows."""
-    model = bpe.BytePairModel.load(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    model = BytePairModel.load(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     return bpe.encode(docs, model, bpe.build_lexicon(docs, model), with_decoded=True)
 
 
@@ -131,6 +132,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty largest inner products found for every twentieth embedding."""
     embeddings = read_table(spark, data_dir, "embeddings")
     with materialized(neighbours.usable_vectors(embeddings, "vec_id", "embedding")) as vectors:
-        index, queries = neighbours.build_index(vectors), vectors.where(vectors.id % QUERY_EVERY == 0)
+        index = neighbours.build_index(vectors)
+        queries = vectors.where(F.col("id") % QUERY_EVERY == 0)
         probes = neighbours.probes_for_recall(index, queries, NEIGHBOURS)
         return neighbours.search(index, queries, NEIGHBOURS, probes)
