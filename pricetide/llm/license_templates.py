@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-import string
 from dataclasses import dataclass
 
-# After A to Z are lower-cased, a word is a run of ASCII letters, digits and anything beyond ASCII.
+# In lower-cased text, a word is a run of ASCII letters, digits and anything beyond ASCII.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The one sign beyond ASCII whose lower case is an ASCII letter, and a stand-in that stays apart.
+LOOKALIKE = "\N{KELVIN SIGN}", "\N{LATIN SMALL LETTER KRA}"
 
 
 def words_of(text: str) -> list[str]:
-    lowered = text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
-    return re.findall(WORD_PATTERN, lowered)
+    return re.findall(WORD_PATTERN, text.replace(*LOOKALIKE).lower())
 
 
 @dataclass(frozen=True)

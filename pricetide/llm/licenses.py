@@ -9,7 +9,6 @@ never the result. All of this is built-in expressions, and the scan needs no shu
 
 from __future__ import annotations
 
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm import corpus
-from pricetide.llm.license_templates import TEMPLATES, WORD_PATTERN, Template
+from pricetide.llm.license_templates import LOOKALIKE, TEMPLATES, WORD_PATTERN, Template
 from pricetide.operators.frames import with_evaluated
 
 
@@ -31,7 +30,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     if not templates:
         raise ValueError("at least one template is needed")
-    lowered = F.translate(corpus.text(), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.lower(F.replace(corpus.text(), *map(F.lit, LOOKALIKE)))
     words = F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
     postings = rare_word_postings(templates, _document_frequencies(docs, words, templates))
 
