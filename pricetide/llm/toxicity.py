@@ -37,14 +37,11 @@ _HASH_BITS = 40
 class Training:
     """How a model is fitted.
 
-    ``max_per_class`` bounds the labelled sample. A feature gets a coordinate once it occurs in
-    ``min_toxic_docs`` toxic examples: a rarer one could hardly pass the L1 threshold upwards, and
-    harmless words must not outweigh an insult. ``max_coordinates`` bounds the state that is
-    broadcast; should more features qualify, the most frequent are taken.
+    ``max_per_class`` bounds the labelled sample. ``max_coordinates`` bounds the state that is
+    broadcast; should more features of the sample qualify, the most frequent are taken.
     """
 
     max_per_class: int = 20_000
-    min_toxic_docs: int = 2
     max_coordinates: int = 2_000_000
     shards: int = 6
     epochs: int = 4
@@ -53,6 +50,15 @@ class Training:
     l1: float = 2.0
     l2: float = 0.0
 
+    @property
+    def min_toxic_docs(self) -> int:
+        """In how many toxic examples a feature must occur to get a coordinate.
+
+        An example moves the averaged gradient sum by less than 1 / ``shards`` an epoch, so a rarer
+        feature stays below the L1 threshold. And harmless words must not outweigh an insult.
+        """
+        return int(self.l1 * self.shards / self.epochs) + 1
+
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights for adjusted gradient sums ``z`` and squared gradient sums ``n``."""
         beyond_threshold = z - np.clip(z, -self.l1, self.l1)
