@@ -5,8 +5,8 @@
    *hub*, and all buckets of a hub form one *canopy*. A text so travels about once, not once a band.
 3. A canopy is verified in a task, which computes exact multiset overlaps and returns only enough
    links to connect what is similar. A large canopy is split into blocks that each include the hub.
-4. Members of a split canopy that did not reach its hub are *strays*. Those that share too little
-   with all others to have a partner are ruled out, and the rest meet the other blocks.
+4. Members of a split canopy that did not reach its hub are *strays*. Shingles that are a text's own
+   bound how large a partner can be, which rules out most; the rest meet the other blocks.
 5. Classes are the connected components of the links.
 
 Every two nodes that share a bucket thus end up compared, connected or proven dissimilar, and a huge
@@ -18,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +72,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         fetching = texts.join(wanted, ["node", "place"]).select("node", "text").distinct()
         with materialized(fetching) as candidates:
             links = _links(members, candidates, similarity)
+        links = links.select([F.hex(end).alias(end) for end in links.columns])
         rows = signed.select("doc_id", *KEY, F.hex("node").alias("node"))
         rows = checkpoint(with_components(rows, "node", links).drop("node"))
 
@@ -107,27 +110,29 @@ def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     members = join_null_safe(members, members.groupBy("hub").agg(n_blocks), ["hub"])
     own_block = F.array(F.pmod(F.xxhash64("node"), "n_blocks"))
     every_block = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(own_block)
+    is_hub = F.col("node") == F.col("hub")
+    blocks = F.when(is_hub, every_block).otherwise(own_block)
     links = _verified(members.withColumn("cell", F.explode(blocks)), texts, similarity)
 
     split = checkpoint(members.where(F.col("n_blocks") > 1).drop("n_blocks"))
     if split.isEmpty():
         return links
-    labelled = with_components(split.withColumn("name", F.hex("node")), "name", links)
-    hubs = labelled.where(F.col("node") == F.col("hub")).select("hub", "component")
-    marked = join_null_safe(labelled, hubs.toDF("hub", "hub_component"), ["hub"]).select(
-        *split.columns, (F.col("component") != F.col("hub_component")).alias("is_stray")
+    reached = links.select(F.col("left").alias("hub"), F.col("right").alias("node"), "right")
+    marked = split.join(reached.distinct(), ["hub", "node"], "left").select(
+        *split.columns, (F.isnull("right") & ~is_hub).alias("is_stray")
     )
-    viable = checkpoint(_with_possible_partner(marked, split, texts, similarity))
-    return links.unionByName(_verified(_stray_cells(viable, similarity), texts, similarity))
+    cells = _stray_cells(_possible_partners(marked, texts, similarity), similarity)
+    return links.unionByName(_verified(cells, texts, similarity))
 
 
-def _with_possible_partner(
-    marked: DataFrame, split: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Leave out the members whose shingles are too often theirs alone to reach the threshold."""
+def _possible_partners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may have a partner, with the greatest size that it can have as ``reach``.
+
+    Texts of sizes a and b need an overlap of (a + b) t / (1 + t) to reach the threshold t, and a
+    shingle that no other member has cannot be part of it.
+    """
     private = (
-        texts.join(split, "node", "left_semi")
+        texts.join(members, "node", "left_semi")
         .select(F.xxhash64("node").alias("owner"), "text")
         .mapInArrow(partial(_units, similarity.shingle_words), "unit long, owner long, n long")
         .groupBy("unit")
@@ -136,28 +141,42 @@ def _with_possible_partner(
         .groupBy("owner")
         .agg(F.count("*").alias("n_private"))
     )
-    at_best = (F.col("size") - F.coalesce("n_private", F.lit(0))) / F.col("size")
-    return (
-        marked.join(private, F.xxhash64("node") == F.col("owner"), "left")
-        .where(at_best >= similarity.threshold)
-        .select(*marked.columns)
+    size, reach = F.col("size"), F.col("reach")
+    shared = size - F.coalesce("n_private", F.lit(0))
+    largest_partner = F.ceil(shared + shared / similarity.threshold - size)
+    bounded = checkpoint(
+        members.join(private, F.xxhash64("node") == F.col("owner"), "left")
+        .where(shared / size >= similarity.threshold)
+        .select(*members.columns, largest_partner.alias("reach"))
     )
+    smallest = bounded.groupBy("hub").agg(F.min(size).alias("smallest"))
+    return checkpoint(join_null_safe(bounded, smallest, ["hub"]).where(reach >= F.col("smallest")))
 
 
 def _stray_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the strays' blocks first; cell (i, j) joins stray block i with each block j from i."""
-    is_stray, size = F.col("is_stray"), F.col("size")
-    counts = members.groupBy("hub").agg(
-        _blocks_for(F.when(is_stray, size), similarity).alias("n_stray"),
-        _blocks_for(F.when(~is_stray, size), similarity).alias("n_settled"),
+    """Deal the members into blocks of three kinds, and seat them in a cell per pair of blocks.
+
+    Strays of the first kind meet all blocks. Those of the second can only have smaller partners, so
+    no two of them are similar; and the third kind, who reached the hub, are connected already.
+    """
+    size, kind = F.col("size"), F.col("kind")
+    members = members.withColumn(
+        "kind", F.when(~F.col("is_stray"), 2).when(F.col("reach") < size, 1).otherwise(0)
+    )
+    counts = [_blocks_for(F.when(kind == number, size), similarity) for number in range(3)]
+    plan = members.groupBy("hub").agg(F.array(F.lit(0), *accumulate(counts)).alias("firsts"))
+    first, beyond, total = (F.col("firsts")[at] for at in (kind, kind + 1, 3))
+    block = first + F.pmod(F.xxhash64("node"), beyond - first)
+    skipped = F.when(kind > 0, beyond - first).otherwise(0)
+    partners = F.transform(
+        F.sequence(F.lit(0), total - skipped - 1),
+        lambda number: F.when(number < first, number).otherwise(number + skipped),
     )
-    n_stray, n_settled, luck = F.col("n_stray"), F.col("n_settled"), F.xxhash64("node")
-    block = F.when(is_stray, F.pmod(luck, n_stray)).otherwise(n_stray + F.pmod(luck, n_settled))
-    partners = F.sequence(F.lit(0), F.when(is_stray, n_stray + n_settled).otherwise(n_stray) - 1)
     return (
-        join_null_safe(members, counts.where(n_stray > 0), ["hub"])
-        .select("hub", "node", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumn("cell", F.sort_array(F.array("block", "partner")))
+        join_null_safe(members, plan, ["hub"])
+        .where(total > skipped)
+        .withColumn("partner", F.explode(partners))
+        .withColumn("cell", F.sort_array(F.array(block, "partner")))
     )
 
 
@@ -175,7 +194,6 @@ def _verified(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         .join(texts, "node")
         .groupBy("hub", "cell")
         .applyInArrow(lambda cell: _spanning_links(similarity, cell), "left binary, right binary")
-        .select(F.hex("left").alias("left"), F.hex("right").alias("right"))
     )
 
 
@@ -188,6 +206,8 @@ def _bands(similarity: Similarity, texts: pa.Array) -> list[np.ndarray | pa.Arra
 
 
 def _spanning_links(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """Link each node to the first of its group of similar ones. The hub comes first."""
+    cell = cell.take(pc.sort_indices(pc.not_equal(cell["node"], cell["hub"])))
     bags = Bags.of(cell["text"].combine_chunks(), similarity.shingle_words)
     is_similar = np.triu(bags.similarities() >= similarity.threshold, 1)
     roots = smallest_connected(cell.num_rows, *np.nonzero(is_similar))
