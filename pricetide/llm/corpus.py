@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.frames import column_named
 
-# These two columns tell documents apart even if ids are null or shared. Neither is ever null.
+# These two columns tell documents apart even if ids are null or shared. Spark must see that
+# neither can be null, or joins on them add filters and stop sharing one shuffle of the texts.
 KEY = ("place", "variant")
 _LAST_PLACE = 2**63 - 1
 
@@ -27,7 +28,7 @@ def key() -> list[Column]:
     Any number of texts may lack an id, so their hash is long. Otherwise a short one, which is
     cheaper to shuffle, tells apart the few texts that may share an id.
     """
-    short_hash = F.pmod(F.xxhash64("text"), 2**32)
+    short_hash = F.xxhash64("text").bitwiseAND(2**32 - 1)
     return [
         F.coalesce(doc_id(), F.lit(_LAST_PLACE)).alias("place"),
         F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(short_hash).alias("variant"),

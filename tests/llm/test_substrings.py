@@ -6,7 +6,7 @@ import pytest
 from pricetide.llm import queries
 from pricetide.llm.substrings import Cover, remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, corpus_of, documents_of, prose
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def brute_force(texts, window):
@@ -41,6 +41,13 @@ def test_any_two_positions_reach_the_cover_by_one_shift_within_the_window(window
             assert any(remainders <= set(cover.remainders) for remainders in both)
 
 
+def test_all_steps_share_one_shuffle_of_the_texts(spark, small_data, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = queries.substring_dedup(spark, small_data)
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_single_window_is_found_at_every_alignment_and_one_word_less_is_not(spark):
     texts = []
     for case in range(2 * 13 * 13):
