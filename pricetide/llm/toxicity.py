@@ -1,9 +1,12 @@
 """A toxicity classifier: logistic regression over hashed words, fitted by FTRL-proximal.
 
 A text's features are its words, their stems, and its word pairs with up to two words skipped. Each
-counts once, so an insult weighs as much in a long text as in a short one. FTRL-proximal (McMahan et
-al., 2013) gives every coordinate its own learning rate, and its L1 term leaves most weights at
-exactly zero, so the model that is sent to the executors is small.
+counts once, so an insult weighs as much in a long text as in a short one. That it occurs again is a
+feature of its own, which tells a passing mention from abuse. A feature's value is its naive Bayes
+log ratio (Wang and Manning, 2012), so the telling ones are learnt from few labels.
+
+FTRL-proximal (McMahan et al., 2013) gives every coordinate its own learning rate, and its L1 term
+leaves most weights at exactly zero, so the model that is sent to the executors is small.
 
 Training is data-parallel. In each epoch, every shard runs the online algorithm over its examples
 from the common state, and the resulting states are averaged.
@@ -37,28 +40,25 @@ _HASH_BITS = 40
 class Training:
     """How a model is fitted.
 
-    ``max_per_class`` bounds the labelled sample. ``max_coordinates`` bounds the state that is
-    broadcast; should more features of the sample qualify, the most frequent are taken.
+    ``max_per_class`` bounds the labelled sample. A feature gets a coordinate if it occurs in
+    ``min_toxic_docs`` toxic examples and raises the odds by the factor ``min_ratio``, after
+    ``prior_docs`` average examples are added to its counts. So harmless words never outweigh an
+    insult. ``max_coordinates`` bounds the state that is broadcast; should more features of the
+    sample be frequent enough, the most frequent are taken.
     """
 
     max_per_class: int = 20_000
     max_coordinates: int = 2_000_000
+    min_toxic_docs: int = 3
+    min_ratio: float = 2.0
+    prior_docs: float = 3.0
     shards: int = 6
     epochs: int = 4
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.0
     l2: float = 0.0
 
-    @property
-    def min_toxic_docs(self) -> int:
-        """In how many toxic examples a feature must occur to get a coordinate.
-
-        An example moves the averaged gradient sum by less than 1 / ``shards`` an epoch, so a rarer
-        feature stays below the L1 threshold. And harmless words must not outweigh an insult.
-        """
-        return int(self.l1 * self.shards / self.epochs) + 1
-
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The weights for adjusted gradient sums ``z`` and squared gradient sums ``n``."""
         beyond_threshold = z - np.clip(z, -self.l1, self.l1)
@@ -89,7 +89,8 @@ def fit_toxicity(
     sampled = with_sampled_labels(texts, labels, "toxic", training.max_per_class)
     with materialized(sampled.distinct()) as sample:
         classes = sample.groupBy("label").agg(F.count("*"), F.max("weight")).collect()
-        features = _admitted_features(sample, training)
+        sample_log_odds = sum((2 * label - 1) * np.log(2 * n + 1) for label, n, _ in classes)
+        features, values = _telling_features(sample, float(sample_log_odds), training)
         examples = checkpoint(
             map_texts(
                 sample.select("label", F.xxhash64("doc_id", "text").alias("luck"), "text"),
@@ -99,18 +100,18 @@ def fit_toxicity(
             .repartitionById(training.shards, F.pmod("luck", F.lit(training.shards)).cast("int"))
             .sortWithinPartitions("luck")
         )
-    sample_log_odds = sum((2 * label - 1) * np.log(2 * count + 1) for label, count, _ in classes)
     sampling_bias = sum((2 * label - 1) * np.log(weight) for label, _, weight in classes)
 
     # The rows are z and n; the last coordinate belongs to the constant feature.
-    state = np.zeros((2, len(features.keys) + 1), np.float32)
+    values = np.append(values, 1).astype(np.float32)
+    state = np.zeros((2, len(values)), np.float32)
     for _ in range(training.epochs if classes else 0):
-        epoch = partial(_train_shard, training, sample_log_odds, state)
+        epoch = partial(_train_shard, training, sample_log_odds, values, state)
         results = examples.mapInArrow(epoch, "state binary").toArrow()["state"].to_pylist()
         state = sum(np.frombuffer(result, np.float32) for result in results) / len(results)
         state = state.reshape(2, -1)
 
-    weights = training.weights(*state.astype(np.float64))
+    weights = values * training.weights(*state.astype(np.float64))
     used = np.flatnonzero(weights[:-1])
     intercept = float(weights[-1] + sample_log_odds + sampling_bias)
     return ToxicityModel(SortedKeys(features.keys[used]), weights[used], intercept)
@@ -126,21 +127,42 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_texts(texts, model.scores, "score double")
 
 
-def _admitted_features(sample: DataFrame, training: Training) -> SortedKeys:
-    toxic = sample.where(F.col("label") == 1).select("text")
-    counts = toxic.mapInArrow(_count_features, "value long, n long")
+def _telling_features(
+    sample: DataFrame, log_odds: float, training: Training
+) -> tuple[SortedKeys, np.ndarray]:
+    """The features that get a coordinate, and how much each adds to the sample's ``log_odds``."""
+    is_toxic = F.col("label") == 1
+    counts = sample.where(is_toxic).select("text").mapInArrow(_count_features, "value long, n long")
     frequent = most_frequent(counts, training.min_toxic_docs, training.max_coordinates)
-    return SortedKeys(np.sort(frequent.to_numpy()).astype(np.uint64))
+    candidates = SortedKeys(np.sort(frequent.to_numpy()))
+
+    n_toxic = F.count_if(is_toxic) + training.prior_docs * float(sigmoid(log_odds))
+    n_clean = F.count_if(~is_toxic) + training.prior_docs * float(sigmoid(-log_odds))
+    look_up = partial(_coordinate_lists, candidates)
+    telling = (
+        map_texts(sample.select("label", "text"), look_up, "numbers array<int>")
+        .select("label", F.explode("numbers").alias("number"))
+        .groupBy("number")
+        .agg((F.log(n_toxic / n_clean) - log_odds).cast("float").alias("value"))
+        .where(F.exp("value") >= training.min_ratio)
+        .toArrow()
+        .sort_by("number")
+    )
+    return SortedKeys(candidates.keys[telling["number"].to_numpy()]), telling["value"].to_numpy()
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
-        features, counts = np.unique(_once_per_text(_features(rows["text"]))[1], return_counts=True)
+        features, counts = np.unique(_features(rows["text"])[1], return_counts=True)
         yield pa.record_batch({"value": features, "n": counts})
 
 
 def _train_shard(
-    training: Training, offset: float, state: np.ndarray, batches: Iterable[pa.RecordBatch]
+    training: Training,
+    offset: float,
+    values: np.ndarray,
+    state: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The state after one online pass over a shard, or nothing if the shard is empty."""
     (z, n), has_examples = state.astype(np.float64), False
@@ -148,9 +170,9 @@ def _train_shard(
         coordinates, offsets = flat(batch["coordinates"])
         for label, own in zip(batch["label"].to_pylist(), np.split(coordinates, offsets[1:-1])):
             active, has_examples = np.append(own, len(z) - 1), True
-            squares = n[active]
+            squares, inputs = n[active], values[active]
             weights = training.weights(z[active], squares)
-            gradient = sigmoid(offset + weights.sum()) - label
+            gradient = (sigmoid(offset + (weights * inputs).sum()) - label) * inputs
             slowing = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / training.alpha
             z[active] += gradient - slowing * weights
             n[active] = squares + gradient**2
@@ -158,31 +180,36 @@ def _train_shard(
         yield pa.record_batch({"state": [np.array([z, n], np.float32).tobytes()]})
 
 
-def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the text and the hash of all its occurrences."""
-    words, spare_bits = plain_words(texts), 64 - _HASH_BITS
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For words, stems and pairs in turn, the text and the hash of all their occurrences."""
+    words = plain_words(texts)
     row, hashes = owners(words.offsets), words.hashes
-    yield row, hashes >> spare_bits
+    yield row, hashes
     for size in _STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
-        yield row[longer], mix(words.stem_hashes(longer, size)) >> spare_bits
+        yield row[longer], mix(words.stem_hashes(longer, size))
     for distance in _PAIR_DISTANCES:
         first = np.flatnonzero(row[:-distance] == row[distance:])
-        pairs = mix(mix(hashes[first] + distance) + hashes[first + distance])
-        yield row[first], pairs >> spare_bits
+        yield row[first], mix(mix(hashes[first] + distance) + hashes[first + distance])
 
 
-def _once_per_text(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a feature, in that order."""
-    pairs = np.concatenate([row << _HASH_BITS | feature.view(np.int64) for row, feature in found])
+def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a feature, in that order. Odd features stand for repeats."""
+    even_hashes = (1 << _HASH_BITS) - 2
+    pairs = np.concatenate(
+        [row << _HASH_BITS | hashes.view(np.int64) & even_hashes for row, hashes in _terms(texts)]
+    )
     pairs.sort()
-    return np.divmod(pairs[run_starts(pairs)], 1 << _HASH_BITS)
+    pairs |= ~run_starts(pairs)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> _HASH_BITS, pairs & (even_hashes | 1)
 
 
 def _coordinates(features: SortedKeys, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Which text has which of the given features, by their numbers."""
-    hits = ((row, features.find(hashes)) for row, hashes in _features(texts))
-    return _once_per_text((row[at], coordinate) for row, (at, coordinate) in hits)
+    row, hashes = _features(texts)
+    at, coordinate = features.find(hashes)
+    return row[at], coordinate
 
 
 def _coordinate_lists(features: SortedKeys, texts: pa.Array) -> list[pa.Array]:

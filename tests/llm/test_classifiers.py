@@ -50,6 +50,16 @@ def test_skip_grams_tell_apart_what_single_words_cannot_with_few_weights(spark):
     assert all((score >= 0.5) == (n % 2 == 0) for n, score in rows_of(score_toxicity(docs, model)))
 
 
+def test_a_repeated_word_is_told_from_a_passing_mention(spark):
+    # The "insult" zorp is made up for the test. Clean texts mention it once.
+    middles = {n: f"zorp {prose(-n, 5)} zorp" if n % 4 == 0 else "zorp" for n in range(400)}
+    texts = [f"{prose(1_000 + n, 9)} {own} {prose(9_000 + n, 9)}" for n, own in middles.items()]
+    docs = corpus_of(spark, texts)
+    known = [(n, int(n % 4 == 0)) for n in range(300)]
+    model = fit_toxicity(docs, small_frame(spark, known, "doc_id long, toxic int"))
+    assert all((score >= 0.5) == (n % 4 == 0) for n, score in rows_of(score_toxicity(docs, model)))
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = corpus_of(spark, ["words", None])
     model = fit_toxicity(docs, small_frame(spark, [(0, None), (None, 1)], "doc_id long, toxic int"))
