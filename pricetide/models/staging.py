@@ -93,13 +93,13 @@ def malformed_rows(feed: DataFrame) -> DataFrame:
     return screened.drop("typed_date", "typed_price", "typed_sale_price")
 
 
-def project_typed(screened: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def project_typed(screened: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Screened rows as ``observation_id`` and the typed source columns, followed by ``keep``."""
     return screened.select(*_typed_columns(), *keep)
 
 
 def clean_observations(
-    feed: DataFrame, price_cap: int | None = PRICE_CAP, keep: Sequence[str] = ()
+    feed: DataFrame, price_cap: int | None = PRICE_CAP, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
     """The typed rows that pass screening; repeats stay. The row key hashes the raw date text."""
     return project_typed(screen_feed(feed, price_cap).where(F.isnull("drop_reason")), keep)
@@ -144,7 +144,17 @@ def dedup_observations(
 
     Screening comes first, so a capped or malformed row never displaces a good one.
     """
-    return deduplicate(clean_observations(feed, price_cap), detail.value)
+    if detail is not Detail.FULL:
+        return deduplicate(clean_observations(feed, price_cap), detail.value)
+
+    # A hash doesn't compress, so only ids that don't follow from the typed key are shuffled. With
+    # nulls last, the two columns order the rows as their ids do.
+    odd_id, usual_id = F.col("_odd_id"), surrogate_key(*OBSERVATION_KEY)
+    is_greater = F.when(odd_id.isNull(), False).otherwise(odd_id > usual_id)
+    clean = clean_observations(feed, price_cap, [_odd_id()]).withColumn("_is_greater", is_greater)
+    best = deduplicate(clean, (*Detail.PRODUCTS.value, "_is_greater", "_odd_id"))
+    identified = best.withColumn("observation_id", F.coalesce(odd_id, usual_id))
+    return _in_staged_order(identified.drop("_is_greater", "_odd_id"))
 
 
 def stage_prices(
@@ -158,6 +168,13 @@ def stage_prices(
     return _in_staged_order(convert_to_usd(join_fx_rates(observations, rates)))
 
 
+@built_once
+def _odd_id() -> Column:
+    """A screened row's id if its date is not written yyyy-mm-dd, else null."""
+    is_odd = F.col("snapshot_date") != F.col("typed_date").cast("string")
+    return F.when(is_odd, surrogate_key(*OBSERVATION_KEY)).alias("_odd_id")
+
+
 @built_once
 def _typed_values() -> dict[str, Column]:
     return {

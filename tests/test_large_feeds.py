@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.models import staging
 from pricetide.sources import scans
-from tests.support import rows_of
+from tests.support import feed_of, feed_row, plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -13,6 +14,15 @@ def nothing_is_small(monkeypatch, configure):
     configure("spark.sql.maxMetadataStringLength", 2_000)
 
 
+@pytest.fixture
+def feed(spark):
+    """Ties between spellings of a date, null dates, and two hot SKUs, one of them null."""
+    days = ("2024-01-08", "2024-1-8", " 2024-01-08", "2024-01-15", None)
+    rows = [feed_row(sku=f"S{number}", snapshot_date=day) for number in range(16) for day in days]
+    hot = [feed_row(sku=sku, price_local=str(price)) for sku in ("G", None) for price in range(40)]
+    return feed_of(spark, *rows, *hot)
+
+
 def test_a_large_table_is_split_finely_and_the_session_is_left_alone(spark, tmp_path, monkeypatch):
     path, settings = str(tmp_path / "numbers.parquet"), spark.conf.getAll
     pq.write_table(spark.range(20_000).toArrow(), path, row_group_size=2_000)
@@ -20,3 +30,8 @@ def test_a_large_table_is_split_finely_and_the_session_is_left_alone(spark, tmp_
     rows = scans.in_small_splits(spark, lambda read: read.parquet(path))
     assert rows_of(rows.groupBy(F.spark_partition_id()).count(), "count") == [(2_000,)] * 10
     assert spark.conf.getAll == settings
+
+
+def test_only_ids_of_oddly_written_dates_are_shuffled(feed):
+    _, before_shuffle = plan_of(staging.dedup_observations(feed)).split("Exchange")
+    assert "observation_id" not in before_shuffle
