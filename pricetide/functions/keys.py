@@ -30,3 +30,9 @@ def product_key() -> Column:
 def geography_key() -> Column:
     """The key of a row's country and currency, both as written."""
     return surrogate_key("country_code", "currency")
+
+
+def key_range(key: Column | str, ranges: Column | int) -> Column:
+    """Which of so many equally wide ranges, numbered from 0, holds a hexadecimal hash."""
+    prefix = F.conv(F.substring(key, 1, 6), 16, 10).cast("long")
+    return F.floor(prefix * ranges / 16**6).cast("int")

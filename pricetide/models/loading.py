@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.models import marts, publishing, staging
-from pricetide.models.staging import Detail
+from pricetide.models.staging import Detail, Grouping
 from pricetide.sources import inputs
 from pricetide.sources.rate_payloads import parse_fx_payloads
 from pricetide.sources.scratch import materialized
@@ -19,13 +19,14 @@ def load_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_observations(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
     """The folder's feed, cleaned and deduplicated."""
-    return staging.dedup_observations(inputs.raw_prices(spark, data_dir), detail)
+    feed = inputs.raw_prices(spark, data_dir)
+    return staging.dedup_observations(feed, detail, grouping=_grouping(detail))
 
 
 def load_staged(spark: SparkSession, data_dir: str, detail: Detail) -> DataFrame:
     """The folder's feed, staged at the folder's rates."""
     feed, rates = inputs.raw_prices(spark, data_dir), inputs.fx_rates(spark, data_dir)
-    return staging.stage_prices(feed, rates, detail)
+    return staging.stage_prices(feed, rates, detail, grouping=_grouping(detail))
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,8 @@ def build_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     with materialized(load_staged(spark, data_dir, Detail.PRODUCTS)) as staged:
         publishing.publish_star(warehouse, staged)
     return warehouse
+
+
+def _grouping(detail: Detail) -> Grouping:
+    """Product texts are read to be summed up per SKU, which is cheap if a SKU lies together."""
+    return Grouping.PRODUCT if detail in (Detail.NAMES, Detail.PRODUCTS) else Grouping.KEY

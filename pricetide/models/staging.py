@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.keys import surrogate_key
+from pricetide.functions.keys import key_range, product_key, surrogate_key
 from pricetide.functions.labels import normalize_gender
 from pricetide.functions.parsing import NO_PRICE, parse_day, parse_price
 from pricetide.functions.prices import effective_price
 from pricetide.models.rates import convert_to_usd, join_fx_rates
-from pricetide.operators.frames import require_columns, with_evaluated
-from pricetide.operators.ranking import dedup_by_priority
+from pricetide.operators.frames import input_bytes, require_columns, with_evaluated
+from pricetide.operators.ranking import dedup_by_priority, plan_tasks
 from pricetide.schemas import OBSERVATION_KEY, REQUIRED_COLUMNS
 from pricetide.session import built_once
 
@@ -32,6 +32,9 @@ MALFORMED = (BAD_DATE, BAD_PRICE, BAD_SALE_PRICE)
 
 UPDATE_COLUMNS = ("update_id", "delivered_at")
 
+# Up to this size of its files, counting a feed to group it costs more than it saves.
+SMALL_FEED_BYTES = 1024**2
+
 _STAGED_ORDER = (
     "observation_id",
     *OBSERVATION_KEY,
@@ -63,6 +66,19 @@ class Detail(Enum):
     FULL = (*PRODUCTS, "observation_id")
 
 
+class Grouping(Enum):
+    """Which observations staging brings together in a task. The rows are the same with each.
+
+    ``PRODUCT`` keeps each SKU whole, so that little is left to shuffle for work per product.
+    ``PRODUCT_RANGE`` also gives each task one range of product keys, as the fact's files have.
+    Both count the feed first, to size their tasks.
+    """
+
+    KEY = auto()
+    PRODUCT = auto()
+    PRODUCT_RANGE = auto()
+
+
 def with_iso_dates(feed: DataFrame, pattern: str) -> DataFrame:
     """Rewrite snapshot dates of another spelling, such as 'dd/MM/yyyy', for screening.
 
@@ -137,22 +153,36 @@ def deduplicate(clean: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
     return with_derived_columns(winners)
 
 
+def is_grouped(feed: DataFrame, grouping: Grouping) -> bool:
+    """Whether staging this feed keeps each SKU in one task; a small feed is shuffled by key."""
+    return grouping is not Grouping.KEY and input_bytes(feed) > SMALL_FEED_BYTES
+
+
 def dedup_observations(
-    feed: DataFrame, detail: Detail = Detail.FULL, price_cap: int | None = PRICE_CAP
+    feed: DataFrame,
+    detail: Detail = Detail.FULL,
+    price_cap: int | None = PRICE_CAP,
+    grouping: Grouping = Grouping.KEY,
 ) -> DataFrame:
     """One clean row per date, country and SKU, whatever the order of the feed.
 
     Screening comes first, so a capped or malformed row never displaces a good one.
     """
+
+    def winners(clean: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
+        if not is_grouped(feed, grouping):
+            return deduplicate(clean, tie_breaks)
+        return _deduplicate_by_product(clean, tie_breaks, grouping, *plan_tasks(feed, "sku"))
+
     if detail is not Detail.FULL:
-        return deduplicate(clean_observations(feed, price_cap), detail.value)
+        return winners(clean_observations(feed, price_cap), detail.value)
 
     # A hash doesn't compress, so only ids that don't follow from the typed key are shuffled. With
     # nulls last, the two columns order the rows as their ids do.
     odd_id, usual_id = F.col("_odd_id"), surrogate_key(*OBSERVATION_KEY)
     is_greater = F.when(odd_id.isNull(), False).otherwise(odd_id > usual_id)
     clean = clean_observations(feed, price_cap, [_odd_id()]).withColumn("_is_greater", is_greater)
-    best = deduplicate(clean, (*Detail.PRODUCTS.value, "_is_greater", "_odd_id"))
+    best = winners(clean, (*Detail.PRODUCTS.value, "_is_greater", "_odd_id"))
     identified = best.withColumn("observation_id", F.coalesce(odd_id, usual_id))
     return _in_staged_order(identified.drop("_is_greater", "_odd_id"))
 
@@ -162,12 +192,49 @@ def stage_prices(
     rates: DataFrame,
     detail: Detail = Detail.FULL,
     price_cap: int | None = PRICE_CAP,
+    grouping: Grouping = Grouping.KEY,
 ) -> DataFrame:
     """The staging model: deduplicated observations with their prices in dollars. One shuffle."""
-    observations = dedup_observations(feed, detail, price_cap)
+    observations = dedup_observations(feed, detail, price_cap, grouping)
     return _in_staged_order(convert_to_usd(join_fx_rates(observations, rates)))
 
 
+def _deduplicate_by_product(
+    clean: DataFrame, tie_breaks: Sequence[str], grouping: Grouping, tasks: int, hot_skus: list
+) -> DataFrame:
+    """``deduplicate`` with each SKU in one task. Hot SKUs shed their repeats before they meet."""
+    order = source_priority(tie_breaks)
+    # Rows compress better if the columns that seldom change from one to the next stand together.
+    steady = ("snapshot_date", "country_code", "currency")
+    rows = clean.select(*dict.fromkeys((*steady, "sku", "record_source", *tie_breaks)))
+    if hot_skus:
+        is_listed = F.col("sku").isin([sku for sku in hot_skus if sku is not None])
+        is_hot = F.when(F.isnull("sku"), None in hot_skus).otherwise(is_listed)
+        thinned = dedup_by_priority(rows.where(is_hot), OBSERVATION_KEY, order)
+        rows = rows.where(~is_hot).unionByName(thinned)
+    if grouping is Grouping.PRODUCT_RANGE:
+        rows = rows.withColumn("_group", key_range(product_key(), tasks))
+        rows = rows.repartitionById(tasks, "_group")
+    else:
+        rows = rows.withColumn("_group", F.hash("sku")).repartition(tasks, "_group")
+    placed = rows.withColumn("_place", _place())
+    best = dedup_by_priority(placed, ("_place", "_group", *OBSERVATION_KEY), order)
+    return with_derived_columns(best.drop("_place", "_group"))
+
+
+@built_once
+def _place() -> Column:
+    """A number that follows from a row's key and orders roughly by product key, country and date.
+
+    Sorting by it first spares nearly all comparisons of texts.
+    """
+    place = key_range(product_key(), 16**6).cast("long")
+    day = F.coalesce(F.unix_date("snapshot_date"), F.lit(0))
+    for part in (F.hash("sku"), F.hash("country_code"), day):
+        place = place * 4096 + F.pmod(part, 4096)
+    return place
+
+
 @built_once
 def _odd_id() -> Column:
     """A screened row's id if its date is not written yyyy-mm-dd, else null."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,10 @@ from pricetide.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+# So many rows of a few hundred bytes sort in memory; fewer than the least are not worth a task.
+TASK_ROWS = 1_000_000
+LEAST_TASK_ROWS = 50_000
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str
@@ -31,6 +36,22 @@ def dedup_by_priority(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def plan_tasks(rows: DataFrame, column: str) -> tuple[int, list]:
+    """How many tasks can sort ``rows`` in memory, and the values of ``column`` that swamp one.
+
+    Those hold half a task's rows, so there are about two a task at most. A sample finds them; it
+    decides only which way a row takes.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(count / TASK_ROWS), min(count // LEAST_TASK_ROWS, cores), 1)
+    if count <= TASK_ROWS:
+        return tasks, []
+    share = min(200 / TASK_ROWS, 1.0)
+    sampled = rows.select(column).sample(share, seed=0).groupBy(column).count()
+    hot = sampled.where(F.col("count") > share * TASK_ROWS / 2)
+    return tasks, [value for value, _ in hot.collect()]
+
+
 def with_repeat_flag(rows: DataFrame, keys: Sequence[Column | str], flag: str) -> DataFrame:
     """Add ``flag``: true for every row whose key repeats, and for next to no other.
 

@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.models import staging
+from pricetide.models import loading, staging
+from pricetide.models.staging import Detail, Grouping
+from pricetide.operators import ranking
 from pricetide.sources import scans
 from tests.support import feed_of, feed_row, plan_of, rows_of
 
@@ -12,6 +14,8 @@ from tests.support import feed_of, feed_row, plan_of, rows_of
 @pytest.fixture(autouse=True)
 def nothing_is_small(monkeypatch, configure):
     configure("spark.sql.maxMetadataStringLength", 2_000)
+    monkeypatch.setattr(staging, "SMALL_FEED_BYTES", -1)
+    monkeypatch.setattr(ranking, "TASK_ROWS", 60)
 
 
 @pytest.fixture
@@ -23,6 +27,18 @@ def feed(spark):
     return feed_of(spark, *rows, *hot)
 
 
+@pytest.mark.parametrize("grouping", Grouping)
+def test_every_grouping_picks_the_same_observations(feed, grouping):
+    expected = staging.deduplicate(staging.clean_observations(feed), Detail.FULL.value)
+    actual = staging.dedup_observations(feed, grouping=grouping)
+    assert (actual.dtypes, rows_of(actual)) == (expected.dtypes, rows_of(expected))
+
+
+def test_tasks_follow_the_rows_and_hot_values_are_found(feed):
+    tasks, hot = ranking.plan_tasks(feed, "sku")
+    assert (tasks, set(hot)) == (3, {"G", None})
+
+
 def test_a_large_table_is_split_finely_and_the_session_is_left_alone(spark, tmp_path, monkeypatch):
     path, settings = str(tmp_path / "numbers.parquet"), spark.conf.getAll
     pq.write_table(spark.range(20_000).toArrow(), path, row_group_size=2_000)
@@ -35,3 +51,12 @@ def test_a_large_table_is_split_finely_and_the_session_is_left_alone(spark, tmp_
 def test_only_ids_of_oddly_written_dates_are_shuffled(feed):
     _, before_shuffle = plan_of(staging.dedup_observations(feed)).split("Exchange")
     assert "observation_id" not in before_shuffle
+
+
+@pytest.mark.parametrize("detail", [Detail.NAMES, Detail.PRODUCTS])
+def test_work_per_product_finds_each_sku_in_one_task(spark, feed, tmp_path, configure, detail):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    feed.write.parquet(str(tmp_path / "raw_prices.parquet"))
+    observations = loading.load_observations(spark, str(tmp_path), detail)
+    homes = set(rows_of(observations.select("sku", F.spark_partition_id())))
+    assert len(homes) == 18 and len({task for _, task in homes}) > 1
