@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pricetide.models import marts
 from pricetide.models.rates import latest_rates
-from pricetide.models.staging import malformed_rows
+from pricetide.models.staging import (
+    PRICE_CAP,
+    Detail,
+    Grouping,
+    is_grouped,
+    malformed_rows,
+    stage_prices,
+)
 from pricetide.operators.checks import require_unique
 from pricetide.session import run_together
 from pricetide.sources.rate_payloads import parse_fx_payloads
+from pricetide.sources.scratch import materialized_by_task
 from pricetide.sources.warehouse import Layout, Version, Warehouse
 
 RATE_SEED = "seed_files.fx_rates"
@@ -69,8 +78,25 @@ def publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.read(name)
 
 
+def staged_for_marts(
+    feed: DataFrame, rates: DataFrame, detail: Detail, price_cap: int | None = PRICE_CAP
+) -> AbstractContextManager[DataFrame]:
+    """A passing copy of the staged feed, from which the fact is written without another shuffle."""
+    staged = stage_prices(feed, rates, detail, price_cap, Grouping.PRODUCT_RANGE)
+    return materialized_by_task(staged)
+
+
+def publish_fact(warehouse: Warehouse, feed: DataFrame, rates: DataFrame) -> DataFrame:
+    """Replace the fact alone and return it as stored. A small feed needs no staged copy."""
+    if not is_grouped(feed, Grouping.PRODUCT_RANGE):
+        staged = stage_prices(feed, rates, Detail.PRICES)
+        return publish_mart(warehouse, FACT, marts.fct_daily_prices(staged))
+    with staged_for_marts(feed, rates, Detail.PRICES) as staged:
+        return publish_mart(warehouse, FACT, marts.fct_daily_prices(staged))
+
+
 def publish_star(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Replace all three marts. ``staged`` is read once for each, so pass it materialized."""
+    """Replace all three marts. ``staged`` is read once for each; see ``staged_for_marts``."""
     publish_tables(
         warehouse,
         {

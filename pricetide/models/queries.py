@@ -53,8 +53,8 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price fact, as published in day partitions."""
-    fact = marts.fct_daily_prices(load_staged(spark, data_dir, Detail.PRICES))
-    return publishing.publish_mart(Warehouse.scratch(spark), publishing.FACT, fact)
+    feed, rates = inputs.raw_prices(spark, data_dir), inputs.fx_rates(spark, data_dir)
+    return publishing.publish_fact(Warehouse.scratch(spark), feed, rates)
 
 
 def price_report(spark: SparkSession, data_dir: str) -> DataFrame:

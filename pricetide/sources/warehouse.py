@@ -14,18 +14,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.operators.frames import input_bytes
+from pricetide.functions.keys import key_range
+from pricetide.operators.frames import input_bytes, small_frame
+from pricetide.operators.joins import as_lookup, join_null_safe
 from pricetide.session import run_together
 from pricetide.sources import csv_format
 from pricetide.sources.files import Files, escape_glob
-from pricetide.sources.scratch import session_folder
+from pricetide.sources.scans import file_by_file, in_small_splits
+from pricetide.sources.scratch import PARQUET_OPTIONS, session_folder
 
 MARKER = "_published.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Rows are shuffled into fewer files if these would otherwise be smaller on average.
+MIN_FILE_ROWS = 4_000
+# An input so many times smaller than a range is taken to fit one, without being measured.
+UNPACKING_FACTOR = 256
 
 
 class TableNotFound(LookupError):
@@ -37,37 +44,91 @@ class Layout:
     """How a table lies on disk. ``partition_by`` names a date or integer column.
 
     Files are sorted by ``cluster_by``, which starts with a hexadecimal hash. As that is uniform, a
-    partition is cut into even ranges of it without sampling the rows: one per ``range_bytes`` of
-    the input. ``buckets`` is the number of partitions of a table whose keys are hashed.
+    partition is cut into even ranges of it without sampling the rows: one per ``range_bytes`` that
+    its rows take in memory. ``buckets`` is the number of partitions of a table whose keys are
+    hashed.
+
+    With ``cluster_by`` or ``in_place``, rows that already lie well are written without a shuffle.
+    Finding that out takes a pass over their layout columns, so these should be cheap to read.
     """
 
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
     file_format: str = "parquet"
-    range_bytes: int = 1024**3
+    range_bytes: int = 256 * 1024**2
     buckets: int | None = None
+    in_place: bool = False
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Arrange ``rows`` into few, evenly sized files. A large partition is split over tasks."""
-        partitions = [self.partition_by] if self.partition_by else []
-        if self.cluster_by:
-            spark = rows.sparkSession
-            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            ranges = min(math.ceil(input_bytes(rows) / self.range_bytes), most)
-            tasks = max(ranges, spark.sparkContext.defaultParallelism)
-            prefix = F.conv(F.substring(self.cluster_by[0], 1, 6), 16, 10).cast("long")
-            task = F.pmod(F.hash(F.lit(0), *partitions) + F.floor(prefix * ranges / 16**6), tasks)
-            rows = rows.repartitionById(tasks, task.cast("int"))
-            rows = rows.sortWithinPartitions(*partitions, *self.cluster_by)
+        """Arrange ``rows`` into evenly sized files. A large partition is split over tasks."""
+        partitions = self._partitions
+        if self.cluster_by or self.in_place:
+            rows = self._arranged(rows).sortWithinPartitions(*partitions, *self.cluster_by)
         elif partitions:
             rows = rows.hint("rebalance", *partitions)
-        options = csv_format.WRITE_OPTIONS if self.file_format == "csv" else {}
+        options = csv_format.WRITE_OPTIONS if self.file_format == "csv" else PARQUET_OPTIONS
         return rows.write.format(self.file_format).options(**options).partitionBy(partitions)
 
     @property
     def read_options(self) -> dict[str, str]:
         return csv_format.STRICT_READ_OPTIONS if self.file_format == "csv" else {}
 
+    @property
+    def _partitions(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        is_small = input_bytes(rows) * UNPACKING_FACTOR <= self.range_bytes
+        if is_small and self.cluster_by:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            return rows.repartition(cores, self._partition_value())
+        if is_small:
+            return rows.hint("rebalance", *self._partitions)
+
+        sizes = self._as_they_lie(rows)
+        row_bytes = sum(40 if kind == "string" else 8 for _, kind in rows.dtypes)
+        range_rows = math.ceil(self.range_bytes / row_bytes)
+        fills_files = sum(s.rows for s in sizes) >= MIN_FILE_ROWS * sum(s.files for s in sizes)
+        if not self.cluster_by:
+            return rows if fills_files else rows.hint("rebalance", *self._partitions)
+        if fills_files and not any(s.overlaps or s.largest > 2 * range_rows for s in sizes):
+            return rows
+
+        shares, tasks = [], 0
+        for size in sizes:
+            ranges = math.ceil(size.rows / range_rows)
+            shares.append((size.partition, tasks, ranges))
+            tasks += ranges
+        labelled = rows.withColumn("_partition", self._partition_value())
+        schema = f"_partition {labelled.dtypes[-1][1]}, _first int, _ranges int"
+        lookup = as_lookup(small_frame(rows.sparkSession, shares, schema))
+        task = F.col("_first") + key_range(self.cluster_by[0], F.col("_ranges"))
+        placed = join_null_safe(labelled, lookup, ["_partition"], "left")
+        return placed.repartitionById(tasks, task).drop(*lookup.columns)
+
+    def _as_they_lie(self, rows: DataFrame) -> list[Row]:
+        """Per partition, the files that writing ``rows`` without a shuffle would give."""
+        key = key_range(self.cluster_by[0], 16**6) if self.cluster_by else F.lit(0)
+        task, partition = F.spark_partition_id(), self._partition_value()
+        earlier_last = F.lag("last").over(Window.partitionBy("partition").orderBy("first"))
+        return (
+            rows.select(partition.alias("partition"), task.alias("task"), key.alias("key"))
+            .groupBy("partition", "task")
+            .agg(F.count("*").alias("n"), F.min("key").alias("first"), F.max("key").alias("last"))
+            .withColumn("overlaps", F.col("first") <= earlier_last)
+            .groupBy("partition")
+            .agg(
+                F.count("*").alias("files"),
+                F.sum("n").alias("rows"),
+                F.max("n").alias("largest"),
+                F.bool_or("overlaps").alias("overlaps"),
+            )
+            .collect()
+        )
+
+    def _partition_value(self) -> Column:
+        return F.col(self.partition_by) if self.partition_by else F.lit(0)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -129,14 +190,17 @@ class Warehouse:
         older = [path for path in self._version_paths(self._folder(name)) if path < current.path]
         return [path for path in older if not path.endswith(needed)]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current version. The frame stays on it if the table is replaced later."""
-        return self.read_version(self.current(name))
+    def read(self, name: str, by_file: bool = False) -> DataFrame:
+        """A table's current version. The frame stays on it if the table is replaced later.
+
+        ``by_file`` gives each file a task, so that what is made of the rows keeps their clustering.
+        """
+        return self.read_version(self.current(name), by_file)
 
-    def read_version(self, version: Version) -> DataFrame:
+    def read_version(self, version: Version, by_file: bool = False) -> DataFrame:
         """The rows of one version, published or not."""
         paths = self._partition_paths(version) if version.inherited else [version.path]
-        return self._load(version, paths)
+        return self._load(version, paths, by_file)
 
     def read_touched(self, name: str, changes: DataFrame) -> DataFrame:
         """Only the partitions that ``changes`` fall into; the others are not even listed."""
@@ -217,7 +281,8 @@ class Warehouse:
         """Publish the same rows again in few files, after many small appends."""
         version = self.current(name)
         rows = self.read_version(version).hint("rebalance")
-        self.commit(self.draft(name, rows, version.layout, version.batch_id))
+        draft = self.draft(name, rows, replace(version.layout, in_place=False), version.batch_id)
+        self.commit(replace(draft, layout=version.layout))
 
     def _amend(self, name: str, rows: DataFrame, keep_touched: bool) -> None:
         current = self.current(name)
@@ -251,12 +316,14 @@ class Warehouse:
         last = max((int(path[-9:]) for path in self._version_paths(folder)), default=0)
         return f"{folder}/v{last + 1:09d}"
 
-    def _load(self, version: Version, paths: Sequence[str]) -> DataFrame:
-        layout = version.layout
-        reader = self.spark.read.format(layout.file_format).schema(version.schema)
-        reader = reader.options(basePath=version.path, **layout.read_options)
+    def _load(self, version: Version, paths: Sequence[str], by_file: bool = False) -> DataFrame:
+        layout, patterns = version.layout, [escape_glob(path) for path in paths]
+        options = {"basePath": version.path, **layout.read_options}
         if version.inherited:
             table = version.path.rpartition("/")[0]
-            reader = reader.options(basePath=table, ignoreInvalidPartitionPaths=True)
-        rows = reader.load([escape_glob(path) for path in paths])
+            options |= {"basePath": table, "ignoreInvalidPartitionPaths": True}
+        rows = (file_by_file if by_file else in_small_splits)(
+            self.spark,
+            lambda read: read.load(patterns, layout.file_format, version.schema, **options),
+        )
         return rows.select(version.schema.names) if layout.partition_by else rows

@@ -1,14 +1,19 @@
 """The ways that large feeds take, tried on small ones: the same rows, with less moved."""
 
+import re
+from hashlib import md5
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pricetide.models import loading, staging
+from pricetide.models import loading, marts, publishing, staging
+from pricetide.models.publishing import FACT
 from pricetide.models.staging import Detail, Grouping
 from pricetide.operators import ranking
 from pricetide.sources import scans
-from tests.support import feed_of, feed_row, plan_of, rows_of
+from pricetide.sources import warehouse as storage
+from tests.support import data_files, executed_plans, feed_of, feed_row, plan_of, rates_of, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -16,6 +21,8 @@ def nothing_is_small(monkeypatch, configure):
     configure("spark.sql.maxMetadataStringLength", 2_000)
     monkeypatch.setattr(staging, "SMALL_FEED_BYTES", -1)
     monkeypatch.setattr(ranking, "TASK_ROWS", 60)
+    monkeypatch.setattr(storage, "MIN_FILE_ROWS", 1)
+    monkeypatch.setattr(storage, "UNPACKING_FACTOR", 2**40)
 
 
 @pytest.fixture
@@ -27,6 +34,20 @@ def feed(spark):
     return feed_of(spark, *rows, *hot)
 
 
+def writes_of(plans, table):
+    folder = table.replace(".", "/")
+    return [plan for plan in plans if re.search(rf"RelationCommand \S*{folder}/", plan)]
+
+
+def assert_clustered(warehouse):
+    by_day = {}
+    for file in data_files(warehouse, FACT):
+        keys = pq.ParquetFile(file).read()["product_key"].to_pylist()
+        by_day.setdefault(file.parent.name, []).append(keys)
+    assert max(map(len, by_day.values())) > 1
+    assert all(sum(sorted(files), []) == sorted(sum(files, [])) for files in by_day.values())
+
+
 @pytest.mark.parametrize("grouping", Grouping)
 def test_every_grouping_picks_the_same_observations(feed, grouping):
     expected = staging.deduplicate(staging.clean_observations(feed), Detail.FULL.value)
@@ -48,6 +69,25 @@ def test_a_large_table_is_split_finely_and_the_session_is_left_alone(spark, tmp_
     assert spark.conf.getAll == settings
 
 
+def test_the_fact_is_written_where_staging_left_its_rows(spark, warehouse, feed):
+    rates = rates_of(spark)
+    with executed_plans(spark) as plans:
+        fact = publishing.publish_fact(warehouse, feed, rates)
+    (write,) = writes_of(plans, FACT)
+    assert "Exchange" not in write
+    assert rows_of(fact) == rows_of(marts.fct_daily_prices(staging.stage_prices(feed, rates)))
+    assert_clustered(warehouse)
+
+
+def test_scattered_rows_get_more_tasks_the_more_they_are(spark, warehouse, configure):
+    configure("spark.sql.shuffle.partitions", 2)
+    day = F.when(F.col("id") % 10 > 0, 1).alias("day")
+    rows = spark.range(1_000).select(day, F.md5(F.col("id").cast("string")).alias("key"))
+    stored = warehouse.publish("mart.keys", rows, storage.Layout("day", ["key"], range_bytes=4_800))
+    assert rows_of(stored) == rows_of(rows)
+    assert max(pq.read_metadata(f).num_rows for f in data_files(warehouse, "mart.keys")) < 150
+
+
 def test_only_ids_of_oddly_written_dates_are_shuffled(feed):
     _, before_shuffle = plan_of(staging.dedup_observations(feed)).split("Exchange")
     assert "observation_id" not in before_shuffle
