@@ -8,7 +8,6 @@ from pricetide.models import marts, publishing, staging
 from pricetide.models.staging import Detail, Grouping
 from pricetide.sources import inputs
 from pricetide.sources.rate_payloads import parse_fx_payloads
-from pricetide.sources.scratch import materialized
 from pricetide.sources.warehouse import Warehouse
 
 
@@ -37,7 +36,8 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_marts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new scratch warehouse with the star schema of the folder's feed."""
     warehouse = Warehouse.scratch(spark)
-    with materialized(load_staged(spark, data_dir, Detail.PRODUCTS)) as staged:
+    feed, rates = inputs.raw_prices(spark, data_dir), inputs.fx_rates(spark, data_dir)
+    with publishing.staged_for_marts(feed, rates, Detail.PRODUCTS) as staged:
         publishing.publish_star(warehouse, staged)
     return warehouse
 

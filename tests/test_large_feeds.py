@@ -100,3 +100,17 @@ def test_work_per_product_finds_each_sku_in_one_task(spark, feed, tmp_path, conf
     observations = loading.load_observations(spark, str(tmp_path), detail)
     homes = set(rows_of(observations.select("sku", F.spark_partition_id())))
     assert len(homes) == 18 and len({task for _, task in homes}) > 1
+
+
+@pytest.fixture
+def folder(spark, feed, tmp_path):
+    feed.write.parquet(str(tmp_path / "raw_prices.parquet"))
+    rates_of(spark, EUR=1.25).write.parquet(str(tmp_path / "fx_rates.parquet"))
+    return str(tmp_path)
+
+
+def test_building_the_marts_does_not_shuffle_the_fact(spark, folder):
+    with executed_plans(spark) as plans:
+        assert_clustered(loading.build_marts(spark, folder))
+    (write,) = writes_of(plans, FACT)
+    assert "Exchange" not in write
