@@ -36,3 +36,12 @@ def key_range(key: Column | str, ranges: Column | int) -> Column:
     """Which of so many equally wide ranges, numbered from 0, holds a hexadecimal hash."""
     prefix = F.conv(F.substring(key, 1, 6), 16, 10).cast("long")
     return F.floor(prefix * ranges / 16**6).cast("int")
+
+
+def compact_key(text: Column) -> Column:
+    """Bytes that are equal exactly if the texts are, and half as many for a hash key.
+
+    Any other text is padded beyond the sixteen bytes of a hash, so that the two never meet.
+    """
+    padded = F.concat(text.cast("binary"), F.lit(bytes(17)))
+    return F.when(text.rlike(r"^[0-9a-f]{32}\z"), F.unhex(text)).otherwise(padded)

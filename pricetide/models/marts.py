@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.keys import geography_key, product_key, surrogate_key
+from pricetide.functions.keys import compact_key, geography_key, product_key, surrogate_key
 from pricetide.functions.prices import discount_ratio
 from pricetide.models.rates import USD_COLUMNS
 from pricetide.operators.joins import as_lookup
@@ -67,9 +67,13 @@ def fct_daily_prices(staged: DataFrame) -> DataFrame:
 def star_join(fact: DataFrame, products: DataFrame, geography: DataFrame) -> DataFrame:
     """The report table from stored marts: each fact with its product and country.
 
-    The product dimension grows with the feed, so how to join it is left to Spark.
+    The product dimension grows with the feed, so it is not broadcast. Each task looks its facts up
+    in its share of the products, which spares sorting them.
     """
-    joined = fact.join(as_lookup(geography), "geography_key").join(products, "product_key")
+    key = compact_key(F.col("product_key"))
+    placed = fact.join(as_lookup(geography), "geography_key").withColumn("product_key", key)
+    described = products.withColumn("product_key", key).hint("shuffle_hash")
+    joined = placed.join(described, "product_key")
     return joined.select(*REPORT_COLUMNS)
 
 

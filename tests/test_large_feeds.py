@@ -93,6 +93,15 @@ def test_only_ids_of_oddly_written_dates_are_shuffled(feed):
     assert "observation_id" not in before_shuffle
 
 
+def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    staged = staging.stage_prices(feed, rates_of(spark))
+    star = marts.fct_daily_prices(staged), marts.dim_product(staged), marts.dim_geography(staged)
+    report = marts.star_join(*star)
+    assert "ShuffledHashJoin [product_key" in plan_of(report)
+    assert rows_of(report) == rows_of(marts.price_report(staged))
+
+
 @pytest.mark.parametrize("detail", [Detail.NAMES, Detail.PRODUCTS])
 def test_work_per_product_finds_each_sku_in_one_task(spark, feed, tmp_path, configure, detail):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
