@@ -9,6 +9,7 @@ from pricetide.functions.keys import product_key
 from pricetide.functions.labels import GENDERS, normalize_currency
 from pricetide.models import marts, staging
 from pricetide.models.loading import load_observations, load_staged
+from pricetide.models.publishing import staged_for_marts
 from pricetide.models.rates import BASE_CURRENCY, normalized_rates
 from pricetide.models.staging import Detail
 from pricetide.operators import checks
@@ -16,7 +17,7 @@ from pricetide.profiling.numbers import coerce_numeric
 from pricetide.quality import audits, suite
 from pricetide.schemas import OBSERVATION_KEY, REQUIRED_COLUMNS
 from pricetide.sources import csv_records, inputs
-from pricetide.sources.scratch import checkpoint, materialized
+from pricetide.sources.scratch import checkpoint
 from pricetide.sources.warehouse import Warehouse
 
 DROPPED_ROWS = "quarantine.dropped_rows"
@@ -24,7 +25,8 @@ DROPPED_ROWS = "quarantine.dropped_rows"
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's twenty data tests with their failures, without publishing anything."""
-    with materialized(load_staged(spark, data_dir, Detail.FULL)) as staged:
+    feed, rates = inputs.raw_prices(spark, data_dir), inputs.fx_rates(spark, data_dir)
+    with staged_for_marts(feed, rates, Detail.FULL) as staged:
         relations = {
             "stage_prices": staged,
             "dim_product": marts.dim_product(staged),

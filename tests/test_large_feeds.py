@@ -7,10 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.functions.keys import compact_key
 from pricetide.models import loading, marts, publishing, staging
 from pricetide.models.publishing import FACT
 from pricetide.models.staging import Detail, Grouping
 from pricetide.operators import ranking
+from pricetide.operators.frames import small_frame
+from pricetide.quality import suite
 from pricetide.sources import scans
 from pricetide.sources import warehouse as storage
 from tests.support import data_files, executed_plans, feed_of, feed_row, plan_of, rates_of, rows_of
@@ -102,6 +105,16 @@ def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     assert rows_of(report) == rows_of(marts.price_report(staged))
 
 
+def test_checks_count_hash_keys_as_bytes_and_confuse_no_texts(spark):
+    key = md5(b"sku").hexdigest()
+    texts = [key, key, key.upper(), "61" * 16, "a" * 16, "", "\0", None]
+    rows = small_frame(spark, [(text,) for text in texts], "key string")
+    report = suite.quality_report({"keys": rows}, [suite.Unique("keys", "key")])
+    assert "unhex" in plan_of(report)
+    assert rows_of(report, "failures") == [(1,)]
+    assert rows.agg(F.min(F.length(compact_key(F.col("key"))))).first()[0] == 16
+
+
 @pytest.mark.parametrize("detail", [Detail.NAMES, Detail.PRODUCTS])
 def test_work_per_product_finds_each_sku_in_one_task(spark, feed, tmp_path, configure, detail):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
