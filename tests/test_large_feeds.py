@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.keys import compact_key
 from pricetide.models import loading, marts, publishing, staging
-from pricetide.models.publishing import FACT
+from pricetide.models.publishing import DIM_GEOGRAPHY, DIM_PRODUCT, FACT
 from pricetide.models.staging import Detail, Grouping
 from pricetide.operators import ranking
 from pricetide.operators.frames import small_frame
+from pricetide.plans import rolling
 from pricetide.quality import suite
 from pricetide.sources import scans
 from pricetide.sources import warehouse as storage
-from tests.support import data_files, executed_plans, feed_of, feed_row, plan_of, rates_of, rows_of
+from tests.support import (
+    data_files,
+    executed_plans,
+    feed_of,
+    feed_row,
+    plan_of,
+    rates_of,
+    rows_of,
+    update_row,
+    updates_of,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -96,6 +107,19 @@ def test_only_ids_of_oddly_written_dates_are_shuffled(feed):
     assert "observation_id" not in before_shuffle
 
 
+def test_the_summary_holds_a_description_once_and_forgets_displaced_ones(spark, warehouse):
+    days, rates = ("2024-01-01", "2024-01-08", "2024-01-15"), rates_of(spark)
+    odd = feed_row(snapshot_date=None, product_name="zz", currency="ZZZ", record_source="a")
+    feed = feed_of(spark, odd, *[feed_row(snapshot_date=day) for day in days])
+    rolling.start(warehouse, feed, rates)
+    better = update_row(1, snapshot_date=None, record_source="b")
+    rolling.apply_updates(warehouse, updates_of(spark, better), rates)
+    ordinary = staging.stage_prices(feed_of(spark, feed_row()), rates)
+    assert warehouse.read(rolling.DAILY_SUMMARY).count() == 2
+    assert rows_of(warehouse.read(DIM_PRODUCT)) == rows_of(marts.dim_product(ordinary))
+    assert rows_of(warehouse.read(DIM_GEOGRAPHY)) == rows_of(marts.dim_geography(ordinary))
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
