@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from contextlib import ExitStack
 from functools import cache
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.models import marts, publishing
-from pricetide.models.staging import PRICE_CAP
+from pricetide.models.staging import PRICE_CAP, Grouping, stage_prices
 from pricetide.operators.frames import union_all
 from pricetide.plans import refresh
+from pricetide.sources.catalog import publish_view
+from pricetide.sources.files import escape_glob
+from pricetide.sources.scans import file_by_file
+from pricetide.sources.scratch import stored_by_task
 from pricetide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,42 +45,42 @@ def resume_refresh(
 
     A task counts as finished once its record is stored, which happens after its output is
     published and ``after_write`` has returned. Otherwise the next attempt replaces that output.
-    Tasks read their predecessors' stored tables. A complete run writes nothing.
+    Tasks read their predecessors' stored tables, and a stopped attempt leaves its staged rows to
+    the next. A complete run writes nothing.
     """
     finished = finished_tasks(warehouse, run_id)
     pending = [task for task in TASK_OUTPUTS if task not in finished]
     if not pending:
         return
     attempt = _begin_attempt(warehouse, run_id)
-
-    with ExitStack() as cleanup:
-
-        @cache
-        def staged() -> DataFrame:
-            stored = map(warehouse.read, (refresh.FEED_TABLE, publishing.RATES))
-            return cleanup.enter_context(refresh.staged_feed(*stored, price_cap))
-
-        def ingest() -> None:
-            publishing.quarantine_feed(warehouse, warehouse.publish(refresh.FEED_TABLE, feed))
-
-        def mart(name: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            return publishing.publish_mart(warehouse, name, model(staged()))
-
-        actions = {
-            "rates": lambda: publishing.publish_rates(warehouse, payloads),
-            "ingest": ingest,
-            "dim_product": lambda: mart(publishing.DIM_PRODUCT, marts.dim_product),
-            "dim_geography": lambda: mart(publishing.DIM_GEOGRAPHY, marts.dim_geography),
-            "fct_daily_prices": lambda: mart(publishing.FACT, marts.fct_daily_prices),
-            "quality_report": lambda: refresh.publish_quality_report(warehouse, staged()),
-        }
-        for task in pending:
-            log.info("run %s, attempt %d: %s", run_id, attempt, task)
-            actions[task]()
-            if after_write:
-                after_write(task)
-            record = f"{_run_folder(warehouse, run_id)}/finished/{task}.json"
-            warehouse.files.write_marker(record, {"task": task, "attempt": attempt})
+    copy = f"{_run_folder(warehouse, run_id)}/staged/{attempt}"
+
+    @cache
+    def staged() -> DataFrame:
+        return _staged_once(warehouse, run_id, copy, price_cap)
+
+    def ingest() -> None:
+        publishing.quarantine_feed(warehouse, warehouse.publish(refresh.FEED_TABLE, feed))
+
+    def mart(name: str, model: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return publishing.publish_mart(warehouse, name, model(staged()))
+
+    actions = {
+        "rates": lambda: publishing.publish_rates(warehouse, payloads),
+        "ingest": ingest,
+        "dim_product": lambda: mart(publishing.DIM_PRODUCT, marts.dim_product),
+        "dim_geography": lambda: mart(publishing.DIM_GEOGRAPHY, marts.dim_geography),
+        "fct_daily_prices": lambda: mart(publishing.FACT, marts.fct_daily_prices),
+        "quality_report": lambda: refresh.publish_quality_report(warehouse, staged()),
+    }
+    for task in pending:
+        log.info("run %s, attempt %d: %s", run_id, attempt, task)
+        actions[task]()
+        if after_write:
+            after_write(task)
+        record = f"{_run_folder(warehouse, run_id)}/finished/{task}.json"
+        warehouse.files.write_marker(record, {"task": task, "attempt": attempt})
+    warehouse.files.remove_if_claimed(copy)
 
 
 def finished_tasks(warehouse: Warehouse, run_id: str) -> dict[str, int]:
@@ -98,6 +102,26 @@ def describe_run(warehouse: Warehouse, run_id: str) -> DataFrame:
     )
 
 
+def _staged_once(warehouse: Warehouse, run_id: str, copy: str, price_cap: int | None) -> DataFrame:
+    """An earlier attempt's staged rows if whole and from the same tables, else a new ``copy``."""
+    files, tables = warehouse.files, (refresh.FEED_TABLE, publishing.RATES)
+    versions = [warehouse.current(table) for table in tables]
+    feed, rates = map(warehouse.read_version, versions)
+    publish_view(stage_prices(feed, rates, price_cap=price_cap), publishing.STAGING_VIEW)
+
+    origin = {"tables": [version.path for version in versions], "price_cap": str(price_cap)}
+    for earlier in files.list_folder(f"{_run_folder(warehouse, run_id)}/staged"):
+        marker, rows = f"{earlier.path}/origin.json", escape_glob(f"{earlier.path}/rows")
+        if files.exists(marker) and files.read_marker(marker) == origin:
+            return file_by_file(warehouse.spark, methodcaller("parquet", rows))
+
+    files.claim(copy)
+    staged = stage_prices(feed, rates, price_cap=price_cap, grouping=Grouping.PRODUCT_RANGE)
+    kept = stored_by_task(staged, f"{copy}/rows")
+    files.write_marker(f"{copy}/origin.json", origin)
+    return kept
+
+
 def _begin_attempt(warehouse: Warehouse, run_id: str) -> int:
     attempt = len(_records(warehouse, run_id, "attempts")) + 1
     record = f"{_run_folder(warehouse, run_id)}/attempts/{attempt}.json"

@@ -13,9 +13,9 @@ from pricetide.models.publishing import DIM_GEOGRAPHY, DIM_PRODUCT, FACT
 from pricetide.models.staging import Detail, Grouping
 from pricetide.operators import ranking
 from pricetide.operators.frames import small_frame
-from pricetide.plans import rolling
+from pricetide.plans import resume, rolling
 from pricetide.quality import suite
-from pricetide.sources import scans
+from pricetide.sources import inputs, scans
 from pricetide.sources import warehouse as storage
 from tests.support import (
     data_files,
@@ -120,6 +120,20 @@ def test_the_summary_holds_a_description_once_and_forgets_displaced_ones(spark,
     assert rows_of(warehouse.read(DIM_GEOGRAPHY)) == rows_of(marts.dim_geography(ordinary))
 
 
+def test_a_restart_does_not_stage_the_feed_again(spark, warehouse, feed, awkward_data):
+    def stop(task):
+        if task == "dim_geography":
+            raise InterruptedError(task)
+
+    payloads = inputs.fx_payloads(spark, awkward_data)
+    with pytest.raises(InterruptedError):
+        resume.resume_refresh(warehouse, feed, payloads, "run", stop)
+    with executed_plans(spark) as plans:
+        resume.resume_refresh(warehouse, feed, payloads, "run")
+    assert not any("row_number" in plan for plan in plans if "RelationCommand" in plan)
+    assert warehouse.read(FACT).count() == staging.dedup_observations(feed).count()
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
