@@ -151,7 +151,8 @@ def _update(warehouse: Warehouse, options: Namespace) -> int:
 
 def _publish(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild staging and the marts under names that other Spark sessions can query."""
-    staged = _stored_models(warehouse, options).staged(staging.Detail.FULL)
+    models = _stored_models(warehouse, options)
+    staged = models.staged(staging.Detail.FULL, staging.Grouping.PRODUCT_RANGE)
     refresh.publish_named(warehouse, staged, options.schema)
 
 

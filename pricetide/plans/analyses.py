@@ -13,7 +13,7 @@ from pricetide.dashboard.cube import dashboard_cube
 from pricetide.learning import classifiers, matching, pricing
 from pricetide.learning.taxonomy import subcategory_taxonomy
 from pricetide.models import publishing, staging
-from pricetide.models.staging import PRICE_CAP, Detail
+from pricetide.models.staging import PRICE_CAP, Detail, Grouping
 from pricetide.plans.refresh import FEED_TABLE
 from pricetide.quality import audits
 from pricetide.sources.warehouse import Warehouse
@@ -41,8 +41,10 @@ class StoredModels:
     def observations(self, detail: Detail = Detail.PRICES) -> DataFrame:
         return staging.dedup_observations(self.feed(), detail, self.price_cap)
 
-    def staged(self, detail: Detail = Detail.PRICES) -> DataFrame:
-        return staging.stage_prices(self.feed(), self.rates(), detail, self.price_cap)
+    def staged(
+        self, detail: Detail = Detail.PRICES, grouping: Grouping = Grouping.KEY
+    ) -> DataFrame:
+        return staging.stage_prices(self.feed(), self.rates(), detail, self.price_cap, grouping)
 
     def products(self) -> DataFrame:
         return self.warehouse.read(publishing.DIM_PRODUCT)

@@ -13,7 +13,7 @@ from pricetide.models.publishing import DIM_GEOGRAPHY, DIM_PRODUCT, FACT
 from pricetide.models.staging import Detail, Grouping
 from pricetide.operators import ranking
 from pricetide.operators.frames import small_frame
-from pricetide.plans import resume, rolling
+from pricetide.plans import refresh, resume, rolling
 from pricetide.quality import suite
 from pricetide.sources import inputs, scans
 from pricetide.sources import warehouse as storage
@@ -134,6 +134,15 @@ def test_a_restart_does_not_stage_the_feed_again(spark, warehouse, feed, awkward
     assert warehouse.read(FACT).count() == staging.dedup_observations(feed).count()
 
 
+def test_a_named_fact_is_written_from_the_stored_staging_as_it_lies(spark, warehouse, feed):
+    staged = staging.stage_prices(feed, rates_of(spark), grouping=Grouping.PRODUCT_RANGE)
+    with executed_plans(spark) as plans:
+        refresh.publish_named(warehouse, staged, "large_feed")
+    (write,) = writes_of(plans, FACT)
+    assert "Exchange" not in write
+    assert spark.table("large_feed.fct_daily_prices").count() == staged.count()
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
