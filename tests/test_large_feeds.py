@@ -15,7 +15,7 @@ from pricetide.operators import ranking
 from pricetide.operators.frames import small_frame
 from pricetide.plans import refresh, resume, rolling
 from pricetide.quality import suite
-from pricetide.sources import inputs, scans
+from pricetide.sources import csv_files, csv_lines, inputs, scans
 from pricetide.sources import warehouse as storage
 from tests.support import (
     data_files,
@@ -143,6 +143,15 @@ def test_a_named_fact_is_written_from_the_stored_staging_as_it_lies(spark, wareh
     assert spark.table("large_feed.fct_daily_prices").count() == staged.count()
 
 
+def test_csv_records_are_kept_tightly_compressed(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text("a,b\n1,2\n")
+    files = csv_files.list_csv_folder(spark, str(tmp_path))
+    with csv_lines.file_records(spark, files) as (records,):
+        (file,) = records.inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+        assert rows_of(records, "record_text") == [("1,2",)]
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
