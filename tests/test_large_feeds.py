@@ -192,3 +192,9 @@ def test_building_the_marts_does_not_shuffle_the_fact(spark, folder):
         assert_clustered(loading.build_marts(spark, folder))
     (write,) = writes_of(plans, FACT)
     assert "Exchange" not in write
+
+
+def test_a_refresh_stages_by_ranges_of_product_keys(spark, warehouse, feed):
+    with refresh.staged_feed(feed, rates_of(spark)) as staged:
+        publishing.publish_star(warehouse, staged)
+    assert_clustered(warehouse)
