@@ -13,7 +13,7 @@ from pricetide.models.publishing import DIM_GEOGRAPHY, DIM_PRODUCT, FACT
 from pricetide.models.staging import Detail, Grouping
 from pricetide.operators import ranking
 from pricetide.operators.frames import small_frame
-from pricetide.plans import refresh, resume, rolling
+from pricetide.plans import incremental, refresh, resume, rolling
 from pricetide.quality import suite
 from pricetide.sources import csv_files, csv_lines, inputs, scans
 from pricetide.sources import warehouse as storage
@@ -152,6 +152,16 @@ def test_csv_records_are_kept_tightly_compressed(spark, tmp_path):
         assert rows_of(records, "record_text") == [("1,2",)]
 
 
+def test_repricing_keeps_the_clustering_without_a_shuffle(spark, warehouse, feed):
+    with publishing.staged_for_marts(feed, rates_of(spark), Detail.PRODUCTS) as staged:
+        publishing.publish_star(warehouse, staged)
+    with executed_plans(spark) as plans:
+        incremental.reprice_fact(warehouse, rates_of(spark, USD=2.0))
+    (write,) = writes_of(plans, FACT)
+    assert not re.search(r"\bExchange", write)
+    assert_clustered(warehouse)
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
