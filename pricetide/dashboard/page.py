@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pricetide.dashboard import charts, figures
 from pricetide.dashboard.filters import Selection, facet_filter, filter_options
 from pricetide.dashboard.totals import PAGE_GRAIN, PRICE, totals_by
-from pricetide.models.publishing import DIM_PRODUCT, FACT, read_report
+from pricetide.models.publishing import DIM_PRODUCT, read_report
 from pricetide.operators.frames import union_all
 from pricetide.operators.ranking import top_k
 from pricetide.operators.sampling import sample_rows
 from pricetide.session import run_together
-from pricetide.sources.scratch import checkpoint
+from pricetide.sources.scratch import checkpoint, stored
 from pricetide.sources.warehouse import Warehouse
 
 DASHBOARD_SCHEMA = "dashboard"
@@ -43,13 +43,10 @@ def serve_dashboard(
 ) -> dict[str, DataFrame]:
     """The filter options, the summary row, the six chart tables and a sample for a selection.
 
-    The report is joined in full twice, for the page's totals and the box chart. Names are joined
-    only to each product's highest price.
+    The marts are joined once, and every panel reads its columns from a copy of the selected rows.
     """
     products = warehouse.read(DIM_PRODUCT)
-    report = facet_filter(read_report(warehouse), categories, genders)
-    peaks = totals_by(warehouse.read(FACT), "product_key")
-    named_peaks = peaks.join(facet_filter(products, categories, genders), "product_key")
+    report = stored(facet_filter(read_report(warehouse), categories, genders))
 
     def from_totals() -> dict[str, DataFrame]:
         totals = checkpoint(totals_by(report, *PAGE_GRAIN))
@@ -68,7 +65,7 @@ def serve_dashboard(
         "filter_options": filter_options(products, categories, genders),
         **rolled_up,
         "price_box_stats": boxes,
-        "top_products": charts.top_products(named_peaks),
+        "top_products": charts.top_products(totals_by(report, "product_name")),
         "sample": sample_rows(report, SAMPLE_ROWS),
     }
 

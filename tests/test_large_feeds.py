@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.dashboard.page import page_items, serve_dashboard
 from pricetide.functions.keys import compact_key
 from pricetide.models import loading, marts, publishing, staging
 from pricetide.models.publishing import DIM_GEOGRAPHY, DIM_PRODUCT, FACT
@@ -162,6 +163,14 @@ def test_repricing_keeps_the_clustering_without_a_shuffle(spark, warehouse, feed
     assert_clustered(warehouse)
 
 
+def test_a_page_reads_the_fact_once(spark, warehouse, feed):
+    with publishing.staged_for_marts(feed, rates_of(spark), Detail.PRODUCTS) as staged:
+        publishing.publish_star(warehouse, staged)
+    with executed_plans(spark) as plans:
+        page_items(serve_dashboard(warehouse)).collect()
+    assert sum("fct_daily_prices" in plan for plan in plans) == 1
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
