@@ -199,6 +199,13 @@ def test_work_per_product_finds_each_sku_in_one_task(spark, feed, tmp_path, conf
     assert len(homes) == 18 and len({task for _, task in homes}) > 1
 
 
+def test_late_snapshots_are_kept_as_a_table_rather_than_as_raw_rows(spark, warehouse):
+    rates, late = rates_of(spark), feed_of(spark, feed_row(snapshot_date="2024-03-04"))
+    publishing.publish_star(warehouse, staging.stage_prices(feed_of(spark, feed_row()), rates))
+    added = incremental.backfill_missing_snapshots(warehouse, late, rates)
+    assert added.inputFiles() and added.count() == 1
+
+
 @pytest.fixture
 def folder(spark, feed, tmp_path):
     feed.write.parquet(str(tmp_path / "raw_prices.parquet"))
