@@ -12,7 +12,7 @@ from pricetide.functions.keys import compact_key
 from pricetide.models import loading, marts, publishing, staging
 from pricetide.models.publishing import DIM_GEOGRAPHY, DIM_PRODUCT, FACT
 from pricetide.models.staging import Detail, Grouping
-from pricetide.operators import ranking
+from pricetide.operators import joins, ranking
 from pricetide.operators.frames import small_frame
 from pricetide.plans import incremental, refresh, resume, rolling
 from pricetide.quality import suite
@@ -171,6 +171,22 @@ def test_a_page_reads_the_fact_once(spark, warehouse, feed):
     assert sum("fct_daily_prices" in plan for plan in plans) == 1
 
 
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_merge_copies_uncontested_rows_without_a_shuffle(
+    spark, warehouse, feed, monkeypatch, words
+):
+    monkeypatch.setattr(joins, "MARK_WORDS", words)
+    incremental.store_observations(warehouse, feed)
+    skus = enumerate(("S1", "S2", "new"))
+    messages = [update_row(n, sku=sku, snapshot_date=None, record_source=None) for n, sku in skus]
+    with executed_plans(spark) as plans:
+        incremental.merge_price_updates(warehouse, updates_of(spark, *messages))
+    (write,) = writes_of(plans, incremental.OBSERVATIONS)
+    assert not re.search(r"\bExchange", write)
+    outcomes = warehouse.read(incremental.OBSERVATIONS).groupBy("outcome").count()
+    assert rows_of(outcomes) == [("inserted", 1), ("kept", 48), ("updated", 2)]
+
+
 def test_facts_are_not_sorted_to_meet_their_products(spark, feed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     staged = staging.stage_prices(feed, rates_of(spark))
