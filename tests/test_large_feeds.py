@@ -16,6 +16,7 @@ from pricetide.operators import joins, ranking
 from pricetide.operators.frames import small_frame
 from pricetide.plans import incremental, refresh, resume, rolling
 from pricetide.quality import suite
+from pricetide.registry import named_queries
 from pricetide.sources import csv_files, csv_lines, inputs, scans
 from pricetide.sources import warehouse as storage
 from tests.support import (
@@ -240,3 +241,15 @@ def test_a_refresh_stages_by_ranges_of_product_keys(spark, warehouse, feed):
     with refresh.staged_feed(feed, rates_of(spark)) as staged:
         publishing.publish_star(warehouse, staged)
     assert_clustered(warehouse)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_summary",
+    ],
+)
+def test_queries_about_products_stage_by_product(spark, folder, name):
+    with executed_plans(spark) as plans:
+        named_queries()[name](spark, folder).collect()
+    assert re.search(r"Exchange \w+\((direct_shuffle_partition_id\()?_group", "".join(plans))
