@@ -250,6 +250,7 @@ def test_a_refresh_stages_by_ranges_of_product_keys(spark, warehouse, feed):
         "product_attribute_conflicts",
         "top_families",
         "facet_filter",
+        "latest_snapshot",
     ],
 )
 def test_queries_about_products_stage_by_product(spark, folder, name):
