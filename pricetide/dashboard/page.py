@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricetide.dashboard import charts, figures
 from pricetide.dashboard.filters import Selection, facet_filter, filter_options
 from pricetide.dashboard.totals import PAGE_GRAIN, PRICE, totals_by
+from pricetide.models.marts import REPORT_COLUMNS
 from pricetide.models.publishing import DIM_PRODUCT, read_report
 from pricetide.operators.frames import union_all
 from pricetide.operators.ranking import top_k
@@ -21,6 +22,8 @@ from pricetide.sources.warehouse import Warehouse
 DASHBOARD_SCHEMA = "dashboard"
 SAMPLE_ROWS = 10
 
+# All that the figures and charts read of a report row.
+_MEASURED = (*PAGE_GRAIN, "product_name", PRICE, "discount_amount_usd")
 # What each chart plots: its label, its value and, if it has one, its colour.
 _PLOTTED = {
     "price_trend": ("date_day", "avg_price_usd"),
@@ -39,14 +42,19 @@ _SAMPLED = {
 
 
 def serve_dashboard(
-    warehouse: Warehouse, categories: Selection = None, genders: Selection = None
+    warehouse: Warehouse,
+    categories: Selection = None,
+    genders: Selection = None,
+    sample_columns: Sequence[str] = REPORT_COLUMNS,
 ) -> dict[str, DataFrame]:
     """The filter options, the summary row, the six chart tables and a sample for a selection.
 
     The marts are joined once, and every panel reads its columns from a copy of the selected rows.
+    Only ``sample_columns`` and the measured columns go through the join and into the copy.
     """
     products = warehouse.read(DIM_PRODUCT)
-    report = stored(facet_filter(read_report(warehouse), categories, genders))
+    selected = facet_filter(read_report(warehouse), categories, genders)
+    report = stored(selected.select(*dict.fromkeys((*sample_columns, *_MEASURED))))
 
     def from_totals() -> dict[str, DataFrame]:
         totals = checkpoint(totals_by(report, *PAGE_GRAIN))

@@ -29,7 +29,7 @@ def dashboard_summary(
 ) -> DataFrame:
     """The headline figures and insights from the marts; the chart tables are stored beside them."""
     warehouse = build_marts(spark, data_dir)
-    page = serve_dashboard(warehouse, categories, genders)
+    page = serve_dashboard(warehouse, categories, genders, sample_columns=())
     del page["filter_options"], page["sample"]
     return warehouse.publish_all(DASHBOARD_SCHEMA, page)["dashboard_summary"]
 

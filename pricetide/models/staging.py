@@ -35,6 +35,16 @@ UPDATE_COLUMNS = ("update_id", "delivered_at")
 # Up to this size of its files, counting a feed to group it costs more than it saves.
 SMALL_FEED_BYTES = 1024**2
 
+# Shuffled rows compress better if the columns with few values stand together, ahead of free text.
+_STEADY_COLUMNS = (
+    "snapshot_date",
+    "country_code",
+    "currency",
+    "record_source",
+    "category",
+    "gender_segment",
+)
+
 _STAGED_ORDER = (
     "observation_id",
     *OBSERVATION_KEY,
@@ -204,9 +214,9 @@ def _deduplicate_by_product(
 ) -> DataFrame:
     """``deduplicate`` with each SKU in one task. Hot SKUs shed their repeats before they meet."""
     order = source_priority(tie_breaks)
-    # Rows compress better if the columns that seldom change from one to the next stand together.
-    steady = ("snapshot_date", "country_code", "currency")
-    rows = clean.select(*dict.fromkeys((*steady, "sku", "record_source", *tie_breaks)))
+    needed = (*OBSERVATION_KEY, "record_source", *tie_breaks)
+    steady = [name for name in _STEADY_COLUMNS if name in needed]
+    rows = clean.select(*dict.fromkeys((*steady, *needed)))
     if hot_skus:
         is_listed = F.col("sku").isin([sku for sku in hot_skus if sku is not None])
         is_hot = F.when(F.isnull("sku"), None in hot_skus).otherwise(is_listed)

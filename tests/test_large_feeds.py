@@ -257,3 +257,14 @@ def test_queries_about_products_stage_by_product(spark, folder, name):
     with executed_plans(spark) as plans:
         named_queries()[name](spark, folder).collect()
     assert re.search(r"Exchange \w+\((direct_shuffle_partition_id\()?_group", "".join(plans))
+
+
+def test_the_summary_reads_only_the_amounts_that_it_measures(spark, folder, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    with executed_plans(spark) as plans:
+        summary = named_queries()["dashboard_summary"](spark, folder)
+    (read,) = re.findall(r"FileScan parquet \[([^\]]*)\].*fct_daily_prices", "\n".join(plans))
+    amounts = set(re.findall(r"\w*(?:price|discount)\w*", read))
+    assert amounts == {"effective_price_usd", "discount_amount_usd"}
+    assert len(writes_of(plans, "dashboard")) == 7
+    assert rows_of(summary, "total_records", "avg_price_usd") == [(50, 96.0)]
