@@ -79,7 +79,7 @@ class Detail(Enum):
 class Grouping(Enum):
     """Which observations staging brings together in a task. The rows are the same with each.
 
-    ``PRODUCT`` keeps each SKU whole, so that little is left to shuffle for work per product.
+    ``PRODUCT`` keeps each SKU whole, so that work per product needs no further shuffle.
     ``PRODUCT_RANGE`` also gives each task one range of product keys, as the fact's files have.
     Both count the feed first, to size their tasks.
     """
@@ -226,7 +226,9 @@ def _deduplicate_by_product(
         rows = rows.withColumn("_group", key_range(product_key(), tasks))
         rows = rows.repartitionById(tasks, "_group")
     else:
-        rows = rows.withColumn("_group", F.hash("sku")).repartition(tasks, "_group")
+        # The group is the SKU itself, so Spark knows that work per SKU needs no further shuffle.
+        rows = rows.withColumnRenamed("sku", "_group").repartition(tasks, "_group")
+        rows = rows.withColumn("sku", F.col("_group"))
     placed = rows.withColumn("_place", _place())
     best = dedup_by_priority(placed, ("_place", "_group", *OBSERVATION_KEY), order)
     return with_derived_columns(best.drop("_place", "_group"))

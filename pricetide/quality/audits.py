@@ -150,9 +150,11 @@ def product_attribute_conflicts(observations: DataFrame) -> DataFrame:
     """SKUs whose observations disagree, and whether their dimension row blends several of them.
 
     An observation that is greatest in every attribute is also the greatest when they are compared
-    in turn, so one aggregate tells whether there is one.
+    in turn, so one aggregate tells whether there is one. A SKU has one observation per date and
+    market, so its values fit in sets, which unlike several distinct counts need no extra shuffle.
     """
     count_names = ("name_count", "category_count", "subcategory_count", "gender_count")
+    counts = [F.size(F.collect_set(name)).cast("long") for name in PRODUCT_ATTRIBUTES]
     greatest_observed = F.max(F.struct(*PRODUCT_ATTRIBUTES))
     greatest_each = F.struct(*[F.max(name).alias(name) for name in PRODUCT_ATTRIBUTES])
     return (
@@ -161,7 +163,7 @@ def product_attribute_conflicts(observations: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("sku")
         .agg(
-            *[F.count_distinct(a).alias(name) for a, name in zip(PRODUCT_ATTRIBUTES, count_names)],
+            *[count.alias(name) for count, name in zip(counts, count_names)],
             # The count also keeps Spark from dropping the cheap de-duplication above.
             ((F.count("*") > 1) & (greatest_observed != greatest_each)).alias("is_blend"),
         )

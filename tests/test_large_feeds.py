@@ -268,3 +268,28 @@ def test_the_summary_reads_only_the_amounts_that_it_measures(spark, folder, conf
     assert amounts == {"effective_price_usd", "discount_amount_usd"}
     assert len(writes_of(plans, "dashboard")) == 7
     assert rows_of(summary, "total_records", "avg_price_usd") == [(50, 96.0)]
+
+
+@pytest.fixture
+def catalogue(spark, tmp_path, monkeypatch):
+    """No hot SKU. A was renamed and shares its old name with B, C has no name, D was dropped."""
+    monkeypatch.setattr(ranking, "LEAST_TASK_ROWS", 2)
+    later = {"snapshot_date": "2024-01-08"}
+    feed_of(
+        spark,
+        feed_row(sku="A", product_name="Racer", gender_segment="WOMEN"),
+        feed_row(sku="A", product_name="Runner", **later),
+        feed_row(sku="A", product_name="Walker", record_source="archive", **later),
+        feed_row(sku="B", product_name="racer", price_local="120", **later),
+        feed_row(sku="C", product_name=None, price_local="90", **later),
+        feed_row(sku="D", product_name="Walker", price_local="80"),
+        feed_row(sku=None, product_name="Racer", **later),
+    ).write.parquet(str(tmp_path / "raw_prices.parquet"))
+    rates_of(spark, EUR=1.25).write.parquet(str(tmp_path / "fx_rates.parquet"))
+    return str(tmp_path)
+
+
+def test_conflicts_are_counted_where_staging_left_each_sku(spark, catalogue):
+    conflicts = named_queries()["product_attribute_conflicts"](spark, catalogue)
+    assert plan_of(conflicts).count("Exchange hashpartitioning") == 1
+    assert rows_of(conflicts) == [("A", 2, 1, 1, 2, True)]
