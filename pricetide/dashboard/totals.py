@@ -36,9 +36,9 @@ def totals_by(report: DataFrame, *grain: str) -> DataFrame:
     return report.groupBy(*grain).agg(*measures())
 
 
-def product_totals(staged: DataFrame) -> DataFrame:
+def product_totals(staged: DataFrame, *further: Column) -> DataFrame:
     """Totals per SKU with its attributes, from staging in one aggregation and without a join."""
-    return marts.dim_product(marts.with_discounts(staged), *measures())
+    return marts.dim_product(marts.with_discounts(staged), *measures(), *further)
 
 
 @built_once

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetide.dashboard.totals import product_totals
 from pricetide.learning import classifiers, matching, pricing, taxonomy
@@ -10,6 +11,7 @@ from pricetide.models.loading import load_observations, load_report, load_staged
 from pricetide.models.marts import dim_product
 from pricetide.models.staging import Detail
 from pricetide.sources.inputs import raw_prices
+from pricetide.sources.scratch import stored
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +20,15 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten families with the highest dollar price, so that a renamed model is ranked once."""
-    products = product_totals(load_staged(spark, data_dir, Detail.PRODUCTS))
-    return matching.top_families(product_families(spark, data_dir), products)
+    """The ten families with the highest dollar price, so that a renamed model is ranked once.
+
+    The feed is staged once, into a row per SKU with its highest price and every name it has had.
+    """
+    staged = load_staged(spark, data_dir, Detail.PRODUCTS)
+    totals = product_totals(staged, F.collect_set("product_name").alias("names"))
+    products = stored(totals.select("sku", "product_name", "price_max", "names"))
+    names = products.select("sku", F.explode_outer("names").alias("product_name"))
+    return matching.top_families(matching.product_families(names), products)
 
 
 def subcategory_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -293,3 +293,14 @@ def test_conflicts_are_counted_where_staging_left_each_sku(spark, catalogue):
     conflicts = named_queries()["product_attribute_conflicts"](spark, catalogue)
     assert plan_of(conflicts).count("Exchange hashpartitioning") == 1
     assert rows_of(conflicts) == [("A", 2, 1, 1, 2, True)]
+
+
+def test_families_and_their_prices_come_from_one_staging(spark, catalogue):
+    with executed_plans(spark) as plans:
+        ranked = rows_of(named_queries()["top_families"](spark, catalogue))
+    assert sum("record_source" in plan for plan in plans) == 1
+    assert ranked == [
+        (1, "A", 2, "B", "racer", 120.0),
+        (2, "C", 1, "C", None, 90.0),
+        (3, "D", 1, "D", "Walker", 80.0),
+    ]
