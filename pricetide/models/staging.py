@@ -79,8 +79,8 @@ class Detail(Enum):
 class Grouping(Enum):
     """Which observations staging brings together in a task. The rows are the same with each.
 
-    ``PRODUCT`` keeps each SKU whole, so that work per product needs no further shuffle.
-    ``PRODUCT_RANGE`` also gives each task one range of product keys, as the fact's files have.
+    ``PRODUCT`` keeps each SKU whole, so that work per product needs no further shuffle or sort.
+    ``PRODUCT_RANGE`` gives each task one range of product keys, as the fact's files have.
     Both count the feed first, to size their tasks.
     """
 
@@ -222,14 +222,13 @@ def _deduplicate_by_product(
         is_hot = F.when(F.isnull("sku"), None in hot_skus).otherwise(is_listed)
         thinned = dedup_by_priority(rows.where(is_hot), OBSERVATION_KEY, order)
         rows = rows.where(~is_hot).unionByName(thinned)
-    if grouping is Grouping.PRODUCT_RANGE:
-        rows = rows.withColumn("_group", key_range(product_key(), tasks))
-        rows = rows.repartitionById(tasks, "_group")
-    else:
-        # The group is the SKU itself, so Spark knows that work per SKU needs no further shuffle.
-        rows = rows.withColumnRenamed("sku", "_group").repartition(tasks, "_group")
-        rows = rows.withColumn("sku", F.col("_group"))
-    placed = rows.withColumn("_place", _place())
+    if grouping is Grouping.PRODUCT:
+        # The SKU itself is the group and leads the sort, so Spark repeats neither for work per SKU.
+        grouped = rows.withColumnRenamed("sku", "_group").repartition(tasks, "_group")
+        best = dedup_by_priority(grouped, ("_group", "country_code", "snapshot_date"), order)
+        return with_derived_columns(best.withColumnRenamed("_group", "sku"))
+    rows = rows.withColumn("_group", key_range(product_key(), tasks))
+    placed = rows.repartitionById(tasks, "_group").withColumn("_place", _place())
     best = dedup_by_priority(placed, ("_place", "_group", *OBSERVATION_KEY), order)
     return with_derived_columns(best.drop("_place", "_group"))
 

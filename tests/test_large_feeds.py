@@ -304,3 +304,10 @@ def test_families_and_their_prices_come_from_one_staging(spark, catalogue):
         (2, "C", 1, "C", None, 90.0),
         (3, "D", 1, "D", "Walker", 80.0),
     ]
+
+
+def test_a_selection_is_shuffled_and_sorted_only_for_staging(spark, catalogue):
+    selected = named_queries()["facet_filter"](spark, catalogue)
+    plan = plan_of(selected)
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+    assert rows_of(selected, "sku", "product_name", "gender") == [("A", "Runner", "WOMEN")] * 2
