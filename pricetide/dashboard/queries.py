@@ -13,7 +13,7 @@ from pricetide.models.loading import build_marts, load_observations, load_report
 from pricetide.models.staging import Detail
 from pricetide.operators import joins
 from pricetide.sources import inputs
-from pricetide.sources.scratch import checkpoint
+from pricetide.sources.scratch import checkpoint, stored
 from pricetide.sources.warehouse import Warehouse
 
 # The selection that the inventory view opens with; None is the unknown category.
@@ -120,7 +120,7 @@ def filtered_latest_snapshot(
     """
     staged = load_staged(spark, data_dir, Detail.PRODUCTS)
     products = marts.dim_product(staged, F.max("snapshot_date").alias("last_seen"))
-    selected = checkpoint(filters.facet_filter(products, categories, genders))
+    selected = stored(filters.facet_filter(products, categories, genders))
     (latest,) = selected.agg(F.max("last_seen")).first()
     facts = marts.market_facts(load_staged(spark, data_dir, Detail.PRICES))
     listed = joins.broadcast_if_small(selected.where(F.col("last_seen") == latest))

@@ -311,3 +311,14 @@ def test_a_selection_is_shuffled_and_sorted_only_for_staging(spark, catalogue):
     plan = plan_of(selected)
     assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
     assert rows_of(selected, "sku", "product_name", "gender") == [("A", "Runner", "WOMEN")] * 2
+
+
+def test_the_inventory_keeps_its_products_as_a_table_after_one_shuffle(spark, catalogue, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    with executed_plans(spark) as plans:
+        current = named_queries()["latest_snapshot"](spark, catalogue)
+    (history,) = [plan for plan in plans if "record_source" in plan]
+    assert (history.count("Exchange hashpartitioning"), history.count("Sort [")) == (1, 1)
+    assert "RelationCommand" in history
+    listed = [("A", "Runner"), ("B", "racer"), ("C", None), (None, "Racer")]
+    assert rows_of(current, "sku", "product_name") == listed
